@@ -1,7 +1,361 @@
 """DuckDB statements of what the jobs return, used as independent checks.
 
 Each statement runs over the tables registered as views under their names
-and must give the same rows as the job of the same name.
+and must give the same rows as the job of the same name.  They compute from
+the raw columns with DuckDB's own JSON, string and window functions, so they
+check the Spark plans independently.
 """
 
+from __future__ import annotations
+
+
+def _lower(x: str) -> str:
+    # Full lower-case mapping as Spark applies it: dotted capital I becomes i + U+0307
+    # and a capital sigma at the end of a word becomes the final sigma.
+    return (f"regexp_replace(lower(replace({x}, 'İ', 'i' || chr(775))), "
+            r"'(\p{L})σ(\P{L}|$)', '\1ς\2', 'g')")
+
+
+def _names(doc: str, path: str, field: str, sigil: str) -> str:
+    arr = f"coalesce(json_extract_string({doc}, '{path}[*].{field}'), [])"
+    return f"list_transform(list_filter({arr}, lambda x: x IS NOT NULL), lambda x: '{sigil}' || {_lower('x')})"
+
+
+def _entities(doc: str, quoted: bool = True) -> str:
+    own = (f"list_concat({_names(doc, '$.entities.user_mentions', 'screen_name', '@')}, "
+           f"{_names(doc, '$.entities.hashtags', 'text', '#')})")
+    if not quoted:
+        return own
+    q = (f"list_concat({_names(doc, '$.quoted_status.entities.user_mentions', 'screen_name', '@')}, "
+         f"{_names(doc, '$.quoted_status.entities.hashtags', 'text', '#')})")
+    return f"list_concat({own}, {q})"
+
+
+def _is_post(doc: str) -> str:
+    return (f"(json_valid({doc}) AND json_type({doc}) = 'OBJECT' "
+            f"AND json_type({doc}, '$.id') IN ('BIGINT', 'UBIGINT') "
+            f"AND regexp_full_match(json_extract_string({doc}, '$.timestamp_ms'), '-?[0-9]+'))")
+
+
+def _post_cols(doc: str) -> str:
+    return (f"CAST(json_extract_string({doc}, '$.id') AS BIGINT) AS id, "
+            f"make_timestamp(CAST(json_extract_string({doc}, '$.timestamp_ms') AS BIGINT) * 1000) AS event_time")
+
+
+def _utc(col: str) -> str:
+    return f"make_timestamp(epoch_us({col}))"
+
+
+def _fmt(ts: str) -> str:
+    return f"strftime({ts}, '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+
+ARCHIVE_POSTS = f"""archive_posts AS (
+  SELECT {_post_cols('json')}, json AS doc FROM post_archive WHERE {_is_post('json')}
+)"""
+
+ARCHIVE_ENTITIES = f"""{ARCHIVE_POSTS},
+archive_entities AS (
+  SELECT id, event_time, unnest({_entities('doc')}) AS entity FROM archive_posts
+)"""
+
+STREAM_POSTS = f"""stream_posts AS (
+  SELECT stream_partition, stream_offset, {_utc('arrival_time')} AS arrival_time, value,
+         {_post_cols('value')}, value AS doc
+  FROM post_stream WHERE value IS NOT NULL AND {_is_post('value')}
+)"""
+
+DENY_TERMS = """deny_terms AS (
+  SELECT DISTINCT lower(t) AS term
+  FROM (SELECT unnest(string_split(terms, ',')) AS t FROM filter_lists WHERE list_name = '{name}')
+  WHERE t <> ''
+)"""
+
+# Sliding window ends of an event time in epoch ms: 60 ends of 600 s windows every 10 s.
+SLIDING = "range(1, 61)"
+
+
+def _sliding(src: str, extra: str = "") -> str:
+    return f"""SELECT make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) AS window_end,
+           entity, count(*) AS count
+    FROM {src}, (SELECT unnest({SLIDING}) AS i) w {extra}
+    GROUP BY ALL"""
+
+
+def _top(counts: str) -> str:
+    return f"""SELECT window_end, rank, entity, count FROM (
+      SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY count DESC, entity) AS INTEGER)
+             AS rank, entity, count FROM ({counts}))
+    WHERE rank <= 10"""
+
+
 ORACLE_SQL: dict[str, str] = {}
+
+ORACLE_SQL["entity_totals"] = f"""WITH {ARCHIVE_ENTITIES}
+SELECT entity, count(*) AS count FROM archive_entities GROUP BY entity"""
+
+ORACLE_SQL["sliding_counts"] = f"""WITH {ARCHIVE_ENTITIES}
+{_sliding('archive_entities')}"""
+
+ORACLE_SQL["tumbling_counts"] = f"""WITH {ARCHIVE_ENTITIES}
+SELECT make_timestamp(((epoch_ms(event_time) // 10000) + 1) * 10000 * 1000) AS window_end, entity, count(*) AS count
+FROM archive_entities GROUP BY ALL"""
+
+ORACLE_SQL["total_counts"] = f"""WITH {ARCHIVE_ENTITIES}
+SELECT entity, count(*) AS count, max(event_time) AS as_of FROM archive_entities GROUP BY entity
+UNION ALL
+SELECT 'total_tweets', count(*), max(event_time) FROM archive_posts"""
+
+ORACLE_SQL["post_marker_union"] = f"""WITH {ARCHIVE_ENTITIES}
+SELECT id, event_time, entity FROM archive_entities
+UNION ALL SELECT id, event_time, 'total_tweets' FROM archive_posts"""
+
+ORACLE_SQL["deny_filter"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='top_exclude')}
+SELECT entity, count(*) AS count FROM archive_entities
+WHERE lower(entity) NOT IN (SELECT term FROM deny_terms) GROUP BY entity"""
+
+ORACLE_SQL["allow_filter"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='fashion_only')}
+SELECT entity, count(*) AS count FROM archive_entities
+WHERE lower(entity) IN (SELECT term FROM deny_terms)
+   OR (SELECT terms FROM filter_lists WHERE list_name = 'fashion_only') IS NULL
+GROUP BY entity"""
+
+ORACLE_SQL["scan_archive"] = f"""SELECT json, CASE WHEN regexp_full_match(json_extract_string(json, '$.timestamp_ms'), '-?[0-9]+')
+  THEN make_timestamp(CAST(json_extract_string(json, '$.timestamp_ms') AS BIGINT) * 1000) END AS event_time
+FROM post_archive
+WHERE created_at > TIMESTAMPTZ '2025-03-02 20:00:00+00' AND created_at < TIMESTAMPTZ '2025-03-03 04:00:00+00'"""
+
+_RANGE_ENTITIES = """range_posts AS (
+  SELECT {cols}, json AS doc FROM post_archive
+  WHERE created_at > TIMESTAMPTZ '{start}+00' AND created_at < TIMESTAMPTZ '{stop}+00' AND {ok}
+),
+range_entities AS (SELECT event_time, unnest({ents}) AS entity FROM range_posts)"""
+
+
+def _range_entities(start: str, stop: str) -> str:
+    return _RANGE_ENTITIES.format(cols=_post_cols("json"), start=start, stop=stop, ok=_is_post("json"),
+                                  ents=_entities("doc"))
+
+
+ORACLE_SQL["counts_from_cutoff"] = f"""WITH {_range_entities('2025-03-03 00:00:00', '2025-03-03 01:00:00')}
+SELECT * FROM ({_sliding('range_entities')}) WHERE window_end >= TIMESTAMP '2025-03-03 00:10:00'"""
+
+ORACLE_SQL["top_entities"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='top_exclude')}
+{_top(_sliding('archive_entities', 'WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)'))}"""
+
+ORACLE_SQL["format_top_lines"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='top_exclude')},
+tops AS ({_top(_sliding('archive_entities', 'WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)'))})
+SELECT window_end, {_fmt('window_end')} || string_agg(',' || entity || ',' || count, '' ORDER BY rank) AS line
+FROM tops GROUP BY window_end"""
+
+ORACLE_SQL["format_count_lines"] = f"""SELECT count_key, {_fmt(_utc('timestamp'))} || ',' || entity || ',' || frequency AS line
+FROM entity_counts"""
+
+_INT = r"'\s*[+-]?[0-9]+\s*'"
+
+COUNT_LINES = f"""count_lines AS (
+  SELECT message_id, string_split(line, ',') AS f FROM published_lines WHERE topic = 'counts'
+),
+parsed_counts AS (
+  SELECT message_id, f[2] AS entity,
+         try_strptime(f[1][1:length(f[1]) - 5], '%Y-%m-%dT%H:%M:%S') AS timestamp,
+         CASE WHEN regexp_full_match(f[3], {_INT}) THEN CAST(trim(f[3], ' \t\r\n') AS BIGINT) ELSE 0 END AS frequency
+  FROM count_lines WHERE len(f) = 3
+)"""
+
+ORACLE_SQL["parse_count_lines"] = f"""WITH {COUNT_LINES}
+SELECT message_id, entity, timestamp, frequency FROM parsed_counts WHERE timestamp IS NOT NULL"""
+
+ORACLE_SQL["dedupe_count_table"] = """SELECT entity, make_timestamp(epoch_us(timestamp)) AS timestamp, max(frequency) AS frequency,
+  CAST(count(*) AS INTEGER) AS rows FROM entity_counts GROUP BY entity, timestamp"""
+
+ORACLE_SQL["count_loader_replace"] = f"""WITH {COUNT_LINES},
+upd AS (SELECT entity, timestamp, arg_max(frequency, message_id) AS frequency
+        FROM parsed_counts WHERE timestamp IS NOT NULL GROUP BY entity, timestamp)
+SELECT entity, make_timestamp(epoch_us(timestamp)) AS timestamp, frequency FROM entity_counts e
+WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.entity = e.entity AND u.timestamp = make_timestamp(epoch_us(e.timestamp)))
+UNION ALL SELECT entity, timestamp, frequency FROM upd"""
+
+_TEXT_LINES = r"""text_lines AS (
+  SELECT id, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM post_archive WHERE text IS NOT NULL
+)"""
+
+ORACLE_SQL["extract_words"] = f"""WITH {_TEXT_LINES}
+SELECT id, unnest(regexp_extract_all(line, '[a-zA-Z'']+')) AS word FROM text_lines"""
+
+ORACLE_SQL["word_counts"] = f"""WITH {_TEXT_LINES}
+SELECT word, count(*) AS count FROM (SELECT unnest(regexp_extract_all(line, '[a-zA-Z'']+')) AS word FROM text_lines)
+GROUP BY word"""
+
+ORACLE_SQL["word_count_job"] = f"""WITH {_TEXT_LINES}
+SELECT word, count(*) AS count, word || ': ' || count(*) AS line
+FROM (SELECT unnest(regexp_extract_all(line, '[a-zA-Z'']+')) AS word FROM text_lines) GROUP BY word"""
+
+ORACLE_SQL["blank_line_count"] = f"""WITH {_TEXT_LINES}
+SELECT count(*) FILTER (WHERE regexp_full_match(line, '[\\x00-\\x20]*')) AS blank_lines FROM text_lines"""
+
+ORACLE_SQL["extract_entities"] = f"""WITH {ARCHIVE_POSTS}
+SELECT id, event_time, unnest({_entities('doc', quoted=False)}) AS entity FROM archive_posts"""
+
+ORACLE_SQL["extract_entities_quoted"] = f"""WITH {ARCHIVE_POSTS}
+SELECT id, event_time, unnest({_entities('doc', quoted=False)}) AS entity, 'post' AS source FROM archive_posts
+UNION ALL
+SELECT id, event_time, unnest(list_concat({_names('doc', '$.quoted_status.entities.user_mentions', 'screen_name', '@')},
+  {_names('doc', '$.quoted_status.entities.hashtags', 'text', '#')})) AS entity, 'quoted' FROM archive_posts"""
+
+ORACLE_SQL["tracked_posts"] = f"""WITH {DENY_TERMS.format(name='track_main')}
+SELECT id, {_utc('created_at')} AS created_at, author_name FROM post_archive
+WHERE {_is_post('json')}
+  AND list_has_any(list_transform({_entities('json')}, lambda e: lower(e)),
+                    coalesce((SELECT list(term) FROM deny_terms), []))"""
+
+ORACLE_SQL["parse_posts"] = f"""WITH {STREAM_POSTS}
+SELECT stream_partition, stream_offset, id, event_time, json_extract_string(doc, '$.user.screen_name') AS screen_name,
+       value FROM stream_posts"""
+
+ORACLE_SQL["original_posts"] = f"""WITH {STREAM_POSTS}
+SELECT stream_partition, stream_offset, id FROM stream_posts
+WHERE json_type(doc, '$.retweeted_status') IS NULL OR json_type(doc, '$.retweeted_status') = 'NULL'"""
+
+ORACLE_SQL["archive_rows"] = f"""WITH {STREAM_POSTS}
+SELECT stream_partition, stream_offset, id, event_time AS created_at,
+  coalesce(json_extract_string(doc, '$.user.screen_name'), '') AS author_name,
+  coalesce(json_extract_string(doc, '$.in_reply_to_status_id') NOT IN ('0', ''), false) AS is_reply,
+  coalesce(json_type(doc, '$.retweeted_status') = 'OBJECT' AND json_extract_string(doc, '$.retweeted_status') <> '{{}}', false)
+    AS is_retweet,
+  json_extract_string(doc, '$.text') AS text, value AS json
+FROM stream_posts"""
+
+ORACLE_SQL["entity_count_lines"] = f"""WITH {STREAM_POSTS}
+SELECT entity, count(*) AS count, entity || ',' || count(*) AS line
+FROM (SELECT unnest({_entities('doc')}) AS entity FROM stream_posts) GROUP BY entity"""
+
+ORACLE_SQL["stream_totals"] = f"""WITH {STREAM_POSTS}
+SELECT entity, count(*) AS count, max(event_time) AS as_of
+FROM (SELECT event_time, unnest({_entities('doc')}) AS entity FROM stream_posts) GROUP BY entity
+UNION ALL SELECT 'total_tweets', count(*), max(event_time) FROM stream_posts"""
+
+ORACLE_SQL["format_total_lines"] = f"""WITH {ARCHIVE_ENTITIES},
+totals AS (
+  SELECT entity, count(*) AS count, max(event_time) AS as_of FROM archive_entities GROUP BY entity
+  UNION ALL SELECT 'total_tweets', count(*), max(event_time) FROM archive_posts)
+SELECT entity, {_fmt('as_of')} || ',' || entity || ',' || count AS line FROM totals"""
+
+ORACLE_SQL["archive_recovery"] = f"""WITH {_range_entities('2025-03-03 00:00:00', '2025-03-03 01:00:00')},
+fresh AS (SELECT * FROM ({_sliding('range_entities')}) WHERE window_end >= TIMESTAMP '2025-03-03 00:10:00')
+SELECT entity, {_utc('timestamp')} AS timestamp, frequency FROM entity_counts e
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.entity = e.entity AND f.window_end = {_utc('e.timestamp')})
+UNION ALL SELECT entity, window_end, count FROM fresh"""
+
+ORACLE_SQL["recount_diff"] = f"""WITH {_range_entities('2025-03-02 20:00:00', '2025-03-03 04:00:00')},
+fresh AS (SELECT * FROM ({_sliding('range_entities')})
+          WHERE window_end - INTERVAL 600 SECOND > TIMESTAMP '2025-03-02 20:00:00'
+            AND window_end <= TIMESTAMP '2025-03-03 04:00:00'),
+stored AS (SELECT entity, {_utc('timestamp')} AS window_end, count(*) AS n, max(frequency) AS m FROM entity_counts
+           WHERE {_utc('timestamp')} - INTERVAL 600 SECOND > TIMESTAMP '2025-03-02 20:00:00'
+             AND {_utc('timestamp')} <= TIMESTAMP '2025-03-03 04:00:00' GROUP BY ALL)
+SELECT coalesce(f.entity, s.entity) AS entity, coalesce(f.window_end, s.window_end) AS window_end,
+       coalesce(f.count, 0) AS recount, CAST(coalesce(s.n, 0) AS INTEGER) AS stored_rows, s.m AS stored_max
+FROM fresh f FULL OUTER JOIN stored s ON f.entity = s.entity AND f.window_end = s.window_end
+WHERE coalesce(s.n, 0) <> 1 OR s.m IS DISTINCT FROM coalesce(f.count, 0)"""
+
+ORACLE_SQL["dedupe_archive"] = f"""SELECT DISTINCT id, {_utc('created_at')} AS created_at, author_name, is_reply, is_retweet, text, json
+FROM post_archive"""
+
+ORACLE_SQL["create_archive"] = f"""SELECT id, {_utc('created_at')} AS created_at, author_name, is_reply, is_retweet, text, json
+FROM post_archive"""
+
+ORACLE_SQL["encode_messages"] = f"""SELECT id, translate(to_base64(encode(json)), '+/', '-_') AS data,
+  map {{'timestamp_ms': CAST(epoch_ms(created_at) AS VARCHAR)}} AS attributes FROM post_archive"""
+
+_SERIES_PARAM = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z'"
+
+REQUESTS = f"""reqs AS (
+  SELECT request_id, {_utc('requested_at')} AS requested_at, entities,
+    (start_param IS NULL OR start_param = '') AS a_missing, (stop_param IS NULL OR stop_param = '') AS b_missing,
+    CASE WHEN regexp_full_match(start_param, {_SERIES_PARAM}) THEN try_strptime(start_param, '%Y-%m-%dT%H:%M:%SZ') END AS a_t,
+    CASE WHEN regexp_full_match(stop_param, {_SERIES_PARAM}) THEN try_strptime(stop_param, '%Y-%m-%dT%H:%M:%SZ') END AS b_t
+  FROM series_requests
+),
+checked AS (
+  SELECT request_id, entities,
+    CASE WHEN a_missing <> b_missing THEN 'Please provide both start and stop'
+         WHEN len(entities) > 10 THEN 'Too many entities requested'
+         WHEN NOT a_missing AND (a_t IS NULL OR b_t IS NULL) THEN 'Time in format YYYY-mm-ddTHH:MM:SSZ' END AS error,
+    CASE WHEN a_missing THEN least(requested_at - INTERVAL 1 HOUR, TIMESTAMP '2025-03-02 22:00:00') ELSE a_t END AS start,
+    CASE WHEN b_missing THEN requested_at ELSE b_t END AS stop
+  FROM reqs
+),
+names AS (
+  SELECT DISTINCT request_id, name, start, stop
+  FROM (SELECT request_id, unnest(entities) AS name, start, stop FROM checked WHERE error IS NULL)
+  WHERE name IS NOT NULL
+),
+points AS (
+  SELECT n.request_id, n.name, {_utc('c.timestamp')} AS time, c.frequency AS count
+  FROM names n JOIN entity_counts c ON c.entity = n.name
+   AND {_utc('c.timestamp')} > n.start AND {_utc('c.timestamp')} <= n.stop
+)"""
+
+ORACLE_SQL["entity_series"] = f"""WITH {REQUESTS}
+SELECT request_id, name AS entity, time, count FROM points"""
+
+_DASH = ("TIMESTAMP '2025-03-02 22:00:00'", "TIMESTAMP '2025-03-03 06:00:00'")
+
+ORACLE_SQL["dashboard_groups"] = f"""WITH members AS (
+  SELECT DISTINCT group_name, position, entity FROM entity_groups WHERE entity LIKE '#%' OR entity LIKE '@%')
+SELECT m.group_name, m.position, m.entity, {_utc('c.timestamp')} AS time, c.frequency AS count
+FROM members m JOIN entity_counts c ON c.entity = m.entity
+WHERE {_utc('c.timestamp')} > {_DASH[0]} AND {_utc('c.timestamp')} <= {_DASH[1]}"""
+
+ORACLE_SQL["dashboard_search"] = f"""WITH toks AS (
+  SELECT DISTINCT search_id, {_utc('searched_at')} AS at, token
+  FROM (SELECT search_id, searched_at, unnest(regexp_split_to_array(search_text, '[^A-Za-z0-9#@]')) AS token
+        FROM searches WHERE search_text IS NOT NULL)
+  WHERE token LIKE '#%' OR token LIKE '@%')
+SELECT t.search_id, t.token, {_utc('c.timestamp')} AS time, c.frequency AS count
+FROM toks t JOIN entity_counts c ON c.entity = t.token
+WHERE {_utc('c.timestamp')} > t.at - INTERVAL 1 HOUR AND {_utc('c.timestamp')} <= t.at"""
+
+ORACLE_SQL["refresh_series"] = f"""WITH r AS (
+  SELECT entity, {_utc('timestamp')} AS time, frequency AS count FROM entity_counts
+  WHERE {_utc('timestamp')} > TIMESTAMP '2025-03-02 22:00:00' AND {_utc('timestamp')} <= TIMESTAMP '2025-03-03 01:00:00'),
+last AS (SELECT entity, max(time) AS last FROM r WHERE time <= TIMESTAMP '2025-03-03 00:59:40' GROUP BY entity)
+SELECT r.entity, r.time, r.count FROM r LEFT JOIN last l USING (entity)
+WHERE l.last IS NULL OR r.time <= TIMESTAMP '2025-03-03 00:59:40'
+   OR (r.time > l.last AND TIMESTAMP '2025-03-03 01:00:00' - l.last > INTERVAL 30 SECOND)"""
+
+_WATERMARKED = f"""{STREAM_POSTS},
+wm AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrival_time, stream_partition, stream_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM stream_posts),
+occ AS (SELECT stream_partition, stream_offset, event_time, watermark, unnest({_entities('doc')}) AS entity FROM wm)"""
+
+
+def _late_counts(size_slots: int) -> str:
+    return f"""SELECT make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) AS window_end,
+           entity, count(*) AS count
+    FROM occ, (SELECT unnest(range(1, {size_slots + 1})) AS i) w
+    WHERE watermark IS NULL
+       OR make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) > watermark
+    GROUP BY ALL"""
+
+
+ORACLE_SQL["stream_window_counts"] = f"""WITH {_WATERMARKED}
+{_late_counts(60)}"""
+
+ORACLE_SQL["kafka_tumbling_counts"] = f"""WITH {_WATERMARKED}
+SELECT window_end, entity, count, entity || ',' || count AS line FROM ({_late_counts(1)})"""
+
+ORACLE_SQL["stream_top"] = f"""WITH {_WATERMARKED}, {DENY_TERMS.format(name='top_exclude')}
+{_top(f"SELECT * FROM ({_late_counts(60)}) WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)")}"""
+
+ORACLE_SQL["late_row_report"] = f"""WITH {_WATERMARKED}
+SELECT * FROM (
+  SELECT stream_partition, stream_offset, entity, event_time, watermark,
+    CAST(len(list_filter(range(1, 61),
+      lambda i: make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) <= watermark)) AS INTEGER)
+      AS windows_dropped
+  FROM occ WHERE watermark IS NOT NULL)
+WHERE windows_dropped >= 1"""
