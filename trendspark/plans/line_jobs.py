@@ -54,7 +54,7 @@ def top_api(spark: SparkSession, folder: str) -> DataFrame:
     key = F.struct(F.col("window_end"), (-F.col("message_id")).alias("_first"))
     best = tops.agg(F.max_by(F.struct("window_end", "top"), key).alias("s"))
     names = F.transform(F.col("s.top"), lambda p: p["entity"])
-    doc = F.when(F.col("s").isNull() | (F.size(F.col("s.top")) == 0), F.lit('{"entities": []}')).otherwise(
+    doc = F.when(F.col("s").isNull() | (F.size(F.col("s.top")) == 0), F.lit('{"entities":[]}')).otherwise(
         F.to_json(F.struct(names.alias("entities"), document_time(F.col("s.window_end")).alias("time"))))
     return best.select(doc.alias("document"))
 

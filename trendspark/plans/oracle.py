@@ -359,3 +359,187 @@ SELECT * FROM (
       AS windows_dropped
   FROM occ WHERE watermark IS NOT NULL)
 WHERE windows_dropped >= 1"""
+
+TOP_LINES = f"""top_fields AS (
+  SELECT message_id, string_split(line, ',') AS f FROM published_lines WHERE topic = 'tops'
+),
+top_pairs AS (
+  SELECT message_id, try_strptime(f[1][1:length(f[1]) - 5], '%Y-%m-%dT%H:%M:%S') AS window_end,
+         list_transform(range(1, (len(f) - 1) // 2 + 1), lambda j: {{'entity': f[2 * j], 'count': f[2 * j + 1]}}) AS pairs
+  FROM top_fields
+),
+parsed_tops AS (
+  SELECT message_id, window_end,
+         list_transform(pairs, lambda p: {{'entity': p.entity, 'count': CAST(trim(p.count, ' \t\r\n') AS BIGINT)}}) AS top
+  FROM top_pairs
+  WHERE window_end IS NOT NULL
+    AND coalesce(list_bool_and(list_transform(pairs, lambda p: regexp_full_match(p.count, {_INT}))), true)
+),
+snapshot AS (SELECT window_end, top FROM parsed_tops ORDER BY window_end DESC, message_id LIMIT 1)"""
+
+ORACLE_SQL["parse_top_lines"] = f"""WITH {TOP_LINES}
+SELECT message_id, window_end, top FROM parsed_tops"""
+
+ORACLE_SQL["top_snapshot_receiver"] = f"""WITH {TOP_LINES}
+SELECT window_end, top FROM snapshot"""
+
+ORACLE_SQL["stream_latest_top"] = ORACLE_SQL["top_snapshot_receiver"]
+
+ORACLE_SQL["top_names"] = f"""WITH {TOP_LINES}
+SELECT CAST(i AS INTEGER) AS rank, top[i].entity AS entity, window_end AS snapshot_time
+FROM snapshot, (SELECT unnest(range(1, 11)) AS i) r WHERE i <= len(top)"""
+
+ORACLE_SQL["top_api"] = f"""WITH {TOP_LINES}
+SELECT coalesce((SELECT CASE WHEN len(top) = 0 THEN '{{"entities":[]}}'
+   ELSE '{{"entities":' || to_json(list_transform(top, lambda p: p.entity)) || ',"time":"'
+        || strftime(window_end, '%Y-%m-%dT%H:%M:%S.000Z') || '"}}' END FROM snapshot), '{{"entities":[]}}') AS document"""
+
+ORACLE_SQL["dashboard_trending"] = f"""WITH {TOP_LINES},
+names AS (SELECT CAST(i AS INTEGER) AS rank, top[i].entity AS entity, window_end
+          FROM snapshot, (SELECT unnest(range(1, 6)) AS i) r WHERE i <= len(top))
+SELECT n.rank, n.entity, {_utc('c.timestamp')} AS time, c.frequency AS count
+FROM names n JOIN entity_counts c ON c.entity = n.entity
+WHERE {_utc('c.timestamp')} > n.window_end - INTERVAL 1 HOUR AND {_utc('c.timestamp')} <= n.window_end"""
+
+_B64 = r"'[A-Za-z0-9+/_-]*={0,2}'"
+
+MESSAGES = f"""decoded AS (
+  SELECT message_id, {_utc('publish_time')} AS publish_time, TRY_CAST(message_id AS DECIMAL(38, 0)) AS message_num,
+    CASE WHEN regexp_full_match(regexp_replace(data, '[\\r\\n]', '', 'g'), {_B64})
+          AND length(regexp_replace(regexp_replace(data, '[\\r\\n]', '', 'g'), '=+$', '')) % 4 <> 1
+      THEN try(decode(from_base64(rpad(translate(regexp_replace(regexp_replace(data, '[\\r\\n]', '', 'g'), '=+$', ''),
+             '-_', '+/'), CAST(ceil(length(regexp_replace(regexp_replace(data, '[\\r\\n]', '', 'g'), '=+$', '')) / 4)
+             AS INTEGER) * 4, '=')))) END AS payload,
+    CASE WHEN regexp_full_match(trim(attributes['timestamp_ms']), '-?[0-9]+')
+      THEN make_timestamp(CAST(trim(attributes['timestamp_ms']) AS BIGINT) * 1000) END AS attr_time
+  FROM post_envelopes
+)"""
+
+ORACLE_SQL["decode_messages"] = f"""WITH {MESSAGES}
+SELECT message_id, publish_time, payload, attr_time AS event_time FROM decoded"""
+
+MESSAGE_POSTS = f"""{MESSAGES},
+message_posts AS (
+  SELECT message_id, publish_time, message_num, payload, attr_time, {_post_cols('payload')},
+    coalesce(json_extract_string(payload, '$.user.screen_name'), '') AS author_name,
+    coalesce(json_extract_string(payload, '$.in_reply_to_status_id') NOT IN ('0', ''), false) AS is_reply,
+    coalesce(json_type(payload, '$.retweeted_status') = 'OBJECT'
+             AND json_extract_string(payload, '$.retweeted_status') <> '{{}}', false) AS is_retweet,
+    json_extract_string(payload, '$.text') AS text
+  FROM decoded WHERE payload IS NOT NULL AND {_is_post('payload')}
+),
+first_posts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY publish_time, message_num, message_id) AS k
+                 FROM message_posts) WHERE k = 1 AND id NOT IN (SELECT id FROM post_archive)
+)"""
+
+ORACLE_SQL["archive_loader"] = f"""WITH {MESSAGE_POSTS}
+SELECT id, event_time AS created_at, author_name, is_reply, is_retweet, text, payload AS json FROM first_posts"""
+
+ORACLE_SQL["load_audit"] = f"""WITH {MESSAGE_POSTS},
+received AS (SELECT date_trunc('hour', publish_time) AS load_start, count(*) AS received FROM decoded GROUP BY 1),
+parsed AS (SELECT date_trunc('hour', publish_time) AS load_start, count(*) AS parsed FROM message_posts GROUP BY 1),
+inserted AS (SELECT date_trunc('hour', publish_time) AS load_start, count(*) AS inserted FROM first_posts GROUP BY 1)
+SELECT r.load_start, r.received, coalesce(p.parsed, 0) AS parsed, coalesce(i.inserted, 0) AS inserted,
+       r.received = coalesce(i.inserted, 0) AS ok
+FROM received r LEFT JOIN parsed p USING (load_start) LEFT JOIN inserted i USING (load_start)"""
+
+LIVE = f"""{MESSAGES},
+live AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY publish_time) AS k FROM decoded)
+  WHERE k = 1 AND attr_time IS NOT NULL AND payload IS NOT NULL AND {_is_post('payload')}
+),
+live_wm AS (
+  SELECT *, max(attr_time) OVER (ORDER BY publish_time, message_num, message_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark FROM live
+),
+occ AS (SELECT attr_time AS event_time, watermark, unnest({_entities('payload')}) AS entity FROM live_wm)"""
+
+ORACLE_SQL["live_window_counts"] = f"""WITH {LIVE}
+{_late_counts(60)}"""
+
+ORACLE_SQL["live_top10"] = f"""WITH {LIVE}, {DENY_TERMS.format(name='top_exclude')}
+{_top(f"SELECT * FROM ({_late_counts(60)}) WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)")}"""
+
+ORACLE_SQL["live_trends"] = f"""WITH {LIVE}, {DENY_TERMS.format(name='top_exclude')},
+counts AS ({_late_counts(60)}),
+tops AS ({_top("SELECT * FROM counts WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)")}),
+totals AS (
+  SELECT entity, count(*) AS count, max(event_time) AS as_of FROM occ GROUP BY entity
+  UNION ALL SELECT 'total_tweets', count(*), max(attr_time) FROM live)
+SELECT 'counts' AS topic, {_fmt('window_end')} || ',' || entity || ',' || count AS line FROM counts
+UNION ALL
+SELECT 'tops', {_fmt('window_end')} || string_agg(',' || entity || ',' || count, '' ORDER BY rank) FROM tops
+GROUP BY window_end
+UNION ALL
+SELECT 'totals', {_fmt('as_of')} || ',' || entity || ',' || count FROM totals"""
+
+ORACLE_SQL["kafka_early_counts"] = f"""WITH {STREAM_POSTS},
+occ AS (SELECT arrival_time, event_time, unnest({_entities('doc')}) AS entity FROM stream_posts),
+win AS (
+  SELECT make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) AS window_end, entity, arrival_time
+  FROM occ, (SELECT unnest(range(1, 61)) AS i) w),
+firsts AS (SELECT *, min(arrival_time) OVER (PARTITION BY window_end, entity) AS f FROM win)
+SELECT window_end, entity, count(*) AS count, {_fmt('window_end')} || ',' || entity || ',' || count(*) AS line
+FROM firsts WHERE arrival_time < f + INTERVAL 60 SECOND GROUP BY window_end, entity"""
+
+_TRACKED_STREAM = f"""{STREAM_POSTS}, {DENY_TERMS.format(name='track_main')},
+tracked AS (
+  SELECT * FROM stream_posts
+  WHERE list_has_any(list_transform({_entities('doc')}, lambda e: lower(e)),
+                     coalesce((SELECT list(term) FROM deny_terms), [])))"""
+
+ORACLE_SQL["publish_tracked_messages"] = f"""WITH {_TRACKED_STREAM}
+SELECT stream_partition, stream_offset, id, translate(to_base64(encode(value)), '+/', '-_') AS data,
+       map {{'timestamp_ms': CAST(epoch_ms(event_time) AS VARCHAR)}} AS attributes FROM tracked"""
+
+ORACLE_SQL["stream_archiver"] = f"""WITH {_TRACKED_STREAM},
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_time, stream_partition, stream_offset) AS k
+                 FROM tracked) WHERE k = 1 AND id NOT IN (SELECT id FROM post_archive))
+SELECT id, event_time AS created_at, coalesce(json_extract_string(doc, '$.user.screen_name'), '') AS author_name,
+  coalesce(json_extract_string(doc, '$.in_reply_to_status_id') NOT IN ('0', ''), false) AS is_reply,
+  coalesce(json_type(doc, '$.retweeted_status') = 'OBJECT' AND json_extract_string(doc, '$.retweeted_status') <> '{{}}', false)
+    AS is_retweet,
+  json_extract_string(doc, '$.text') AS text, value AS json
+FROM firsts"""
+
+ORACLE_SQL["archive_replay"] = f"""WITH {_range_entities('2025-03-02 20:00:00', '2025-03-03 04:00:00')},
+{DENY_TERMS.format(name='top_exclude')},
+counts AS ({_sliding('range_entities')}),
+tops AS ({_top("SELECT * FROM counts WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)")})
+SELECT 'counts' AS file, {_fmt('window_end')} || ',' || entity || ',' || count AS line FROM counts
+UNION ALL
+SELECT 'top', {_fmt('window_end')} || string_agg(',' || entity || ',' || count, '' ORDER BY rank) FROM tops
+GROUP BY window_end"""
+
+_POINT_LISTS = """lists AS (
+  SELECT {by}, n.{name} AS name,
+         coalesce(list({{'time': strftime(p.time, '%Y-%m-%dT%H:%M:%S.000Z'), 'count': p.count}} ORDER BY p.time, p.count)
+                  FILTER (WHERE p.time IS NOT NULL), []) AS points
+  FROM {keys} n LEFT JOIN {points} p ON {on}
+  GROUP BY ALL
+)"""
+
+ORACLE_SQL["series_api"] = f"""WITH {REQUESTS},
+{_POINT_LISTS.format(by='n.request_id', name='name', keys='names', points='points',
+                     on='p.request_id = n.request_id AND p.name = n.name')},
+docs AS (
+  SELECT request_id, '{{"entities":' || to_json(map_from_entries(list({{'k': name, 'v': points}} ORDER BY name))) || '}}'
+         AS document FROM lists GROUP BY request_id)
+SELECT c.request_id, true AS ok, coalesce(d.document, '{{"entities":{{}}}}') AS document
+FROM checked c LEFT JOIN docs d USING (request_id) WHERE c.error IS NULL
+UNION ALL
+SELECT request_id, false, '{{"error":' || to_json(error) || '}}' FROM checked WHERE error IS NOT NULL"""
+
+ORACLE_SQL["series_documents"] = f"""WITH members AS (
+  SELECT DISTINCT group_name, entity FROM entity_groups WHERE entity LIKE '#%' OR entity LIKE '@%'),
+pts AS (
+  SELECT m.group_name, m.entity, {_utc('c.timestamp')} AS time, c.frequency AS count
+  FROM members m JOIN entity_counts c ON c.entity = m.entity
+  WHERE {_utc('c.timestamp')} > {_DASH[0]} AND {_utc('c.timestamp')} <= {_DASH[1]}),
+{_POINT_LISTS.format(by='n.group_name', name='entity', keys='members', points='pts',
+                     on='p.group_name = n.group_name AND p.entity = n.entity')}
+SELECT group_name, '{{"entities":' || to_json(map_from_entries(list({{'k': name, 'v': points}} ORDER BY name))) || '}}'
+       AS document
+FROM lists GROUP BY group_name"""
