@@ -166,13 +166,12 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_archive(spark: SparkSession, folder: str, table: str = "post_archive", force: bool = False) -> DataFrame:
-    """Register the stored archive, then create the archive table only if absent.
+    """Bind the stored archive of ``folder`` as ``table``, then create the table only if absent.
 
-    The stored table is registered under ``table`` when the catalog has no
-    such table, so the create step sees it and leaves it alone.
+    The stored archive exists, so the create step leaves it alone and the
+    result is every archived row.
     """
-    if not A.archive_exists(spark, table):
-        read_table(spark, folder, "post_archive").createOrReplaceTempView(table)
+    read_table(spark, folder, "post_archive").createOrReplaceTempView(table)
     return A.create_archive(spark, table, force)
 
 
