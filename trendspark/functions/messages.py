@@ -39,15 +39,19 @@ def decode_payload(data: Column) -> Column:
 
     Line breaks are removed first.  Invalid are: other characters, more than
     two padding characters, an impossible length (one character past a
-    multiple of four) and bytes that are not UTF-8.
+    multiple of four) and bytes that are not UTF-8.  Each intermediate value
+    is bound once in a higher-order function, so the payload is decoded once
+    per row however many tests read it.
     """
-    flat = F.regexp_replace(data, r"[\r\n]", "")
-    body = F.regexp_replace(flat, "=+$", "")
-    valid = flat.rlike(r"^[A-Za-z0-9+/_-]*={0,2}$") & (F.length(body) % 4 != 1)
-    padded = F.rpad(F.translate(body, "-_", "+/"), ((F.length(body) + 3) / 4).cast("int") * 4, "=")
-    raw = F.try_to_binary(padded, F.lit("base64"))
-    text = raw.cast("string")
-    return F.when(valid & raw.isNotNull() & F.is_valid_utf8(text), text)
+    def from_flat(flat: Column) -> Column:
+        body = F.regexp_replace(flat, "=+$", "")
+        valid = flat.rlike(r"^[A-Za-z0-9+/_-]*={0,2}$") & (F.length(body) % 4 != 1)
+        padded = F.rpad(F.translate(body, "-_", "+/"), ((F.length(body) + 3) / 4).cast("int") * 4, "=")
+        raw = F.when(valid, F.try_to_binary(padded, F.lit("base64")))
+        return F.transform(F.array(raw.cast("string")),
+                           lambda text: F.when(F.is_valid_utf8(text), text))
+
+    return F.get(F.transform(F.array(F.regexp_replace(data, r"[\r\n]", "")), from_flat), 0)[0]
 
 
 def attribute_time(attributes: Column, key: str = TIME_ATTRIBUTE) -> Column:

@@ -34,6 +34,16 @@ def is_post(post: Column) -> Column:
             & millis_to_time(post["timestamp_ms"]).isNotNull())
 
 
+def post_if_valid(text: Column) -> Column:
+    """A zero- or one-element array holding the parsed post when ``text`` is a post.
+
+    The JSON is parsed once: the validity test runs inside a higher-order
+    function on the parsed value, so the optimizer cannot copy the parse into
+    each predicate that reads the struct.  Explode it to keep only posts.
+    """
+    return F.filter(F.array(parse_post(text)), lambda p: F.coalesce(is_post(p), F.lit(False)))
+
+
 def with_post(raw: DataFrame, column: str = "value", alias: str = "post") -> DataFrame:
     """Add the parsed post struct and its ``event_time`` next to the raw columns."""
     return (raw.withColumn(alias, parse_post(F.col(column)))
@@ -47,12 +57,15 @@ def parse_posts(raw: DataFrame, column: str = "value", on_error: str = "drop") -
     and ``screen_name``.  ``on_error`` is ``drop`` (skip records that are not
     posts), ``keep`` (keep them, flagged by ``is_post``) or ``fail``.
     """
+    if on_error == "drop":
+        posts = raw.select("*", F.explode(post_if_valid(F.col(column))).alias("post"))
+        return (posts.withColumn("event_time", millis_to_time(F.col("post.timestamp_ms")))
+                     .withColumn("id", F.col("post.id"))
+                     .withColumn("screen_name", F.col("post.user.screen_name")))
     parsed = with_post(raw, column)
     ok = is_post(F.col("post"))
     parsed = (parsed.withColumn("id", F.col("post.id"))
                     .withColumn("screen_name", F.col("post.user.screen_name")))
-    if on_error == "drop":
-        return parsed.where(ok)
     if on_error == "keep":
         return parsed.withColumn("is_post", F.coalesce(ok, F.lit(False)))
     if on_error == "fail":

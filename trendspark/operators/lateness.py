@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.counts import slot_end_ms
+from ..session import checkpoint_dir
 
 
 def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark",
@@ -27,8 +28,14 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark
     """Add ``out``: the greatest ``value`` over the rows strictly before each row in ``order``.
 
     ``order`` must be a unique key of ``df``.  The first row gets null.
+    ``df`` is checkpointed first (to ``spark.checkpoint.dir``): the range
+    sampling, the block maxima and the scan then read the stored rows instead
+    of recomputing the input three times, and a lost executor cannot change
+    the rows between those passes.  Pass only the columns needed downstream.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
     n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
                .withColumn("_blk", F.spark_partition_id())

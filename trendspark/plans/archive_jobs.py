@@ -9,7 +9,7 @@ from ..functions.entities import (entity_array, extract_entities as explode_enti
                                   extract_sourced_entities, with_post_marker)
 from ..functions.formats import format_counts, format_top, line_time
 from ..functions.messages import encode_payload, time_attributes
-from ..functions.posts import is_post, millis_to_time, parse_post
+from ..functions.posts import millis_to_time, post_if_valid
 from ..operators import counts as C
 from ..operators.filters import filter_entities, filter_tracked
 from ..operators.ranking import top_entities as rank_top
@@ -97,7 +97,7 @@ def range_entities(spark: SparkSession, folder: str, start, stop) -> DataFrame:
     archive = read_table(spark, folder, "post_archive")
     lo, hi = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
     rows = archive.where((F.col("created_at") > lo) & (F.col("created_at") < hi)).select("json")
-    posts = rows.select(parse_post(F.col("json")).alias("post"))
+    posts = rows.select(F.explode(post_if_valid(F.col("json"))).alias("post"))
     posts = posts.select("post", millis_to_time(F.col("post.timestamp_ms")).alias("event_time"))
     return posts.select("event_time", F.explode(entity_array(F.col("post"), True)).alias("entity"))
 
@@ -152,8 +152,8 @@ def recount_diff(spark: SparkSession, folder: str) -> DataFrame:
 def tracked_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows whose post carries a tracked hashtag or mention (quoted post included)."""
     archive = read_table(spark, folder, "post_archive").select("id", "created_at", "author_name", "json")
-    posts = archive.withColumn("post", parse_post(F.col("json")))
-    posts = posts.where(is_post(F.col("post"))).withColumn("_ents", entity_array(F.col("post"), True))
+    posts = archive.select("id", "created_at", "author_name", F.explode(post_if_valid(F.col("json"))).alias("post"))
+    posts = posts.withColumn("_ents", entity_array(F.col("post"), True))
     kept = filter_tracked(posts, "_ents", terms(spark, folder, S.TRACK_LIST))
     return kept.select("id", "created_at", "author_name")
 

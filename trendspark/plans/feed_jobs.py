@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.entities import entity_array, extract_entities, with_post_marker
+from ..functions.entities import POST_MARKER, entity_array, extract_entities, with_post_marker
 from ..functions.formats import format_counts, format_top
 from ..functions.messages import encode_payload, decode_messages as unwrap, time_attributes
 from ..functions.posts import archive_row, is_repost, post_rejects
@@ -78,13 +78,23 @@ def stream_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermarked_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed posts with the watermark in force when each arrived."""
-    return prior_max(stream_posts(spark, folder), "event_time", STREAM_ORDER)
+    """Feed posts with the watermark in force when each arrived.
+
+    Only the arrival order, the event time and the entity array go on, so the
+    stored intermediate is narrow.
+    """
+    posts = stream_posts(spark, folder).select(
+        *STREAM_ORDER, "event_time", entity_array(F.col("post"), True).alias("entities"))
+    return prior_max(posts, "event_time", STREAM_ORDER)
+
+
+def _occurrences(posts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return posts.select(*keep, F.explode("entities").alias("entity"))
 
 
 def feed_window_counts(spark: SparkSession, folder: str, size: int, slide: int) -> DataFrame:
     posts = watermarked_feed(spark, folder)
-    return late_windowed_counts(extract_entities(posts, True, keep=("event_time", "watermark")), size, slide)
+    return late_windowed_counts(_occurrences(posts, ("event_time", "watermark")), size, slide)
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +117,7 @@ def kafka_tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Entity occurrences that lost windows because they arrived after the watermark."""
     posts = watermarked_feed(spark, folder)
-    occ = extract_entities(posts, True, keep=(*FEED_KEY, "event_time", "watermark"))
+    occ = _occurrences(posts, (*FEED_KEY, "event_time", "watermark"))
     lost = dropped_windows("event_time", "watermark", S.WINDOW_SIZE, S.WINDOW_SLIDE)
     return (occ.withColumn("windows_dropped", lost).where(F.col("windows_dropped") >= 1)
                .select(*FEED_KEY, "entity", "event_time", "watermark", "windows_dropped"))
@@ -185,18 +195,20 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def live_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages whose payload is a post and whose attribute time is numeric.
 
-    ``event_time`` is the attribute's time; ``watermark`` the greatest event
-    time of the messages before it in publish order.
+    Columns: the publish order, ``event_time`` (the attribute's time),
+    ``entities`` and ``watermark``, the greatest event time of the messages
+    before it in publish order.
     """
     msgs = message_posts(unique_messages(spark, folder)).where(F.col("attr_time").isNotNull())
-    msgs = msgs.withColumn("event_time", F.col("attr_time"))
-    return prior_max(msgs, "event_time", MESSAGE_ORDER)
+    narrow = msgs.select(*MESSAGE_ORDER, F.col("attr_time").alias("event_time"),
+                         entity_array(F.col("post"), True).alias("entities"))
+    return prior_max(narrow, "event_time", MESSAGE_ORDER)
 
 
 def live_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding-window counts of the message stream under the publish-order watermark."""
     msgs = live_messages(spark, folder)
-    occ = extract_entities(msgs, True, keep=("event_time", "watermark"))
+    occ = _occurrences(msgs, ("event_time", "watermark"))
     return late_windowed_counts(occ, S.WINDOW_SIZE, S.WINDOW_SLIDE)
 
 
@@ -209,10 +221,11 @@ def live_top10(spark: SparkSession, folder: str) -> DataFrame:
 def live_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The three topics of the live job: window counts, top lists and final totals."""
     msgs = live_messages(spark, folder)
-    occ = extract_entities(msgs, True, keep=("event_time", "watermark"))
+    occ = _occurrences(msgs, ("event_time", "watermark"))
     counts = late_windowed_counts(occ, S.WINDOW_SIZE, S.WINDOW_SLIDE)
     tops = rank_top(filter_entities(counts, terms(spark, folder, S.DENY_LIST)), S.TOP_K)
-    totals = C.total_counts(with_post_marker(msgs, keep=("event_time",)))
+    marked = msgs.select("event_time", F.explode(F.array_append("entities", F.lit(POST_MARKER))).alias("entity"))
+    totals = C.total_counts(marked)
     return (counts.select(F.lit("counts").alias("topic"), format_counts(counts).alias("line"))
                   .unionByName(format_top(tops).select(F.lit("tops").alias("topic"), "line"))
                   .unionByName(totals.select(F.lit("totals").alias("topic"),
