@@ -543,3 +543,8 @@ pts AS (
 SELECT group_name, '{{"entities":' || to_json(map_from_entries(list({{'k': name, 'v': points}} ORDER BY name))) || '}}'
        AS document
 FROM lists GROUP BY group_name"""
+
+ORACLE_SQL["count_line_rejects"] = f"""WITH {COUNT_LINES.split('parsed_counts AS')[0].rstrip().rstrip(',')}
+SELECT c.message_id, p.line, CASE WHEN len(c.f) <> 3 THEN 'field count' ELSE 'bad time' END AS reason
+FROM count_lines c JOIN published_lines p ON p.message_id = c.message_id
+WHERE len(c.f) <> 3 OR try_strptime(c.f[1][1:length(c.f[1]) - 5], '%Y-%m-%dT%H:%M:%S') IS NULL"""

@@ -53,7 +53,10 @@ def stream_counts(entities: DataFrame, size: int, slide: int | None = None, dela
     """Windowed entity counts of a stream, each window emitted once when the watermark passes its end.
 
     Allowed lateness is zero: an event older than the watermark still counts
-    in its windows that are open and is dropped from the closed ones.
+    in its windows that are open and is dropped from the closed ones.  Spark
+    judges late rows against the watermark of the previous micro-batch (and
+    evicts with the current one), so a row is late relative to the greatest
+    event time of the batches before the previous one.
     """
     w = window_column(F.col(time), size, slide)
     return (entities.withWatermark(time, delay)
