@@ -129,7 +129,9 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     Per window and entity, ``f`` is the earliest arrival of a contributing
     record; occurrences arriving before ``f + 60 s`` count.  Occurrences are
     first combined per (event slot, arrival time, entity), so a window's
-    group holds one row per distinct arrival time, not per occurrence.
+    group holds one row per slot and distinct arrival time, not one per
+    occurrence; the windowed minimum and the final sum then share one
+    shuffle on (window end, entity).
     """
     posts = stream_posts(spark, folder)
     occ = extract_entities(posts, True, keep=("event_time", "arrival_time"))
@@ -138,8 +140,7 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     slots = occ.groupBy(C.slot_end_ms(F.col("event_time"), slide_ms).alias("_slot"), "arrival_time", "entity") \
                .agg(F.count(F.lit(1)).alias("_n"))
     ends = F.sequence(F.col("_slot"), F.col("_slot") + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    spread = (slots.select(F.explode(ends).alias("_end"), "entity", "arrival_time", "_n")
-                   .groupBy("_end", "entity", "arrival_time").agg(F.sum("_n").alias("_n")))
+    spread = slots.select(F.explode(ends).alias("_end"), "entity", "arrival_time", "_n")
     first = F.min("arrival_time").over(Window.partitionBy("_end", "entity"))
     fired = spread.withColumn("_f", first).where(
         F.col("arrival_time") < F.col("_f") + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS"))

@@ -103,11 +103,13 @@ def idempotent_lines(path: str) -> Callable[[DataFrame], None]:
 
 def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: str, checkpoint: str,
              deny: TermList, size: int = 600, slide: int = 10, delay: str = "0 seconds", k: int = 10,
-             totals_every: str = "60 seconds", trigger: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+             trigger: dict | None = None, totals_trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the live job: counts and top lines in one query, totals lines in another.
 
     ``posts`` is a stream with ``post`` and ``event_time``; each output goes
-    to its own folder (one per topic).  Both queries resume from their
+    to its own folder (one per topic).  ``trigger`` and ``totals_trigger``
+    are keyword arguments of ``DataStreamWriter.trigger``; totals default to
+    a 60-second processing-time trigger.  Both queries resume from their
     checkpoints; the line writers skip epochs already written, so a restart
     does not publish twice.
     """
@@ -115,7 +117,7 @@ def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: st
     counts = stream_counts(entities, size, slide, delay)
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/counts")
     if trigger:
-        writer = writer.trigger(processingTime=trigger)
+        writer = writer.trigger(**trigger)
     q1 = writer.foreachBatch(_top_writer(deny, k, idempotent_lines(counts_path), idempotent_lines(tops_path))).start()
     totals = stream_totals(posts)
     lines = totals.select(F.lit(0).alias("epoch"), format_counts(totals, "as_of").alias("line"))
@@ -124,5 +126,5 @@ def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: st
         idempotent_lines(totals_path)(batch.withColumn("epoch", F.lit(epoch_id)))
 
     q2 = (lines.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
-               .trigger(processingTime=totals_every).foreachBatch(write_totals).start())
+               .trigger(**(totals_trigger or {"processingTime": "60 seconds"})).foreachBatch(write_totals).start())
     return q1, q2

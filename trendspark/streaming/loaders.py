@@ -40,7 +40,7 @@ def archive_batch(spark: SparkSession, batch: DataFrame, table: str, track: Term
 
 
 def run_archiver(records: DataFrame, table: str, track: TermList, checkpoint: str,
-                 trigger: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Continuously archive tracked posts of a record stream into the catalog table ``table``."""
     spark = records.sparkSession
 
@@ -50,7 +50,7 @@ def run_archiver(records: DataFrame, table: str, track: TermList, checkpoint: st
 
     w = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
-        w = w.trigger(processingTime=trigger)
+        w = w.trigger(**trigger)
     return w.start()
 
 

@@ -46,16 +46,15 @@ def stream_early_counts(entities: DataFrame, size: int = 600, slide: int = 10, f
     """Sliding counts fired once per window and entity, ``fire_after`` of processing time after its first element.
 
     Elements arriving after the firing are discarded (the state keeps a
-    fired flag for one more window length, then is released).  Occurrences
-    are first counted per window and entity within each micro-batch, so the
-    state function sees one row per key and batch.
+    fired flag for one more window length, then is released).  The state
+    function receives a key's new occurrences of each micro-batch as Arrow
+    batches and adds up their count.
     """
     slide_ms, n = slide * 1000, size // slide
     first = slot_end_ms(F.col(time), slide_ms)
     ends = F.sequence(first, first + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    keyed = (entities.select(F.explode(ends).alias("_end"), "entity")
-                     .groupBy(F.timestamp_millis("_end").alias("window_end"), "entity")
-                     .agg(F.count(F.lit(1)).alias("n")))
+    keyed = entities.select(F.explode(F.transform(ends, lambda e: F.timestamp_millis(e))).alias("window_end"),
+                            "entity", F.lit(1).cast("long").alias("n"))
     return keyed.groupBy("window_end", "entity").applyInPandasWithState(
         _early_fire(fire_after_seconds * 1000, size * 1000), EARLY_OUTPUT, EARLY_STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
