@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -14,7 +15,10 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("trendspark-tests", master="local[4]", shuffle_partitions=4)
+    scratch = tempfile.mkdtemp(prefix="trendspark-tests-")
+    s = build_session("trendspark-tests", master="local[4]", shuffle_partitions=4,
+                      conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests.helpers import post, quoted, three_posts
 from trendspark.functions.entities import extract_entities, extract_sourced_entities, with_post_marker

@@ -103,3 +103,26 @@ def test_words_and_blank_lines(spark):
     counts = {r["word"]: r["count"] for r in W.count_words(spark.createDataFrame(
         [("hi there",), ("hi",), ("hi sue bob",), ("hi sue",), ("",), ("bob hi",)], "line string")).collect()}
     assert counts == {"hi": 5, "sue": 2, "bob": 2, "there": 1}
+
+
+def test_replace_counts_rewrites_only_touched_days(spark, tmp_path):
+    from trendspark.sources.store import create_count_table, replace_counts
+    table = "counts_under_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_count_table(spark, table)
+    t1, t2 = dt.datetime(2025, 3, 1, 10, 0, 10), dt.datetime(2025, 3, 2, 10, 0, 10)
+    spark.createDataFrame([(1, "#a", t1, 1, t1.date()), (2, "#a", t1, 1, t1.date()), (3, "#b", t1, 5, t1.date()),
+                           (4, "#a", t2, 9, t2.date())],
+                          "count_key long, entity string, timestamp timestamp, frequency long, day date") \
+         .write.insertInto(table)
+    upd = spark.createDataFrame([(10, "#a", t1, 4)], "message_id long, entity string, timestamp timestamp, frequency long")
+    report = replace_counts(spark, table, upd, str(tmp_path / "stage1"))
+    assert (report.deleted, report.inserted) == (2, 1)
+    rows = sorted((r["entity"], r["timestamp"], r["frequency"]) for r in spark.table(table).collect())
+    assert rows == [("#a", t1, 4), ("#a", t2, 9), ("#b", t1, 5)]
+    keys = [r["count_key"] for r in spark.table(table).collect()]
+    assert len(set(keys)) == 3 and max(keys) == 5
+    replace_counts(spark, table, upd, str(tmp_path / "stage2"))
+    again = sorted((r["entity"], r["timestamp"], r["frequency"]) for r in spark.table(table).collect())
+    assert again == rows
+    spark.sql(f"DROP TABLE {table}")

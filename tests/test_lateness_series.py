@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from trendspark.operators.lateness import dropped_windows, prior_max
 from trendspark.operators.series import fill_series

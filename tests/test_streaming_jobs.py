@@ -9,11 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import post
-from tests.test_streaming import BASE, _write_batches
+from tests.test_streaming import _write_batches
 from trendspark.functions.entities import extract_entities
 from trendspark.functions.messages import encode_payload, time_attributes
 from trendspark.functions.terms import TermList
-from trendspark.schemas import ENVELOPE_SCHEMA
 from trendspark.sources.archive import create_archive
 from trendspark.sources.streams import read_messages, read_record_files
 from trendspark.streaming.live import feed_posts, message_posts, run_live

@@ -18,7 +18,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app: str = "trendspark", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the settings these jobs expect (UTC, adaptive execution, no UI)."""
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.session.timeZone", "UTC")
@@ -30,6 +30,8 @@ def build_session(app: str = "trendspark", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
 
 

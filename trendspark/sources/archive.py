@@ -53,13 +53,20 @@ def new_posts(rows: DataFrame, archive: DataFrame, order: list[str]) -> DataFram
     ``min_by`` aggregate, combined map-side, so one id redelivered a million
     times costs no more than a few.  Archive ids are matched with a semi-join
     restricted to the incoming ids; adaptive execution broadcasts the
-    incoming side when its measured size allows.
+    incoming side when its measured size allows.  Post ids rise with time,
+    so the archive is first cut to the incoming id range (two scalars), which
+    Parquet row-group statistics turn into skipped files on a time-ordered
+    archive; the cut is exact.
     """
     cols = [c for c in ARCHIVE_SCHEMA.fieldNames()]
     first = (rows.groupBy("id")
                  .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
                  .select("_r.*"))
-    seen = archive.select("id").join(first.select("id"), "id", "left_semi")
+    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        return first
+    candidates = archive.where(F.col("id").between(lo, hi)).select("id")
+    seen = candidates.join(first.select("id"), "id", "left_semi")
     return first.join(seen, "id", "left_anti").select(*cols)
 
 

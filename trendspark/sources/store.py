@@ -31,10 +31,14 @@ def new_keys(rows: DataFrame, existing: DataFrame, order: str) -> DataFrame:
 
 
 def latest_per_key(updates: DataFrame, order: str | None = "message_id") -> DataFrame:
-    """One update per ``(entity, timestamp)``: the greatest ``order``, else the greatest frequency."""
-    rank = F.col(order) if order else F.col("frequency")
-    return (updates.groupBy(*KEY)
-                   .agg(F.max_by("frequency", rank).alias("frequency")))
+    """One update per ``(entity, timestamp)``: the greatest ``order``, else the greatest frequency.
+
+    With ``order`` the winning row's ``order`` value is kept as well.
+    """
+    if order is None:
+        return updates.groupBy(*KEY).agg(F.max("frequency").alias("frequency"))
+    return updates.groupBy(*KEY).agg(F.max_by("frequency", F.col(order)).alias("frequency"),
+                                     F.max(order).alias(order))
 
 
 def upsert_counts(existing: DataFrame, updates: DataFrame) -> DataFrame:
@@ -84,6 +88,42 @@ def write_upserted(spark: SparkSession, table_path: str, updates: DataFrame, tar
     return report
 
 
+def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging: str,
+                   order: str = "message_id") -> UpsertReport:
+    """Replace stored rows of the catalog table ``table`` (partitioned by ``day``) in place.
+
+    Only the days that ``updates`` touch are read (partition pruning) and
+    rewritten: the merged rows of those days are staged in the new folder
+    ``staging`` and then written over their partitions with dynamic
+    partition overwrite, so every other day stays as it is.  ``updates``
+    holds one row per key and a unique integer ``order`` column for keys.
+    """
+    day = F.to_date("timestamp")
+    days = [r[0] for r in updates.select(day).distinct().collect()]  # one row per calendar day
+    stored = spark.table(table)
+    touched = stored.where(F.col("day").isin(days)) if days else stored.where(F.lit(False))
+    report = upsert_report(touched, updates)
+    kept = touched.join(updates.select(*KEY), KEY, "left_anti")
+    inserted = new_keys(updates, stored, order).withColumn("day", day)
+    merged = kept.select("count_key", *KEY, "frequency", "day").unionByName(
+        inserted.select("count_key", *KEY, "frequency", "day"))
+    merged.write.mode("errorifexists").parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return report
+
+
+def create_count_table(spark: SparkSession, table: str) -> DataFrame:
+    """Create the count table ``table`` (partitioned by ``day``) unless it exists."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (count_key BIGINT, entity STRING, timestamp TIMESTAMP, "
+              f"frequency BIGINT, day DATE) USING parquet PARTITIONED BY (day)")
+    return spark.table(table)
+
+
 def append_counts(rows: DataFrame, table_path: str) -> None:
     """Append keyed count rows to the table folder (duplicates kept)."""
     rows.select("count_key", *KEY, "frequency").write.mode("append").parquet(table_path)
