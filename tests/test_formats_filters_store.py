@@ -126,3 +126,15 @@ def test_replace_counts_rewrites_only_touched_days(spark, tmp_path):
     again = sorted((r["entity"], r["timestamp"], r["frequency"]) for r in spark.table(table).collect())
     assert again == rows
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_push_bodies(spark):
+    import json
+    import urllib.parse
+    from trendspark.functions.messages import decode_push
+    # a made-up push delivery: URL-encoded JSON with a base64 payload holding '+' and '/'
+    msg = {"message": {"data": "a+b/c==", "attributes": {"timestamp_ms": "5"}, "message_id": "7"}, "subscription": "s"}
+    body = urllib.parse.quote(json.dumps(msg), safe="+") + "=="
+    row = spark.createDataFrame([(body,), ("%zz",)], "b string").select(decode_push(F.col("b")).alias("m")).collect()
+    assert row[0]["m"]["data"] == "a+b/c==" and row[0]["m"]["attributes"]["timestamp_ms"] == "5"
+    assert row[1]["m"] is None

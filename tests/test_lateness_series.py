@@ -76,3 +76,13 @@ def test_fill_series_against_brute_force(spark):
         if points and rnd.random() < 0.5:
             points.append(points[0])  # a stored duplicate
         assert _run_fill(spark, start, stop, points) == _brute_fill(start, stop, points)
+
+
+def test_fill_series_zero_method(spark):
+    series = spark.createDataFrame([(1, "#a", dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 0, 4, 30))],
+                                   "request_id long, entity string, start timestamp, stop timestamp")
+    pts = spark.createDataFrame([(1, "#a", dt.datetime(1970, 1, 1, 0, 0, 30), 4), (1, "#a", dt.datetime(1970, 1, 1, 0, 1), 10)],
+                                "request_id long, entity string, time timestamp, count long")
+    got = [(r["time"].minute * 60 + r["time"].second, r["count"]) for r in
+           fill_series(series, pts, method="zero").orderBy("seq").collect()]
+    assert got == [(10, 0), (20, 0), (30, 4), (40, 0), (50, 0), (60, 10), (70, 0), (80, 0)]

@@ -64,3 +64,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "publish_time",
                            decode_payload(F.col("data")).alias("payload"),
                            attribute_time(F.col("attributes")).alias("event_time"))
+
+
+PUSH_SCHEMA = "message struct<data: string, attributes: map<string, string>, message_id: string>, subscription string"
+
+
+def decode_push(body: Column) -> Column:
+    """The message struct of a push delivery body (``data``, ``attributes``, ``message_id``).
+
+    A push body arrives URL-encoded: ``+`` and stray ``%`` signs are escaped
+    before URL-decoding (so they survive it), trailing ``=`` are stripped,
+    and the rest is parsed as JSON.  Invalid bodies give null.
+    """
+    escaped = F.regexp_replace(F.regexp_replace(body, "%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
+    text = F.regexp_replace(F.try_url_decode(escaped), "=+$", "")
+    return F.from_json(text, PUSH_SCHEMA)["message"]

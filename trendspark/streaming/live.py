@@ -128,3 +128,13 @@ def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: st
     q2 = (lines.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
                .trigger(**(totals_trigger or {"processingTime": "60 seconds"})).foreachBatch(write_totals).start())
     return q1, q2
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Window-entity rows a running query has dropped as later than the watermark.
+
+    Summed over the recent progress reports of its stateful operators.  The
+    figure counts aggregated rows (window and entity), not posts.
+    """
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
