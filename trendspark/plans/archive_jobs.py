@@ -178,3 +178,27 @@ def create_archive(spark: SparkSession, folder: str, table: str = "post_archive"
 def dedupe_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive with one row per post id."""
     return A.dedupe_archive(read_table(spark, folder, "post_archive"))
+
+
+def hourly_top_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each hour's top 10 differs from the previous hour's: entities entering, staying and leaving.
+
+    Hourly counts of archive entities (quoted posts included, deny list
+    removed) are ranked per hour.  For every hour with a top list, each
+    entity in it or in the previous hour's list gets one row: ``rank`` (null
+    when it left), ``prev_rank`` (null when it entered) and ``change``.  The
+    comparison is an equi-join of the ranked rows with themselves shifted by
+    an hour, so no entity's history is gathered into one task.
+    """
+    occ = filter_entities(archive_entities(spark, folder), terms(spark, folder, S.DENY_LIST))
+    hourly = occ.groupBy(F.date_trunc("hour", F.col("event_time")).alias("hour_start"), "entity") \
+                .agg(F.count(F.lit(1)).alias("count"))
+    tops = rank_top(hourly, S.TOP_K, group="hour_start")
+    current = tops.select("hour_start", "entity", "rank")
+    previous = tops.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "entity",
+                           F.col("rank").alias("prev_rank"))
+    hours = tops.select("hour_start").distinct()
+    both = current.join(previous, ["hour_start", "entity"], "full_outer").join(hours, "hour_start", "left_semi")
+    change = (F.when(F.col("prev_rank").isNull(), F.lit("entered"))
+               .when(F.col("rank").isNull(), F.lit("exited")).otherwise(F.lit("stayed")))
+    return both.select("hour_start", "entity", "rank", "prev_rank", change.alias("change"))

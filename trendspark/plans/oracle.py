@@ -548,3 +548,17 @@ ORACLE_SQL["count_line_rejects"] = f"""WITH {COUNT_LINES.split('parsed_counts AS
 SELECT c.message_id, p.line, CASE WHEN len(c.f) <> 3 THEN 'field count' ELSE 'bad time' END AS reason
 FROM count_lines c JOIN published_lines p ON p.message_id = c.message_id
 WHERE len(c.f) <> 3 OR try_strptime(c.f[1][1:length(c.f[1]) - 5], '%Y-%m-%dT%H:%M:%S') IS NULL"""
+
+ORACLE_SQL["hourly_top_changes"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='top_exclude')},
+hourly AS (
+  SELECT date_trunc('hour', event_time) AS hour_start, entity, count(*) AS count FROM archive_entities
+  WHERE lower(entity) NOT IN (SELECT term FROM deny_terms) GROUP BY ALL),
+tops AS (
+  SELECT * FROM (SELECT hour_start, entity,
+    CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, entity) AS INTEGER) AS rank FROM hourly)
+  WHERE rank <= 10),
+prev AS (SELECT hour_start + INTERVAL 1 HOUR AS hour_start, entity, rank AS prev_rank FROM tops)
+SELECT coalesce(c.hour_start, p.hour_start) AS hour_start, coalesce(c.entity, p.entity) AS entity, c.rank, p.prev_rank,
+  CASE WHEN p.prev_rank IS NULL THEN 'entered' WHEN c.rank IS NULL THEN 'exited' ELSE 'stayed' END AS change
+FROM tops c FULL OUTER JOIN prev p ON c.hour_start = p.hour_start AND c.entity = p.entity
+WHERE coalesce(c.hour_start, p.hour_start) IN (SELECT hour_start FROM tops)"""
