@@ -53,13 +53,18 @@ def _run_counts(spark, src, size, slide, sink_name):
 
 def test_late_rows_keep_their_open_windows(spark, tmp_path):
     src = str(tmp_path / "feed")
-    secs = lambda s: s * 1000
+    def secs(s):
+        return s * 1000
+
     _write_batches(src, [[post(1, secs(101), hashtags=["a"]), post(2, secs(125), hashtags=["b"])],
                          [post(3, secs(126), hashtags=["b"])],
                          [post(4, secs(105), hashtags=["late"]), post(5, secs(50), hashtags=["gone"])],
                          [post(6, secs(300), hashtags=["z"])]])
     got = _run_counts(spark, src, 30, 10, "late_fixture")
-    t = lambda s: dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
+
+    def t(s):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
+
     assert got == {(t(110), "#a", 1), (t(120), "#a", 1), (t(130), "#a", 1),
                    (t(130), "#b", 2), (t(140), "#b", 2), (t(150), "#b", 2), (t(130), "#late", 1)}
 

@@ -66,28 +66,6 @@ def upsert_report(existing: DataFrame, updates: DataFrame, received: DataFrame |
     return UpsertReport(got, deleted, inserted)
 
 
-def write_upserted(spark: SparkSession, table_path: str, updates: DataFrame, target: str,
-                   order: str = "message_id") -> UpsertReport:
-    """Replace stored rows of ``table_path`` by ``updates``, rewriting only the touched days.
-
-    ``updates`` holds one row per key and a unique integer ``order`` column.
-    The table is written, partitioned by ``day``, to the new folder
-    ``target``: untouched days are copied as they are, touched days lose the
-    replaced rows and gain the updates under fresh keys.  Writing elsewhere
-    keeps the input readable until the new table is complete.
-    """
-    table = spark.read.parquet(table_path)
-    day = F.to_date("timestamp")
-    stored = table.withColumn("day", day)
-    report = upsert_report(table, updates)
-    kept = stored.join(updates.select(*KEY), KEY, "left_anti")
-    inserted = new_keys(updates, table, order).withColumn("day", day)
-    (kept.select("count_key", *KEY, "frequency", "day")
-         .unionByName(inserted.select("count_key", *KEY, "frequency", "day"))
-         .write.mode("errorifexists").partitionBy("day").parquet(target))
-    return report
-
-
 def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging: str,
                    order: str = "message_id") -> UpsertReport:
     """Replace stored rows of the catalog table ``table`` (partitioned by ``day``) in place.
