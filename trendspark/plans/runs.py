@@ -20,6 +20,7 @@ from ..operators.ranking import latest_top, top_entities
 from ..sources import archive as A
 from ..sources.sinks import write_lines
 from ..sources.store import UpsertReport, latest_per_key, replace_counts
+from ..session import checkpoint_dir
 from . import settings as S
 from .archive_jobs import range_entities
 from .feed_jobs import loader_rows
@@ -39,13 +40,13 @@ def recover_counts(spark: SparkSession, folder: str, table: str, lines_out: str,
     """Recount a range from a cut-off, publish the lines, and replace the matching stored rows of ``table``."""
     counts = C.windows_from(
         C.sliding_counts(range_entities(spark, folder, start, stop), S.WINDOW_SIZE, S.WINDOW_SLIDE), cutoff)
-    # Row ids are fixed once by persisting, so the keys derived from them are stable.
+    # Row ids are fixed once in a reliable checkpoint, so the keys derived from them stay the
+    # same even if an executor is lost and part of the plan is recomputed.
+    checkpoint_dir(spark)
     updates = counts.select("entity", F.col("window_end").alias("timestamp"), F.col("count").alias("frequency"),
-                            F.monotonically_increasing_id().alias("row_id")).persist()
+                            F.monotonically_increasing_id().alias("row_id")).checkpoint(eager=True)
     write_lines(updates.select(format_counts(updates, "timestamp", count="frequency").alias("line")), lines_out)
-    report = replace_counts(spark, table, updates, staging, order="row_id")
-    updates.unpersist()
-    return report
+    return replace_counts(spark, table, updates, staging, order="row_id")
 
 
 @dataclass

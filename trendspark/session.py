@@ -17,9 +17,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app: str = "trendspark", master: str | None = None,
-                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the settings these jobs expect (UTC, adaptive execution, no UI)."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None,
+                  streaming_state: str | None = None) -> SparkSession:
+    """A session with the settings these jobs expect (UTC, adaptive execution, no UI).
+
+    ``streaming_state='rocksdb'`` keeps streaming state (running totals,
+    message ids seen, early-firing flags) in RocksDB on local disk instead of
+    the executor heap, which long-running live jobs need.
+    """
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -30,6 +39,8 @@ def build_session(app: str = "trendspark", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if streaming_state == "rocksdb":
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
