@@ -113,3 +113,30 @@ def test_early_counts_fire_once(spark, tmp_path):
     q.stop()
     rows = sorted((r["window_end"].second, r["entity"], r["count"]) for r in spark.table("early_fired").collect())
     assert rows == [(10, "#a", 2), (10, "#b", 1), (20, "#a", 2), (20, "#b", 1), (30, "#a", 2), (30, "#b", 1)]
+
+
+def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
+    from trendspark.functions.messages import decode_payload
+    from trendspark.streaming.loaders import run_ingest
+    src = str(tmp_path / "feed")
+    docs = [post(1, _ms(0), hashtags=["Gala"]), post(2, _ms(1), hashtags=["other"]),
+            post(3, _ms(2), quoted={"entities": {"hashtags": [{"text": "GALA"}]}}), "not a post"]
+    _write_batches(src, [docs])
+    out = str(tmp_path / "msgs")
+    q = run_ingest(read_record_files(spark, src), TermList("track", ("#gala",)), out, str(tmp_path / "ckpt"),
+                   trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(out).select("message_id", decode_payload(F.col("data")).alias("doc"),
+                                         F.col("attributes")["timestamp_ms"].alias("t")).collect()
+    assert sorted((r["message_id"], r["doc"], r["t"]) for r in got) == \
+        [("1", docs[0], str(_ms(0))), ("3", docs[2], str(_ms(2)))]
+
+
+def test_broker_counts_to_console(spark, tmp_path):
+    from trendspark.streaming.live import run_broker_counts
+    src = str(tmp_path / "feed")
+    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])], [post(2, _ms(100), hashtags=["b"])]])
+    q = run_broker_counts(read_record_files(spark, src, max_files=1), str(tmp_path / "ckpt"),
+                          trigger={"availableNow": True})
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 2

@@ -138,3 +138,32 @@ def late_rows(query: StreamingQuery) -> int:
     """
     return sum(op.get("numRowsDroppedByWatermark", 0)
                for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
+def run_broker_counts(records: DataFrame, checkpoint: str, size: int = 10, slide: int | None = None,
+                      delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Windowed counts of a broker record stream, logged to the console as ``entity,count`` lines.
+
+    Event time comes from the payload; windows are tumbling unless ``slide``
+    is given.  Start the source at the earliest offsets to count the whole feed.
+    """
+    entities = extract_entities(feed_posts(records), True, keep=("event_time",))
+    counts = stream_counts(entities, size, slide, delay)
+    lines = counts.select(format_counts(counts, None).alias("line"))
+    w = (lines.writeStream.format("console").option("truncate", "false")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def run_totals(posts: DataFrame, target: str, checkpoint: str, every: str = "60 seconds") -> StreamingQuery:
+    """Running totals of a post stream, re-emitted for changed entities every ``every`` as lines in ``target``."""
+    totals = stream_totals(posts)
+    lines = totals.select(format_counts(totals, "as_of").alias("line"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        idempotent_lines(target)(batch.withColumn("epoch", F.lit(epoch_id)))
+
+    return (lines.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                 .trigger(processingTime=every).foreachBatch(write).start())

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.entities import entity_array
 from ..functions.formats import parse_count_lines
+from ..functions.messages import decode_payload, encode_payload, time_attributes
 from ..functions.posts import archive_row
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
@@ -83,3 +84,24 @@ def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
                  .foreachBatch(write).start())
+
+
+def run_ingest(records: DataFrame, track: TermList, target: str, checkpoint: str,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Ingest job: tracked posts of a record stream published as queue messages to ``target``.
+
+    Each message carries the raw post as URL-safe base64 ``data`` and its
+    event time as the ``timestamp_ms`` attribute.  The file sink is
+    exactly-once with its checkpoint.
+    """
+    posts = feed_posts(records).withColumn("_ents", entity_array(F.col("post"), True))
+    tracked = filter_tracked(posts, "_ents", track)
+    messages = tracked.select(F.col("id").cast("string").alias("message_id"),
+                              F.col("arrival_time").alias("publish_time"),
+                              encode_payload(F.col("value")).alias("data"),
+                              time_attributes(F.col("event_time")).alias("attributes"))
+    w = (messages.writeStream.format("parquet").option("path", target)
+                 .option("checkpointLocation", checkpoint).outputMode("append"))
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
