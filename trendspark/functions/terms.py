@@ -35,22 +35,24 @@ def split_terms(text: Column) -> Column:
 
 
 def load_terms(lists: DataFrame, name: str, limit: int = INLINE_TERM_LIMIT) -> TermList:
-    """Read list ``name`` from a ``filter_lists`` frame.
+    """Read list ``name`` from a ``filter_lists`` frame (one row per list name).
 
-    A list of at most ``limit`` distinct pieces is brought to the driver as a
-    literal set (Catalyst turns it into a hash lookup in the generated code).
-    A longer one stays a DataFrame and is applied by a join.
+    The list's one ``terms`` text is fetched and split exactly as
+    :func:`split_terms` does.  Up to ``limit`` distinct pieces become a
+    literal set (Catalyst turns it into a hash lookup in the generated code);
+    a longer list stays a DataFrame and is applied by a join.
     """
-    row = lists.where(F.col("list_name") == name).select(
-        F.col("terms").isNull().alias("null_terms")).limit(1).collect()
-    if not row or row[0]["null_terms"]:
+    rows = lists.where(F.col("list_name") == name).select("terms").limit(2).collect()
+    if not rows or rows[0]["terms"] is None:
         return TermList(name, None)
-    pieces = (lists.where(F.col("list_name") == name)
-                   .select(F.explode(split_terms(F.col("terms"))).alias("term")).distinct())
-    sample = pieces.limit(limit + 1).collect()
-    if len(sample) <= limit:
-        return TermList(name, tuple(sorted(r["term"] for r in sample)))
-    return TermList(name, None, pieces)
+    if len(rows) > 1:
+        raise ValueError(f"list {name!r} is configured more than once")
+    pieces = sorted({t.lower() for t in rows[0]["terms"].split(",") if t != ""})
+    if len(pieces) <= limit:
+        return TermList(name, tuple(pieces))
+    frame = (lists.where(F.col("list_name") == name)
+                  .select(F.explode(split_terms(F.col("terms"))).alias("term")).distinct())
+    return TermList(name, None, frame)
 
 
 def matches(entity: Column, terms: TermList) -> Column:
