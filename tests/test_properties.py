@@ -54,3 +54,28 @@ def test_top_lists_are_a_prefix_of_the_ranked_counts(spark):
     tops = archive_jobs.top_entities(spark, folder)
     per_window = tops.groupBy("window_end").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per_window.where((F.col("m") != F.col("n")) | (F.col("m") > 10)).count() == 0
+
+
+def test_parsed_posts_and_rejects_cover_every_record_once(spark):
+    from trendspark.plans import feed_jobs
+    folder = data_dir("odd")
+    key = ["stream_partition", "stream_offset"]
+    posts = feed_jobs.parse_posts(spark, folder).select(*key)
+    rejects = feed_jobs.post_parse_rejects(spark, folder).select(*key)
+    records = spark.read.parquet(f"{folder}/post_stream.parquet").select(*key)
+    assert posts.join(rejects, key).count() == 0
+    both = posts.unionByName(rejects)
+    assert both.exceptAll(records).count() == 0 and records.exceptAll(both).count() == 0
+    reasons = {r[0] for r in feed_jobs.post_parse_rejects(spark, folder).select("reason").collect()}
+    assert None not in reasons
+
+
+def test_appended_count_rows_get_fresh_unique_keys(spark):
+    folder = data_dir("odd")
+    appended = line_jobs.count_loader_append(spark, folder)
+    stored = spark.read.parquet(f"{folder}/entity_counts.parquet")
+    keys = [r[0] for r in appended.select("count_key").collect()]
+    assert len(keys) == len(set(keys)) == line_jobs.parse_count_lines(spark, folder).count()
+    assert min(keys) > stored.agg(F.max("count_key")).first()[0]
+    parsed = line_jobs.parse_count_lines(spark, folder).select("entity", "timestamp", "frequency")
+    assert appended.select("entity", "timestamp", "frequency").exceptAll(parsed).count() == 0
