@@ -99,3 +99,15 @@ def test_window_cutoffs(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0, s),) for s in (10, 20, 30)], "window_end timestamp")
     kept = sorted(r[0].second for r in C.windows_from(df, "2025-01-01 00:00:20").collect())
     assert kept == [20, 30]
+
+
+def test_parse_error_modes(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    raw = spark.createDataFrame([(post(1, 1000),), ("not json",)], "value string")
+    kept = parse_posts(raw, on_error="keep").select("is_post").collect()
+    assert [r[0] for r in kept] == [True, False]
+    with pytest.raises(PySparkException):
+        parse_posts(raw, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        parse_posts(raw, on_error="ignore")

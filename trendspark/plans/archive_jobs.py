@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.entities import (entity_array, extract_entities as explode_entities,
@@ -202,3 +202,24 @@ def hourly_top_changes(spark: SparkSession, folder: str) -> DataFrame:
     change = (F.when(F.col("prev_rank").isNull(), F.lit("entered"))
                .when(F.col("rank").isNull(), F.lit("exited")).otherwise(F.lit("stayed")))
     return both.select("hour_start", "entity", "rank", "prev_rank", change.alias("change"))
+
+
+def rising_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten entities per sliding window whose count rose most over the previous 600 s.
+
+    For each window end ``e`` and entity, ``rise = count(e) - count(e - 600 s)``
+    (a missing earlier window counts 0).  Deny-listed entities are removed;
+    only rises above zero rank, ties by entity.  The earlier count comes from
+    an equi-join of the window counts with themselves shifted by one window
+    length, so each entity's history is never gathered in one task.
+    """
+    counts = filter_entities(sliding_counts(spark, folder), terms(spark, folder, S.DENY_LIST))
+    earlier = counts.select((F.col("window_end") + F.expr(f"INTERVAL {S.WINDOW_SIZE} SECONDS")).alias("window_end"),
+                            "entity", F.col("count").alias("previous"))
+    joined = counts.join(earlier, ["window_end", "entity"], "left")
+    rise = joined.select("window_end", "entity", "count",
+                         F.coalesce("previous", F.lit(0)).cast("bigint").alias("previous"),
+                         (F.col("count") - F.coalesce("previous", F.lit(0))).alias("rise"))
+    order = Window.partitionBy("window_end").orderBy(F.col("rise").desc(), F.col("entity").asc())
+    ranked = rise.where(F.col("rise") > 0).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= S.TOP_K).select("window_end", "rank", "entity", "count", "previous", "rise")

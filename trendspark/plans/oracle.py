@@ -562,3 +562,13 @@ SELECT coalesce(c.hour_start, p.hour_start) AS hour_start, coalesce(c.entity, p.
   CASE WHEN p.prev_rank IS NULL THEN 'entered' WHEN c.rank IS NULL THEN 'exited' ELSE 'stayed' END AS change
 FROM tops c FULL OUTER JOIN prev p ON c.hour_start = p.hour_start AND c.entity = p.entity
 WHERE coalesce(c.hour_start, p.hour_start) IN (SELECT hour_start FROM tops)"""
+
+ORACLE_SQL["rising_entities"] = f"""WITH {ARCHIVE_ENTITIES}, {DENY_TERMS.format(name='top_exclude')},
+counts AS ({_sliding('archive_entities', 'WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)')}),
+rises AS (
+  SELECT c.window_end, c.entity, c.count, coalesce(p.count, 0) AS previous, c.count - coalesce(p.count, 0) AS rise
+  FROM counts c LEFT JOIN counts p ON p.entity = c.entity AND p.window_end = c.window_end - INTERVAL 600 SECOND)
+SELECT window_end, rank, entity, count, previous, rise FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY rise DESC, entity) AS INTEGER) AS rank
+  FROM rises WHERE rise > 0)
+WHERE rank <= 10"""
