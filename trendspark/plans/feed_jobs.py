@@ -10,7 +10,7 @@ every window closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.entities import POST_MARKER, entity_array, extract_entities, with_post_marker
@@ -128,10 +128,11 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Per window and entity, ``f`` is the earliest arrival of a contributing
     record; occurrences arriving before ``f + 60 s`` count.  Occurrences are
-    first combined per (event slot, arrival time, entity), so a window's
-    group holds one row per slot and distinct arrival time, not one per
-    occurrence; the windowed minimum and the final sum then share one
-    shuffle on (window end, entity).
+    first combined per (event slot, arrival time, entity).  ``f`` is an
+    aggregate (combined map-side) joined back on (window end, entity), not a
+    window function: a tag in a third of all posts then never lands in one
+    sorted task, as adaptive execution splits the skewed join partition and
+    the final sum is combined map-side.
     """
     posts = stream_posts(spark, folder)
     occ = extract_entities(posts, True, keep=("event_time", "arrival_time"))
@@ -141,8 +142,8 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("_n"))
     ends = F.sequence(F.col("_slot"), F.col("_slot") + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
     spread = slots.select(F.explode(ends).alias("_end"), "entity", "arrival_time", "_n")
-    first = F.min("arrival_time").over(Window.partitionBy("_end", "entity"))
-    fired = spread.withColumn("_f", first).where(
+    firsts = spread.groupBy("_end", "entity").agg(F.min("arrival_time").alias("_f"))
+    fired = spread.join(firsts, ["_end", "entity"]).where(
         F.col("arrival_time") < F.col("_f") + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS"))
     counts = (fired.groupBy("_end", "entity").agg(F.sum("_n").alias("count"))
                    .select(F.timestamp_millis("_end").alias("window_end"), "entity", "count"))
