@@ -79,3 +79,18 @@ def test_appended_count_rows_get_fresh_unique_keys(spark):
     assert min(keys) > stored.agg(F.max("count_key")).first()[0]
     parsed = line_jobs.parse_count_lines(spark, folder).select("entity", "timestamp", "frequency")
     assert appended.select("entity", "timestamp", "frequency").exceptAll(parsed).count() == 0
+
+
+def test_jobs_do_not_depend_on_ansi_mode(spark):
+    from trendspark.plans import series_jobs, text_jobs
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results[ansi] = (text_jobs.blank_line_count(spark, folder).first()[0],
+                             sorted(tuple(r) for r in series_jobs.series_api(spark, folder).collect()))
+        assert results["true"] == results["false"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

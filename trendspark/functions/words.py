@@ -58,5 +58,5 @@ def count_blank_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def blank_lines_in_text(text: Column) -> Column:
-    """Number of blank lines of one text (0 for null)."""
-    return F.coalesce(F.size(F.filter(split_lines(text), is_blank)), F.lit(0))
+    """Number of blank lines of one text (0 for null, whatever the session's ``size(null)`` rule)."""
+    return F.when(text.isNotNull(), F.size(F.filter(split_lines(text), is_blank))).otherwise(F.lit(0))
