@@ -140,3 +140,20 @@ def test_broker_counts_to_console(spark, tmp_path):
                           trigger={"availableNow": True})
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+
+
+def test_message_sink_batch_and_stream(spark, tmp_path):
+    from trendspark.functions.messages import decode_payload
+    from trendspark.sources.sinks import to_messages, write_messages
+    docs = spark.createDataFrame([(post(1, _ms(0)), NOW)], "doc string, t timestamp")
+    write_messages(to_messages(docs, "doc", "t"), str(tmp_path / "batch"))
+    src = str(tmp_path / "feed")
+    _write_batches(src, [[post(2, _ms(1))]])
+    stream = feed_posts(read_record_files(spark, src))
+    q = write_messages(to_messages(stream, "value", "event_time"), str(tmp_path / "stream"), str(tmp_path / "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    for folder, pid in (("batch", 1), ("stream", 2)):
+        got = spark.read.json(str(tmp_path / folder)).select(decode_payload(F.col("data")).alias("d"),
+                                                             F.col("attributes.timestamp_ms").alias("t")).collect()
+        assert [(r["d"], r["t"]) for r in got] == [(post(pid, _ms(pid - 1)), str(_ms(pid - 1)))]
