@@ -572,3 +572,29 @@ SELECT window_end, rank, entity, count, previous, rise FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY rise DESC, entity) AS INTEGER) AS rank
   FROM rises WHERE rise > 0)
 WHERE rank <= 10"""
+
+ORACLE_SQL["fill_series"] = f"""WITH {REQUESTS},
+series AS (
+  SELECT request_id, name AS entity, (floor(epoch(start) / 10) * 10 + 10)::BIGINT AS g,
+         (floor(epoch(stop) / 10) * 10 - 180)::BIGINT AS lim FROM names),
+pts AS (
+  SELECT s.request_id, s.entity, s.g, s.lim, epoch(p.time)::BIGINT AS t, p.count AS v
+  FROM series s JOIN points p ON p.request_id = s.request_id AND p.name = s.entity),
+walk AS (
+  SELECT *, lag(t) OVER w AS pt, lag(v) OVER w AS pv, lead(t) OVER w AS nt FROM pts
+  WINDOW w AS (PARTITION BY request_id, entity ORDER BY t, v)),
+emitted AS (
+  SELECT request_id, entity, x AS t,
+         (coalesce(pv, 0) * (t - x) + v * (x - coalesce(pt, g))) // (t - coalesce(pt, g)) AS count, false AS observed
+  FROM walk, (SELECT unnest(range(coalesce(pt + 10, g), t, 10)) AS x)
+  UNION ALL
+  SELECT request_id, entity, t, v, true FROM walk
+  UNION ALL
+  SELECT request_id, entity, x, 0, false FROM walk, (SELECT unnest(range(t + 10, lim, 10)) AS x) WHERE nt IS NULL
+  UNION ALL
+  SELECT s.request_id, s.entity, x, 0, false FROM series s, (SELECT unnest(range(s.g, s.lim, 10)) AS x)
+  WHERE NOT EXISTS (SELECT 1 FROM pts p WHERE p.request_id = s.request_id AND p.entity = s.entity))
+SELECT request_id, entity,
+       CAST(row_number() OVER (PARTITION BY request_id, entity ORDER BY t, observed, count) AS INTEGER) AS seq,
+       make_timestamp(t * 1000000) AS time, count, observed
+FROM emitted"""
