@@ -598,3 +598,9 @@ SELECT request_id, entity,
        CAST(row_number() OVER (PARTITION BY request_id, entity ORDER BY t, observed, count) AS INTEGER) AS seq,
        make_timestamp(t * 1000000) AS time, count, observed
 FROM emitted"""
+
+ORACLE_SQL["count_loader_append"] = f"""WITH {COUNT_LINES},
+ok AS (SELECT * FROM parsed_counts WHERE timestamp IS NOT NULL)
+SELECT coalesce((SELECT max(count_key) FROM entity_counts), 0) + 1 + message_id - (SELECT min(message_id) FROM ok)
+         AS count_key, entity, timestamp, frequency
+FROM ok"""
