@@ -604,3 +604,22 @@ ok AS (SELECT * FROM parsed_counts WHERE timestamp IS NOT NULL)
 SELECT coalesce((SELECT max(count_key) FROM entity_counts), 0) + 1 + message_id - (SELECT min(message_id) FROM ok)
          AS count_key, entity, timestamp, frequency
 FROM ok"""
+
+ORACLE_SQL["post_parse_rejects"] = f"""WITH typed AS (
+  SELECT stream_partition, stream_offset, arrival_time, value,
+         CASE WHEN json_valid(value) THEN json_type(value) END AS doc_type,
+         CASE WHEN json_valid(value) THEN coalesce(json_type(value, '$.id'), 'NULL') END AS id_type,
+         CASE WHEN json_valid(value) THEN coalesce(json_type(value, '$.timestamp_ms'), 'NULL') END AS ts_type,
+         CASE WHEN json_valid(value) THEN regexp_full_match(coalesce(json_extract_string(value, '$.timestamp_ms'), ''),
+                                                            '-?[0-9]+') END AS ts_ok
+  FROM post_stream)
+SELECT stream_partition, stream_offset, {_utc('arrival_time')} AS arrival_time, value,
+  CASE WHEN value IS NULL THEN 'null record'
+       WHEN trim(value) = '' THEN 'empty text'
+       WHEN doc_type IS NULL OR doc_type <> 'OBJECT' OR id_type NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+         THEN 'malformed or not an object'
+       WHEN id_type = 'NULL' THEN 'no integer id (notice or other object)'
+       WHEN ts_type = 'NULL' THEN 'no timestamp_ms'
+       ELSE 'timestamp_ms not an integer' END AS reason
+FROM typed
+WHERE value IS NULL OR doc_type IS NULL OR doc_type <> 'OBJECT' OR id_type NOT IN ('BIGINT', 'UBIGINT') OR NOT ts_ok"""
