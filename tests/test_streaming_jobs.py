@@ -157,3 +157,14 @@ def test_message_sink_batch_and_stream(spark, tmp_path):
         got = spark.read.json(str(tmp_path / folder)).select(decode_payload(F.col("data")).alias("d"),
                                                              F.col("attributes.timestamp_ms").alias("t")).collect()
         assert [(r["d"], r["t"]) for r in got] == [(post(pid, _ms(pid - 1)), str(_ms(pid - 1)))]
+
+
+def test_bounded_message_dedupe(spark, tmp_path):
+    docs = [(post(1, _ms(0), hashtags=["a"]), _ms(0)), (post(2, _ms(5), hashtags=["b"]), _ms(5))]
+    src = str(tmp_path / "msgs")
+    _envelopes(spark, src, docs)  # holds one redelivered copy
+    posts = message_posts(read_messages(spark, src), dedupe_within="1 hour")
+    q = (posts.select("message_id").writeStream.format("memory").queryName("bounded_dedupe").outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r[0] for r in spark.table("bounded_dedupe").collect()) == ["1", "2"]

@@ -34,13 +34,20 @@ def feed_posts(records: DataFrame) -> DataFrame:
                   .withColumn("event_time", millis_to_time(F.col("post.timestamp_ms"))))
 
 
-def message_posts(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def message_posts(messages: DataFrame, dedupe: bool = True, dedupe_within: str | None = None) -> DataFrame:
     """Posts of a queue message stream, event time from the ``timestamp_ms`` attribute.
 
-    Redelivered messages are dropped by ``message_id`` (the state holds every
-    id seen; use the RocksDB state store for long runs).
+    Redelivered messages are dropped by ``message_id``.  By default the state
+    holds every id seen (use the RocksDB state store for long runs).  With
+    ``dedupe_within`` (for example ``"1 hour"``) ids are kept only that long
+    after their publish time, bounding the state; a redelivery later than
+    that counts again, and the query's watermark becomes the smaller of the
+    publish-time and event-time watermarks.
     """
-    if dedupe:
+    if dedupe and dedupe_within:
+        messages = (messages.withWatermark("publish_time", dedupe_within)
+                            .dropDuplicatesWithinWatermark(["message_id"]))
+    elif dedupe:
         messages = messages.dropDuplicates(["message_id"])
     decoded = (messages.withColumn("payload", decode_payload(F.col("data")))
                        .withColumn("event_time", attribute_time(F.col("attributes")))
