@@ -19,6 +19,7 @@ from ..operators.filters import filter_entities
 from ..operators.ranking import latest_top, top_entities
 from ..sources import archive as A
 from ..sources.sinks import write_lines
+from ..sources.streams import read_lines
 from ..sources.store import UpsertReport, latest_per_key, replace_counts
 from ..session import checkpoint_dir
 from . import settings as S
@@ -91,7 +92,7 @@ def store_snapshot(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def word_count(spark: SparkSession, text_path: str, out: str) -> int:
     """Word count over text files: reads them as lines, writes ``word: count`` lines, returns the blank-line count."""
-    lines = spark.read.text(text_path).withColumnRenamed("value", "line")
+    lines = read_lines(spark, text_path).withColumnRenamed("value", "line")
     blanks = Observation("blank_lines")
     observed = lines.observe(blanks, F.count_if(W.is_blank(F.col("line"))).alias("n"))
     counts = W.count_words(observed)

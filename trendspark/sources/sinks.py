@@ -22,13 +22,6 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, column:
     out.write.mode("errorifexists").text(path)
 
 
-def read_lines(spark, path: str, streaming: bool = False) -> DataFrame:
-    """One row per text line (``value``); a stream of new files when ``streaming``."""
-    if streaming:
-        return spark.readStream.text(path)
-    return spark.read.text(path)
-
-
 def to_messages(df: DataFrame, payload: str, event_time: str, url_safe: bool = True) -> DataFrame:
     """Envelope columns ``data`` and ``attributes`` for a payload and its event time."""
     return df.select(encode_payload(F.col(payload), url_safe).alias("data"),

@@ -34,3 +34,10 @@ def read_messages(spark: SparkSession, path: str, max_files: int | None = None,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.format(fmt).load(path)
+
+
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """One row per text line (``value``); a stream of new files when ``streaming``."""
+    if streaming:
+        return spark.readStream.text(path)
+    return spark.read.text(path)

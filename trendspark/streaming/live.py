@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.entities import extract_entities, with_post_marker
 from ..functions.formats import format_counts, format_top
-from ..functions.posts import is_post, millis_to_time, parse_post
+from ..functions.posts import millis_to_time, post_if_valid
 from ..functions.messages import attribute_time, decode_payload
 from ..functions.terms import TermList
 from ..operators.counts import total_counts, window_column
@@ -27,10 +27,9 @@ from ..operators.ranking import top_entities
 
 
 def feed_posts(records: DataFrame) -> DataFrame:
-    """Posts of a broker record stream, event time from the payload."""
-    parsed = records.withColumn("post", parse_post(F.col("value")))
-    return (parsed.where(is_post(F.col("post")))
-                  .withColumn("id", F.col("post.id"))
+    """Posts of a broker record stream, event time from the payload (each record parsed once)."""
+    parsed = records.select("*", F.explode(post_if_valid(F.col("value"))).alias("post"))
+    return (parsed.withColumn("id", F.col("post.id"))
                   .withColumn("event_time", millis_to_time(F.col("post.timestamp_ms"))))
 
 
@@ -51,8 +50,9 @@ def message_posts(messages: DataFrame, dedupe: bool = True, dedupe_within: str |
         messages = messages.dropDuplicates(["message_id"])
     decoded = (messages.withColumn("payload", decode_payload(F.col("data")))
                        .withColumn("event_time", attribute_time(F.col("attributes")))
-                       .withColumn("post", parse_post(F.col("payload"))))
-    return decoded.where(is_post(F.col("post")) & F.col("event_time").isNotNull()).withColumn("id", F.col("post.id"))
+                       .where(F.col("event_time").isNotNull()))
+    posts = decoded.select("*", F.explode(post_if_valid(F.col("payload"))).alias("post"))
+    return posts.withColumn("id", F.col("post.id"))
 
 
 def stream_counts(entities: DataFrame, size: int, slide: int | None = None, delay: str = "0 seconds",
