@@ -10,8 +10,8 @@ whole in one micro-batch, so its top list can be ranked there.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,32 +80,36 @@ def stream_totals(posts: DataFrame) -> DataFrame:
     return total_counts(with_post_marker(posts, keep=("event_time",)))
 
 
-def _top_writer(deny: TermList, k: int, write_counts: Callable[[DataFrame], None],
-                write_tops: Callable[[DataFrame], None]):
+def _top_writer(deny: TermList, k: int, counts_path: str, tops_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        write_counts(batch.select(F.lit(epoch_id).alias("epoch"), format_counts(batch).alias("line")))
+        write_epoch_lines(batch.select(format_counts(batch).alias("line")), counts_path, epoch_id)
         tops = top_entities(filter_entities(batch, deny), k)
-        write_tops(format_top(tops).select(F.lit(epoch_id).alias("epoch"), "line"))
+        write_epoch_lines(format_top(tops).select("line"), tops_path, epoch_id)
         batch.unpersist()
     return write
 
 
-def idempotent_lines(path: str) -> Callable[[DataFrame], None]:
-    """A batch writer of ``line`` rows into ``path/epoch=N``; a rerun of a written epoch is skipped."""
-    def write(lines: DataFrame) -> None:
-        epoch = lines.select("epoch").limit(1).collect()
-        if not epoch:
-            return
-        target = f"{path}/epoch={epoch[0][0]}"
-        spark = lines.sparkSession
-        try:
-            spark.read.text(target).limit(1).collect()
-            return  # written before a restart
-        except Exception:
-            pass
-        lines.select("line").write.mode("errorifexists").text(target)
-    return write
+def epoch_committed(spark, folder: str) -> bool:
+    """True when a complete write (its ``_SUCCESS`` marker) exists in ``folder``."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_epoch_lines(lines: DataFrame, path: str, epoch_id: int) -> None:
+    """Write the ``line`` rows of one micro-batch to ``path/epoch=N``, once.
+
+    An epoch whose write completed before a restart is skipped.  A write cut
+    short leaves no visible files (the commit protocol publishes them at job
+    commit), so it is simply written again.
+    """
+    target = f"{path}/epoch={epoch_id}"
+    if epoch_committed(lines.sparkSession, target):
+        return
+    lines.select("line").write.mode("append").text(target)
 
 
 def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: str, checkpoint: str,
@@ -125,12 +129,12 @@ def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: st
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/counts")
     if trigger:
         writer = writer.trigger(**trigger)
-    q1 = writer.foreachBatch(_top_writer(deny, k, idempotent_lines(counts_path), idempotent_lines(tops_path))).start()
+    q1 = writer.foreachBatch(_top_writer(deny, k, counts_path, tops_path)).start()
     totals = stream_totals(posts)
-    lines = totals.select(F.lit(0).alias("epoch"), format_counts(totals, "as_of").alias("line"))
+    lines = totals.select(format_counts(totals, "as_of").alias("line"))
 
     def write_totals(batch: DataFrame, epoch_id: int) -> None:
-        idempotent_lines(totals_path)(batch.withColumn("epoch", F.lit(epoch_id)))
+        write_epoch_lines(batch, totals_path, epoch_id)
 
     q2 = (lines.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
                .trigger(**(totals_trigger or {"processingTime": "60 seconds"})).foreachBatch(write_totals).start())
@@ -170,7 +174,7 @@ def run_totals(posts: DataFrame, target: str, checkpoint: str, every: str = "60
     lines = totals.select(format_counts(totals, "as_of").alias("line"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        idempotent_lines(target)(batch.withColumn("epoch", F.lit(epoch_id)))
+        write_epoch_lines(batch, target, epoch_id)
 
     return (lines.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                  .trigger(processingTime=every).foreachBatch(write).start())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from ..functions.posts import archive_row
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
 from ..sources.archive import new_posts
-from .live import feed_posts
+from .live import epoch_committed, feed_posts
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,14 @@ def run_archiver(records: DataFrame, table: str, track: TermList, checkpoint: st
     return w.start()
 
 
+def _greatest_key(spark: SparkSession, table_path: str) -> int:
+    """The greatest ``count_key`` stored under ``table_path``; 0 while the table has no files yet."""
+    try:
+        return spark.read.parquet(table_path).agg(F.max("count_key")).first()[0] or 0
+    except AnalysisException:
+        return 0
+
+
 def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
                        trigger: str = "10 seconds") -> StreamingQuery:
     """Append parsed count lines of a published-lines stream to the count table folder.
@@ -66,21 +75,15 @@ def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         target = f"{table_path}/epoch={epoch_id}"
-        try:
-            spark.read.parquet(target).limit(1).collect()
+        if epoch_committed(spark, target):
             return
-        except Exception:
-            pass
         parsed = parse_count_lines(batch.where(F.col("topic") == "counts"))
-        try:
-            base = spark.read.parquet(table_path).agg(F.max("count_key")).first()[0] or 0
-        except Exception:
-            base = 0
+        base = _greatest_key(spark, table_path)
         low = parsed.agg(F.min("message_id")).first()[0]
         if low is None:
             return
         keyed = parsed.withColumn("count_key", F.lit(base + 1 - low) + F.col("message_id"))
-        keyed.select("count_key", "entity", "timestamp", "frequency").write.mode("errorifexists").parquet(target)
+        keyed.select("count_key", "entity", "timestamp", "frequency").write.mode("append").parquet(target)
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
                  .foreachBatch(write).start())
