@@ -94,3 +94,31 @@ def test_jobs_do_not_depend_on_ansi_mode(spark):
         assert results["true"] == results["false"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_search_tokens_and_time_forms(spark):
+    from trendspark.plans.series_jobs import search_tokens
+    df = spark.createDataFrame([("#Foo, @a_b plain #Foo",), (None,)], "t string")
+    got = [r[0] for r in df.select(search_tokens(F.col("t"))).collect()]
+    assert got[0] == ["#Foo", "@a"] and got[1] is None
+    alt = df.select(search_tokens(F.col("t"), keep_case=False, split_underscore=False)).first()[0]
+    assert alt == ["#foo", "@a_b"]
+    both = spark.range(1).select(F.lit("2025-03-03 00:10:00").cast("timestamp"),
+                                 F.lit("2025-03-03T00:10:00Z").cast("timestamp")).first()
+    assert both[0] == both[1]
+
+
+def test_recovery_can_keep_complete_windows_only(spark, tmp_path):
+    from trendspark.plans import runs
+    from trendspark.sources.store import create_count_table
+    folder = data_dir("sf0.001")
+    table = "recovery_complete"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_count_table(spark, table)
+    report = runs.recover_counts(spark, folder, table, str(tmp_path / "lines"), str(tmp_path / "stage"),
+                                 complete_only=True)
+    ends = [r[0] for r in spark.table(table).select("timestamp").collect()]
+    assert report.inserted == len(ends)
+    import datetime as dt
+    assert all(dt.datetime(2025, 3, 3, 0, 10) <= e <= dt.datetime(2025, 3, 3, 1, 0) for e in ends)
+    spark.sql(f"DROP TABLE {table}")

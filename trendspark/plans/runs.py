@@ -37,10 +37,18 @@ def replay_archive(spark: SparkSession, folder: str, out: str, start=S.REPLAY_ST
 
 
 def recover_counts(spark: SparkSession, folder: str, table: str, lines_out: str, staging: str,
-                   start=S.RECOVERY_START, stop=S.RECOVERY_STOP, cutoff=S.RECOVERY_CUTOFF) -> UpsertReport:
-    """Recount a range from a cut-off, publish the lines, and replace the matching stored rows of ``table``."""
+                   start=S.RECOVERY_START, stop=S.RECOVERY_STOP, cutoff=S.RECOVERY_CUTOFF,
+                   complete_only: bool = False) -> UpsertReport:
+    """Recount a range from a cut-off, publish the lines, and replace the matching stored rows of ``table``.
+
+    Windows ending at or after ``cutoff`` are kept, including the partial ones
+    at the end of the range; ``complete_only`` keeps only windows lying wholly
+    inside ``(start, stop]``, so a partial recount never replaces a full one.
+    """
     counts = C.windows_from(
         C.sliding_counts(range_entities(spark, folder, start, stop), S.WINDOW_SIZE, S.WINDOW_SLIDE), cutoff)
+    if complete_only:
+        counts = C.complete_windows(counts, start, stop, S.WINDOW_SIZE)
     # Row ids are fixed once in a reliable checkpoint, so the keys derived from them stay the
     # same even if an executor is lost and part of the plan is recomputed.
     checkpoint_dir(spark)
