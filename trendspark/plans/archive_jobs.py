@@ -209,17 +209,23 @@ def rising_entities(spark: SparkSession, folder: str) -> DataFrame:
 
     For each window end ``e`` and entity, ``rise = count(e) - count(e - 600 s)``
     (a missing earlier window counts 0).  Deny-listed entities are removed;
-    only rises above zero rank, ties by entity.  The earlier count comes from
-    an equi-join of the window counts with themselves shifted by one window
-    length, so each entity's history is never gathered in one task.
+    only rises above zero rank, ties by entity.  Both counts come from one
+    aggregate: each 10 s slot count adds to the 60 windows ending in the next
+    600 s (``count``) and to the 60 after those (``previous``), so there is no
+    self-join and no second pass over the archive.
     """
-    counts = filter_entities(sliding_counts(spark, folder), terms(spark, folder, S.DENY_LIST))
-    earlier = counts.select((F.col("window_end") + F.expr(f"INTERVAL {S.WINDOW_SIZE} SECONDS")).alias("window_end"),
-                            "entity", F.col("count").alias("previous"))
-    joined = counts.join(earlier, ["window_end", "entity"], "left")
-    rise = joined.select("window_end", "entity", "count",
-                         F.coalesce("previous", F.lit(0)).cast("bigint").alias("previous"),
-                         (F.col("count") - F.coalesce("previous", F.lit(0))).alias("rise"))
+    occ = filter_entities(archive_entities(spark, folder), terms(spark, folder, S.DENY_LIST))
+    slide_ms, n = S.WINDOW_SLIDE * 1000, S.WINDOW_SIZE // S.WINDOW_SLIDE
+    slots = (occ.where(F.col("event_time").isNotNull())
+                .groupBy(C.slot_end_ms(F.col("event_time"), slide_ms).alias("_slot"), "entity")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    offsets = F.sequence(F.lit(0), F.lit(2 * n - 1))
+    spread = slots.select("_slot", "entity", "_n", F.explode(offsets).alias("_k"))
+    sums = (spread.groupBy((F.col("_slot") + F.col("_k") * slide_ms).alias("_end"), "entity")
+                  .agg(F.sum(F.when(F.col("_k") < n, F.col("_n")).otherwise(0)).alias("count"),
+                       F.sum(F.when(F.col("_k") >= n, F.col("_n")).otherwise(0)).alias("previous")))
+    rise = sums.select(F.timestamp_millis("_end").alias("window_end"), "entity", "count", "previous",
+                       (F.col("count") - F.col("previous")).alias("rise"))
     order = Window.partitionBy("window_end").orderBy(F.col("rise").desc(), F.col("entity").asc())
     ranked = rise.where(F.col("rise") > 0).withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= S.TOP_K).select("window_end", "rank", "entity", "count", "previous", "rise")
