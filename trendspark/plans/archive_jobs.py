@@ -15,6 +15,7 @@ from ..operators.filters import filter_entities, filter_tracked
 from ..operators.ranking import top_entities as rank_top
 from ..sources import archive as A
 from ..sources.store import upsert_counts
+from ..session import materialize
 from ..sources.tables import read_table
 from . import settings as S
 from .inputs import archive_posts, terms
@@ -113,8 +114,13 @@ def counts_from_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay lines of the 8-hour range: ``counts`` lines and one ``top`` line per window."""
-    counts = recount(spark, folder, S.REPLAY_START, S.REPLAY_STOP)
+    """Replay lines of the 8-hour range: ``counts`` lines and one ``top`` line per window.
+
+    The range's occurrences (event time and entity) are stored once, so both
+    outputs count from them without parsing the archive twice.
+    """
+    occ = materialize(range_entities(spark, folder, S.REPLAY_START, S.REPLAY_STOP))
+    counts = C.sliding_counts(occ, S.WINDOW_SIZE, S.WINDOW_SLIDE)
     count_lines = counts.select(F.lit("counts").alias("file"), format_counts(counts).alias("line"))
     tops = rank_top(filter_entities(counts, terms(spark, folder, S.DENY_LIST)), S.TOP_K)
     top_lines = format_top(tops).select(F.lit("top").alias("file"), "line")
@@ -193,7 +199,7 @@ def hourly_top_changes(spark: SparkSession, folder: str) -> DataFrame:
     occ = filter_entities(archive_entities(spark, folder), terms(spark, folder, S.DENY_LIST))
     hourly = occ.groupBy(F.date_trunc("hour", F.col("event_time")).alias("hour_start"), "entity") \
                 .agg(F.count(F.lit(1)).alias("count"))
-    tops = rank_top(hourly, S.TOP_K, group="hour_start")
+    tops = materialize(rank_top(hourly, S.TOP_K, group="hour_start"))  # at most k rows per hour, used three times
     current = tops.select("hour_start", "entity", "rank")
     previous = tops.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "entity",
                            F.col("rank").alias("prev_rank"))

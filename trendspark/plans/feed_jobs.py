@@ -22,6 +22,7 @@ from ..operators.filters import filter_entities, filter_tracked
 from ..operators.lateness import dropped_windows, late_windowed_counts, prior_max
 from ..operators.ranking import top_entities as rank_top
 from ..sources.archive import new_posts
+from ..session import materialize
 from ..sources.tables import read_table
 from . import settings as S
 from .inputs import (MESSAGE_ORDER, STREAM_ORDER, message_posts, stream_posts, stream_records, terms,
@@ -178,15 +179,23 @@ def archive_loader(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hourly load: messages received, posts parsed, rows inserted, and whether all went in."""
+    """Per hourly load: messages received, posts parsed, rows inserted, and whether all went in.
+
+    The decoded posts (order columns, hour and id only) are stored once and
+    feed both the parsed count and the insertion check.
+    """
     env = read_table(spark, folder, "post_envelopes")
     hour = F.date_trunc("hour", F.col("publish_time")).alias("load_start")
     received = env.groupBy(hour).agg(F.count(F.lit(1)).alias("received"))
-    posts = message_posts(env)
-    parsed = posts.groupBy(hour).agg(F.count(F.lit(1)).alias("parsed"))
-    rows = loader_rows(spark, folder).withColumn("_hour", F.date_trunc("hour", F.col("publish_time")))
-    first = rows.groupBy("id").agg(F.min_by("_hour", F.struct(*MESSAGE_ORDER)).alias("load_start"))
-    seen = read_table(spark, folder, "post_archive").select("id").join(first.select("id"), "id", "left_semi")
+    posts = materialize(loader_rows(spark, folder).select(
+        *MESSAGE_ORDER, F.date_trunc("hour", F.col("publish_time")).alias("_hour"), "id"))
+    parsed = posts.groupBy(F.col("_hour").alias("load_start")).agg(F.count(F.lit(1)).alias("parsed"))
+    first = posts.groupBy("id").agg(F.min_by("_hour", F.struct(*MESSAGE_ORDER)).alias("load_start"))
+    lo, hi = posts.agg(F.min("id"), F.max("id")).first()
+    archived = read_table(spark, folder, "post_archive").select("id")
+    if lo is not None:
+        archived = archived.where(F.col("id").between(lo, hi))
+    seen = archived.join(first.select("id"), "id", "left_semi")
     inserted = first.join(seen, "id", "left_anti").groupBy("load_start").agg(F.count(F.lit(1)).alias("inserted"))
     out = received.join(parsed, "load_start", "left").join(inserted, "load_start", "left")
     return out.select("load_start", "received", F.coalesce("parsed", F.lit(0)).alias("parsed"),

@@ -63,3 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and return a frame reading it.
+
+    Used where one narrow intermediate feeds several branches of a plan: the
+    branches read the stored rows instead of recomputing them (and parsing
+    the JSON again), and the lineage is cut, so a lost executor cannot make
+    the branches see different rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
