@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.posts import parse_post, millis_to_time
 from ..schemas import ARCHIVE_DDL, ARCHIVE_SCHEMA
+from ..session import materialize
 
 
 def scan_archive(archive: DataFrame, start, stop) -> DataFrame:
@@ -59,10 +60,10 @@ def new_posts(rows: DataFrame, archive: DataFrame, order: list[str]) -> DataFram
     archive; the cut is exact.
     """
     cols = [c for c in ARCHIVE_SCHEMA.fieldNames()]
-    first = (rows.groupBy("id")
-                 .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
-                 .select("_r.*"))
-    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+    first = materialize(rows.groupBy("id")
+                            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+                            .select("_r.*"))  # the incoming posts are parsed once for bounds and check
+    lo, hi = first.agg(F.min("id"), F.max("id")).first()
     if lo is None:
         return first
     candidates = archive.where(F.col("id").between(lo, hi)).select("id")
