@@ -70,7 +70,7 @@ def test_archiver_skips_archived_and_repeated_ids(spark, tmp_path):
     src = str(tmp_path / "feed")
     docs = [post(1, _ms(0), hashtags=["Gala"]), post(2, _ms(1), hashtags=["other"]), post(3, _ms(2), hashtags=["GALA"]),
             post(3, _ms(2), hashtags=["GALA"])]
-    _write_batches(src, [docs[:2], docs[2:]])
+    _write_batches(src, [docs[:2], docs[2:], [docs[2]]])  # post 3 twice in one batch, then again later
     track = TermList("track", ("#gala",))
     for _ in range(2):  # the second run resumes from the checkpoint and writes nothing
         q = run_archiver(read_record_files(spark, src, max_files=1), table, track, str(tmp_path / "ckpt"),
@@ -168,3 +168,19 @@ def test_bounded_message_dedupe(spark, tmp_path):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r[0] for r in spark.table("bounded_dedupe").collect()) == ["1", "2"]
+
+
+def test_message_archiver(spark, tmp_path):
+    from trendspark.streaming.loaders import run_message_archiver
+    table = "message_archive_under_test"
+    create_archive(spark, table, force=True)
+    spark.sql(f"INSERT INTO {table} VALUES (1, TIMESTAMP '2025-03-02 12:00:00', 'a', false, false, 'x', '{{}}')")
+    docs = [(post(1, _ms(0)), _ms(0)), (post(2, _ms(5), user=None), _ms(5)), (post(3, _ms(6), reply=0), _ms(6))]
+    src = str(tmp_path / "msgs")
+    _envelopes(spark, src, docs)  # message 1 is redelivered once
+    for _ in range(2):
+        q = run_message_archiver(read_messages(spark, src), table, str(tmp_path / "ckpt"), trigger={"availableNow": True})
+        q.awaitTermination()
+    rows = sorted((r["id"], r["author_name"], r["is_reply"]) for r in spark.table(table).collect())
+    assert rows == [(1, "a", False), (2, "", False), (3, "someone", False)]
+    create_archive(spark, table, force=True)

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.entities import entity_array
 from ..functions.formats import parse_count_lines
-from ..functions.messages import encode_payload, time_attributes
-from ..functions.posts import archive_row
+from ..functions.messages import decode_payload, encode_payload, time_attributes
+from ..functions.posts import archive_row, millis_to_time, post_if_valid
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
 from ..sources.archive import new_posts
@@ -29,15 +29,26 @@ log = logging.getLogger(__name__)
 ORDER = ["arrival_time", "stream_partition", "stream_offset"]
 
 
+def _append(spark: SparkSession, batch: DataFrame, rows: DataFrame, table: str) -> None:
+    """Append to a catalog table from a micro-batch and refresh its cached listing.
+
+    A streaming query runs its batches in its own session; refreshing the
+    table there and in the caller's session lets the next batch's duplicate
+    check, and the caller's readers, see the appended files.
+    """
+    rows.write.mode("append").insertInto(table)
+    batch.sparkSession.catalog.refreshTable(table)
+    spark.catalog.refreshTable(table)
+
+
 def archive_batch(spark: SparkSession, batch: DataFrame, table: str, track: TermList) -> tuple[int, int]:
     """Append the tracked, not yet archived posts of one batch of records; returns (received, inserted)."""
     posts = feed_posts(batch).withColumn("_ents", entity_array(F.col("post"), True))
     tracked = filter_tracked(posts, "_ents", track)
     rows = tracked.select(*ORDER, *archive_row(F.col("post"), F.col("event_time"), F.col("value")))
-    fresh = new_posts(rows, spark.table(table), ORDER).persist()
+    fresh = new_posts(rows, batch.sparkSession.table(table), ORDER)
     inserted = fresh.count()
-    fresh.write.mode("append").insertInto(table)
-    fresh.unpersist()
+    _append(spark, batch, fresh, table)
     return batch.count(), inserted
 
 
@@ -108,3 +119,45 @@ def run_ingest(records: DataFrame, track: TermList, target: str, checkpoint: str
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
+
+
+MESSAGE_ORDER = ["publish_time", "message_id"]
+
+
+def archive_message_batch(spark: SparkSession, batch: DataFrame, table: str, track: TermList | None) -> tuple[int, int]:
+    """Append the (tracked) posts of one batch of queue messages not archived yet; returns (received, inserted).
+
+    The archive row's time is the post's own ``timestamp_ms``; ``json`` is the
+    decoded payload.  With ``track=None`` every post is archived.
+    """
+    decoded = batch.withColumn("payload", decode_payload(F.col("data")))
+    posts = (decoded.select("*", F.explode(post_if_valid(F.col("payload"))).alias("post"))
+                    .withColumn("event_time", millis_to_time(F.col("post.timestamp_ms"))))
+    if track is not None:
+        posts = filter_tracked(posts.withColumn("_ents", entity_array(F.col("post"), True)), "_ents", track)
+    rows = posts.select(*MESSAGE_ORDER, *archive_row(F.col("post"), F.col("event_time"), F.col("payload")))
+    fresh = new_posts(rows, batch.sparkSession.table(table), MESSAGE_ORDER)
+    inserted = fresh.count()
+    _append(spark, batch, fresh, table)
+    return batch.count(), inserted
+
+
+def run_message_archiver(messages: DataFrame, table: str, checkpoint: str, track: TermList | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Continuously archive the posts of a queue message stream into the catalog table ``table``.
+
+    Redelivered messages and posts already archived are skipped by the
+    anti-join against the table itself, so a replayed micro-batch inserts
+    nothing twice.  Received and inserted counts are logged per batch.
+    """
+    spark = messages.sparkSession
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        received, inserted = archive_message_batch(spark, batch, table, track)
+        log.info("message batch %d: received %d, inserted %d, all inserted: %s", epoch_id, received, inserted,
+                 received == inserted)
+
+    w = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
