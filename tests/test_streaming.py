@@ -135,3 +135,17 @@ def test_latest_top_state(spark, tmp_path):
     assert [(r["window_end"], [tuple(p) for p in r["top"]]) for r in held] == \
            [(r["window_end"], [tuple(p) for p in r["top"]]) for r in batch] == \
            [(dt.datetime(2025, 3, 2, 23, 10, 20), [("#a", 5)])]
+
+
+def test_late_rows_are_reported(spark, tmp_path):
+    from trendspark.streaming.live import late_rows
+    src = str(tmp_path / "feed")
+    _write_batches(src, [[post(1, 101_000, hashtags=["a"])], [post(2, 200_000, hashtags=["b"])], [],
+                         [post(3, 105_000, hashtags=["late"])]])
+    stream = read_record_files(spark, src, max_files=1)
+    counts = stream_counts(extract_entities(feed_posts(stream), True, keep=("event_time",)), 30, 10)
+    q = (counts.writeStream.format("memory").queryName("late_report").outputMode("append")
+               .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert late_rows(q) >= 1
+    assert not [r for r in spark.table("late_report").collect() if r["entity"] == "#late"]
