@@ -79,7 +79,7 @@ def reject_reason(value: Column, post: Column) -> Column:
     return (F.when(value.isNull(), F.lit("null record"))
              .when(F.trim(value) == "", F.lit("empty text"))
              .when(post.isNull(), F.lit("not json"))
-             .when(post["_corrupt_record"].isNotNull() & post["id"].isNull(), F.lit("malformed or not an object"))
+             .when(post["_corrupt_record"].isNotNull(), F.lit("malformed or not an object"))
              .when(post["id"].isNull(), F.lit("no integer id (notice or other object)"))
              .when(post["timestamp_ms"].isNull(), F.lit("no timestamp_ms"))
              .when(millis_to_time(post["timestamp_ms"]).isNull(), F.lit("timestamp_ms not an integer")))

@@ -37,8 +37,11 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark
     checkpoint_dir(spark)
     df = df.checkpoint(eager=True)
     n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-               .withColumn("_blk", F.spark_partition_id())
+    # The block of each row is fixed once and stored: Spark's range sampler may choose other
+    # boundaries each time the exchange runs, so both uses below must read the same assignment.
+    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+                .withColumn("_blk", F.spark_partition_id())
+                .checkpoint(eager=True))
     block_max = ranged.groupBy("_blk").agg(F.max(value).alias("_bmax"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per block: bounded by ``n``, so a single-partition window and a broadcast are safe.
