@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendspark.llm.byte_pairs import encode_texts, read_rank_file, token_digests
+from trendspark.llm.languages import fit_languages, predict_languages
 from trendspark.llm.near_duplicates import near_duplicates
 from trendspark.sources.tables import read_table
 
@@ -11,3 +16,27 @@ from trendspark.sources.tables import read_table
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose word-pair sets are at least 80 % alike."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
+def rank_file_path(folder: str | None = None) -> str:
+    """The rank file in the tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    ranks = read_rank_file(rank_file_path())
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_digests(encode_texts(docs, ranks).drop("text"), ranks)
+
+
+def _fold(folds: int) -> Column:
+    """Fixed fold of a document by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document from the labels of three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_languages(docs.where(_fold(4) != 2).select("text", "lang"))
+    return predict_languages(docs.select("doc_id", (_fold(4) == 2).alias("held_out"), "text"), model)
