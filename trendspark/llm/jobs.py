@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.llm.byte_pairs import encode_texts, read_rank_file, token_digests
 from trendspark.llm.languages import fit_languages, predict_languages
 from trendspark.llm.near_duplicates import near_duplicates
+from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.sources.tables import read_table
 
 
@@ -40,3 +41,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_languages(docs.where(_fold(4) != 2).select("text", "lang"))
     return predict_languages(docs.select("doc_id", (_fold(4) == 2).alias("held_out"), "text"), model)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
+    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return score_toxicity(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model)
