@@ -20,7 +20,8 @@ _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _rng = np.random.default_rng(20_240_229)
-_LETTERS = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTERS = _BYTES.copy()
 _LETTERS[65:91] = _LETTERS[97:123]  # A-Z hash like a-z
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -108,12 +109,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PrefixHashes:
-    """Hashes of any byte spans of a slice, without regard to ASCII case."""
+    """Hashes of any byte spans of a slice, by default without regard to ASCII case."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, exact: bool = False):
         powers, self._inverse = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_LETTERS[data] * powers[: len(data)], out=self._sums[1:])
+        np.cumsum((_BYTES if exact else _LETTERS)[data] * powers[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])

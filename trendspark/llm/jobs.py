@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.llm.byte_pairs import encode_texts, read_rank_file, token_digests
 from trendspark.llm.languages import fit_languages, predict_languages
 from trendspark.llm.near_duplicates import near_duplicates
+from trendspark.llm.repeated_passages import remove_repeats
 from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.sources.tables import read_table
 
@@ -49,3 +50,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
     return score_toxicity(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents every byte of a 400-byte string that occurs twice or more."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
