@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm.byte_pairs import encode_texts, read_rank_file, token_digests
+from trendspark.llm.exact_search import largest_inner_products
 from trendspark.llm.languages import fit_languages, predict_languages
 from trendspark.llm.near_duplicates import near_duplicates
 from trendspark.llm.repeated_passages import remove_repeats
@@ -57,3 +58,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return largest_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10, scale=1024.0)
