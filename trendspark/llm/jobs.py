@@ -48,8 +48,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity from the labels of four fifths of them."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(_fold(5) != 0))
     return score_toxicity(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model)
 
 

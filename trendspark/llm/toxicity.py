@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.bytes_text import PrefixHashes, Slice, Words, text_slices
@@ -135,14 +135,18 @@ class ToxicityModel:
     share: float
 
 
-def _sample(labelled: DataFrame, rows_per_class: int) -> DataFrame:
-    """For each label the rows whose texts have the smallest hashes, equal texts once."""
-    keys = (labelled.where("toxic in (0, 1) and text is not null")
-            .groupBy(F.xxhash64("text").alias("key")).agg(F.max("toxic").alias("toxic")))
-    order = Window.partitionBy("toxic").orderBy("key")
-    chosen = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_class)
-    rows = labelled.select("text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen.drop("place")), "key")
-    return rows.dropDuplicates(["key"]).withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).cast("int"))
+def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int, id_col: str, text_col: str) -> DataFrame:
+    """For each label the documents whose texts have the smallest hashes, equal texts once.
+
+    Only ids and hashes meet the labels; the few texts chosen are then picked out of the documents.
+    """
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    keys = (texts.select("id", "key").join(labels.where("toxic in (0, 1)").select(F.col(id_col).alias("id"), "toxic"), "id")
+            .groupBy("key").agg(F.max("toxic").cast("int").alias("toxic"), F.min("id").alias("id")))
+    chosen = [keys.where(F.col("toxic") == label).orderBy("key").limit(rows_per_class) for label in (0, 1)]
+    return (texts.join(F.broadcast(chosen[0].union(chosen[1])), ["id", "key"]).dropDuplicates(["key"])
+            .withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).cast("int")))
 
 
 def _learn_lexicon(sample: DataFrame, classes: np.ndarray, max_terms: int) -> Lexicon:
@@ -187,15 +191,17 @@ def _learn_lexicon(sample: DataFrame, classes: np.ndarray, max_terms: int) -> Le
     return Lexicon(rows[:, 0].copy().view(np.uint64), np.array(weights))
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_class: int = 4000, max_terms: int = 20_000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (1 or 0; rows with other values or null texts are left out).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000, max_terms: int = 20_000,
+                 id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from the texts of ``docs`` and the ``toxic`` values (1 or 0) that ``labels`` has for their ids.
 
-    At most ``rows_per_class`` different texts of each label are used, chosen
-    by hash, and at most ``max_terms`` lexicon terms.  The features of a
-    sampled document leave out what its own fold taught the lexicon.  One
-    fold is kept from the trees and sets the calibration curve.
+    Other values, null texts and documents without a label are left out.  At
+    most ``rows_per_class`` different texts of each label are used, chosen by
+    hash, and at most ``max_terms`` lexicon terms.  The features of a sampled
+    document leave out what its own fold taught the lexicon.  One fold is kept
+    from the trees and sets the calibration curve.
     """
-    sample = materialize(_sample(labelled, rows_per_class))
+    sample = materialize(_sample(docs, labels, rows_per_class, id_col, text_col))
     classes = np.zeros((FOLDS, 2))
     for row in sample.groupBy("fold", "toxic").count().collect():
         classes[row["fold"], row["toxic"]] = row["count"]
