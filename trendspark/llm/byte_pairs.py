@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.llm.text_columns import with_fields
+
 #: How text is cut into pre-tokens; merges never cross their borders.  L, N and S stand for letters,
 #: numbers and white space.
 SPLIT_PATTERN = r" ?[L]++|'(?:[stmd]|re|ve|ll)| ?[N]++| ?[^SLN]++|[S]+(?![^S])|[S]+"
@@ -245,8 +247,7 @@ def _mapped(df: DataFrame, column: str, result: str, convert: Callable[[list], l
                 keep = {n: part.column(n) for n in part.schema.names if n != result}
                 yield pa.RecordBatch.from_pydict(keep | {result: pa.array(values, pa.binary())})
                 start = stop
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != result]
-    return df.mapInArrow(run, ", ".join([*fields, f"`{result}` binary"]))
+    return df.mapInArrow(run, with_fields([f for f in df.schema if f.name != result], {result: "binary"}))
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from trendspark.llm.byte_pairs import encode_texts, read_rank_file, token_digests
 from trendspark.llm.exact_search import largest_inner_products
 from trendspark.llm.languages import fit_languages, predict_languages
+from trendspark.llm.mixing import mix
 from trendspark.llm.near_duplicates import near_duplicates
+from trendspark.llm.quality_rules import judge_quality
 from trendspark.llm.repeated_passages import remove_repeats
 from trendspark.llm.toxicity import fit_toxicity, score_toxicity
+from trendspark.llm.url_filters import judge_urls
 from trendspark.sources.tables import read_table
 
 
@@ -63,3 +66,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others."""
     vectors = read_table(spark, folder, "embeddings")
     return largest_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10, scale=1024.0)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample half of the corpus's words with flatter shares of sources, languages and topics."""
+    return mix(read_table(spark, folder, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_words", "weight", "probability")
+
+
+#: Sites blocked or allowed by hand; the longest fitting entry decides.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL by the site list and the combinations mined from it."""
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether limits and robust outliers let it stay."""
+    return judge_quality(read_table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.llm.bytes_text import PrefixHashes, Slice, find_words, text_slices
-from trendspark.llm.text_columns import add_text_columns
+from trendspark.llm.text_columns import add_text_columns, with_fields
 from trendspark.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -53,7 +53,7 @@ def fit_topics(docs: DataFrame, topics: int = 8, max_rows: int = 2_000, text_col
     """
     texts = docs.where(F.col(text_col).isNotNull()).select("lang", F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     keys = texts.select("key").distinct().orderBy("key").limit(max_rows)
-    sample = texts.join(F.broadcast(keys), "key").dropDuplicates(["key"])
+    sample = texts.join(F.broadcast(keys), "key").dropDuplicates(["key"]).select("lang", "text")
     rows = add_text_columns(sample, "text", {"words": "long", "shares": "array<double>"}, lambda part, _: [
         pa.array(x) if x.ndim == 1 else pa.array(list(x)) for x in _word_shares(part)]).where("words > 0")
     held = rows.select("lang", "shares").toPandas()  # at most max_rows short vectors
@@ -80,8 +80,7 @@ def add_topics(docs: DataFrame, model: TopicModel, text_col: str = "text") -> Da
                 yield pa.RecordBatch.from_arrays([*(own.column(f.name) for f in kept), pa.array(topic), pa.array(counts)],
                                                  [*(f.name for f in kept), "topic", "n_words"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    return docs.mapInArrow(run, ", ".join([*fields, "topic int, n_words long"]))
+    return docs.mapInArrow(run, with_fields(kept, {"topic": "int", "n_words": "long"}))
 
 
 def flattened_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:

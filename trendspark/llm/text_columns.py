@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 from trendspark.llm.bytes_text import Slice, text_slices
 
@@ -28,5 +29,12 @@ def add_text_columns(df: DataFrame, text_col: str, added: dict[str, str],
                 old = [batch.column(n).slice(part.first, part.rows) for n in names]
                 yield pa.RecordBatch.from_arrays([*old, *values], [*names, *added])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{n}` {t}" for n, t in added.items()]
-    return df.mapInArrow(run, ", ".join(fields))
+    return df.mapInArrow(run, with_fields(kept, added))
+
+
+def with_fields(kept: list[StructField], added: dict[str, str]) -> StructType:
+    """Schema of kept fields, all nullable, followed by new ones (name to type)."""
+    schema = StructType([StructField(f.name, f.dataType) for f in kept])
+    for name, kind in added.items():
+        schema = schema.add(name, DataType.fromDDL(kind))
+    return schema
