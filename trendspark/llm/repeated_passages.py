@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from trendspark.llm.bytes_text import PrefixHashes, Slice, text_slices
 from trendspark.llm.grouping import key_groups
 from trendspark.llm.suffix_arrays import byte_words, common_prefixes, found_in, suffix_array
+from trendspark.llm.text_columns import with_fields
 from trendspark.session import materialize
 
 #: Bytes of a shard that get one suffix array, and stretches of one landmark sorted together.
-SHARD_BYTES, BLOCK_STRETCHES = 1 << 20, 1_000
+SHARD_BYTES, BLOCK_STRETCHES = 1_000_000, 1_000
 
 
 def _sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -109,10 +110,10 @@ def _shards(groups: Iterator[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
-def _mark_repeats(words: np.ndarray, pieces: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
+def _mark_repeats(words: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
     """Valid starts whose string begins at another valid start of the same shard."""
     order, rank = suffix_array(words)
-    shared = common_prefixes(words, order, rank, pieces, length)
+    shared = common_prefixes(words, order, rank, length)
     group = np.cumsum(shared < length)
     members = np.bincount(group, weights=valid[order])
     repeated = np.zeros(len(words), dtype=bool)
@@ -151,7 +152,7 @@ def _repeats(length: int):
             edge[pieces[:-1] + starts] -= 1
             valid = np.cumsum(edge)[:-1] > 0
             if not across:
-                marked = _mark_repeats(words, pieces[:-1], valid, length)
+                marked = _mark_repeats(words, valid, length)
             elif blocks[0] == blocks[-1]:
                 continue
             else:
@@ -257,6 +258,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
                      pa.array(texts, pa.binary())],
                     [*(f.name for f in kept), "n_bytes", "n_removed", "n_spans", "kept"])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    return docs.join(spans, "row", "left").mapInArrow(
-        cut, ", ".join([*schema, "n_bytes long", "n_removed long", "n_spans long", "kept binary"]))
+    return docs.join(spans, "row", "left").mapInArrow(cut, with_fields(
+        kept, {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}))

@@ -14,28 +14,40 @@ def byte_words(data: np.ndarray) -> np.ndarray:
     return words
 
 
+def _sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in sorted order, and the keys in that order.
+
+    Keys with room for a place number are sorted together with it, which is
+    several times as fast as an indirect sort.
+    """
+    place_bits = len(keys).bit_length()
+    if bits + place_bits > 63:
+        places = np.argsort(keys)
+        return places, keys[places]
+    packed = np.sort(keys << place_bits | np.arange(len(keys)))
+    return packed & ((1 << place_bits) - 1), packed >> place_bits
+
+
 def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes and the rank of each position, by Larsson-Sadakane refinement.
 
-    Suffixes are first sorted by eight bytes.  Each pass then sorts only the
+    Suffixes are first sorted by five bytes.  Each pass then sorts only the
     groups that are still tied, by the rank of the suffix that follows the
     part already compared, which doubles that part.
     """
     size = len(words)
-    order = np.argsort(words)
-    keys = words[order]
-    rank = np.empty(size + 1, dtype=np.int64)
-    rank[size] = 0  # the empty suffix comes first
+    bits = size.bit_length()
+    left = np.minimum(np.arange(size, 0, -1), 5)  # an ended suffix comes before one that goes on with zero bytes
+    order, keys = _sorted_places((words >> np.uint64(24)).astype(np.int64) << 3 | left, 43)
+    rank = np.zeros(size + 1, dtype=np.int64)  # the empty suffix at the end comes first
     starts = np.append(True, keys[1:] != keys[:-1])[:size]
     rank[order] = np.maximum.accumulate(np.where(starts, np.arange(1, size + 1), 0))
     tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))  # places in the order
-    done = 8
+    done = 5
     while len(tied):
         at = order[tied]
-        group = rank[at]
-        keys = group << 32 | rank[np.minimum(at + done, size)]
-        inner = np.argsort(keys)
-        at, keys = at[inner], keys[inner]
+        inner, keys = _sorted_places(rank[at] << bits | rank[np.minimum(at + done, size)], 2 * bits)
+        at = at[inner]
         order[tied] = at
         starts = np.append(True, keys[1:] != keys[:-1])
         rank[at] = np.maximum.accumulate(np.where(starts, tied + 1, 0))
@@ -62,30 +74,28 @@ def _extend(words: np.ndarray, one: np.ndarray, two: np.ndarray, known: np.ndarr
         open_ = open_[same]
         shared[open_] += 8
         open_ = open_[shared[open_] < limit]
-    return shared
+    return np.minimum(shared, size - np.maximum(one, two))  # not past the end, where zeros are read
 
 
-def common_prefixes(words: np.ndarray, order: np.ndarray, rank: np.ndarray, pieces: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(words: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int, lane: int = 32) -> np.ndarray:
     """Bytes that each suffix in the order shares with the one before it, counted up to ``limit``.
 
     Kasai's rule: the suffix one byte on shares at most one byte less, so only
-    what lies beyond is compared.  The rule runs along all ``pieces`` of the
-    text (their start offsets) at once.
+    what lies beyond is compared.  The rule runs along many stretches of
+    ``lane`` positions at once.
     """
     size = len(words)
     prefixes = np.zeros(size, dtype=np.int64)
-    ends = np.append(pieces[1:], size)
-    longest = np.argsort(pieces - ends, kind="stable")
-    pieces, lengths = pieces[longest], (ends - pieces)[longest]
-    known = np.zeros(len(pieces), dtype=np.int64)
-    for step in range(int(lengths.max(initial=0))):
-        active = int(np.searchsorted(-lengths, -step, side="left"))
-        at = pieces[:active] + step
+    starts = np.arange(0, size, lane)
+    known = np.zeros(len(starts), dtype=np.int64)
+    for step in range(min(lane, size)):
+        at = starts + step
+        if at[-1] >= size:
+            starts, at, known = starts[:-1], at[:-1], known[:-1]
         place = rank[at]
-        known = np.maximum(known[:active] - 1, 0)
+        known = np.where(place > 0, np.maximum(known - 1, 0), limit)  # the first suffix has none before it
+        known = np.minimum(limit, _extend(words, at, order[place - 1], known, limit))
         known[place == 0] = 0
-        inner = np.flatnonzero(place > 0)
-        known[inner] = np.minimum(limit, _extend(words, at[inner], order[place[inner] - 1], known[inner], limit))
         prefixes[place] = known
     return prefixes
 
