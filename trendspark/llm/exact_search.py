@@ -49,7 +49,7 @@ def best_in_shard(columns: np.ndarray, ids: np.ndarray, query: np.ndarray, own:
         block = columns[start:stop]
         scores = scores + query[start:stop] @ (block if len(alive) == block.shape[1] else block[:, alive])
         if len(alive) > k and stop < len(query):
-            reach = mass[stop][alive] * (query_mass[stop] * (1 + 1e-9)) + 1e-6
+            reach = mass[stop][alive] * (query_mass[stop] * (1 + 1e-9)) + np.abs(scores) * 1e-12 + 1e-6  # and rounding
             worst = scores - reach
             bar = np.partition(worst, len(worst) - k)[len(worst) - k]
             stay = scores + reach >= bar
@@ -84,7 +84,8 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, sc
                            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each query row the ``k`` other rows with the largest inner product.
 
-    Components become the integers floor(``scale`` * x), so scores are exact.
+    Components become the integers floor(``scale`` * x), so scores are exact
+    (they must fit 64 bits).
     Returns ``query_id, rank`` (from 1), ``id_col, score``; ties go to the
     smaller id, and there are fewer rows if there are fewer candidates.
 
