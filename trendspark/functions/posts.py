@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..schemas import POST_SCHEMA
 
 INTEGER_TEXT = r"^-?[0-9]+$"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+# Epoch milliseconds of the years 1 to 9999; other numbers (such as nanoseconds) are not times.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_post(text: Column) -> Column:
@@ -24,8 +26,21 @@ def parse_post(text: Column) -> Column:
 
 
 def millis_to_time(text: Column) -> Column:
-    """Epoch milliseconds held as decimal text, as a timestamp; null unless an integer."""
-    return F.when(text.rlike(INTEGER_TEXT), F.timestamp_millis(text.try_cast("bigint")))
+    """Epoch milliseconds held as decimal text, as a timestamp; null unless an integer in the years 1 to 9999."""
+    millis = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    return F.timestamp_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis))
+
+
+def one_value(text: Column) -> Column:
+    """False when something follows the first JSON value of ``text``, which the JSON reader ignores.
+
+    In brackets the text must be a list of one value.  Only a text in which a
+    closing brace and bracket precede another brace could close the bracket
+    itself, so those are also read as the one field of an object.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(listed & (~text.rlike(r"\}\s*\]\s*\{") | field) & text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def is_post(post: Column) -> Column:
@@ -41,7 +56,7 @@ def post_if_valid(text: Column) -> Column:
     function on the parsed value, so the optimizer cannot copy the parse into
     each predicate that reads the struct.  Explode it to keep only posts.
     """
-    return F.filter(F.array(parse_post(text)), lambda p: F.coalesce(is_post(p), F.lit(False)))
+    return F.filter(F.array(parse_post(text)), lambda p: F.coalesce(is_post(p), F.lit(False)) & one_value(text))
 
 
 def with_post(raw: DataFrame, column: str = "value", alias: str = "post") -> DataFrame:
@@ -63,7 +78,7 @@ def parse_posts(raw: DataFrame, column: str = "value", on_error: str = "drop") -
                      .withColumn("id", F.col("post.id"))
                      .withColumn("screen_name", F.col("post.user.screen_name")))
     parsed = with_post(raw, column)
-    ok = is_post(F.col("post"))
+    ok = is_post(F.col("post")) & one_value(F.col(column))
     parsed = (parsed.withColumn("id", F.col("post.id"))
                     .withColumn("screen_name", F.col("post.user.screen_name")))
     if on_error == "keep":
@@ -82,13 +97,14 @@ def reject_reason(value: Column, post: Column) -> Column:
              .when(post["_corrupt_record"].isNotNull(), F.lit("malformed or not an object"))
              .when(post["id"].isNull(), F.lit("no integer id (notice or other object)"))
              .when(post["timestamp_ms"].isNull(), F.lit("no timestamp_ms"))
-             .when(millis_to_time(post["timestamp_ms"]).isNull(), F.lit("timestamp_ms not an integer")))
+             .when(millis_to_time(post["timestamp_ms"]).isNull(), F.lit("timestamp_ms not an integer"))
+             .when(~one_value(value), F.lit("text after the object")))
 
 
 def post_rejects(raw: DataFrame, column: str = "value") -> DataFrame:
     """Records that :func:`parse_posts` skips, each with a ``reason`` label."""
     parsed = raw.withColumn("_post", parse_post(F.col(column)))
-    return (parsed.where(~F.coalesce(is_post(F.col("_post")), F.lit(False)))
+    return (parsed.where(~(F.coalesce(is_post(F.col("_post")), F.lit(False)) & one_value(F.col(column))))
                   .withColumn("reason", reject_reason(F.col(column), F.col("_post")))
                   .drop("_post"))
 
