@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lists longer than this are applied as a join rather than an inline set.
-INLINE_TERM_LIMIT = 50_000
-
 
 @dataclass(frozen=True)
 class TermList:
@@ -22,49 +19,34 @@ class TermList:
 
     name: str
     terms: tuple[str, ...] | None
-    frame: DataFrame | None = None  # set instead of ``terms`` for a list too long to inline
 
     @property
     def is_null(self) -> bool:
-        return self.terms is None and self.frame is None
-
+        return self.terms is None
 
-def split_terms(text: Column) -> Column:
-    """Lower-cased, untrimmed, non-empty pieces of a comma-separated terms column."""
-    return F.filter(F.transform(F.split(text, ",", -1), lambda t: F.lower(t)), lambda t: t != "")
 
-
-def load_terms(lists: DataFrame, name: str, limit: int = INLINE_TERM_LIMIT) -> TermList:
+def load_terms(lists: DataFrame, name: str) -> TermList:
     """Read list ``name`` from a ``filter_lists`` frame (one row per list name).
 
-    The list's one ``terms`` text is fetched and split exactly as
-    :func:`split_terms` does.  Up to ``limit`` distinct pieces become a
-    literal set (Catalyst turns it into a hash lookup in the generated code);
-    a longer list stays a DataFrame and is applied by a join.
+    The list's one ``terms`` text is fetched and split on commas; empty pieces
+    are dropped.  The pieces become a literal set of any size, which the
+    generated code looks up by hash, in batch jobs and streams alike.
     """
     rows = lists.where(F.col("list_name") == name).select("terms").limit(2).collect()
     if not rows or rows[0]["terms"] is None:
         return TermList(name, None)
     if len(rows) > 1:
         raise ValueError(f"list {name!r} is configured more than once")
-    pieces = sorted({t.lower() for t in rows[0]["terms"].split(",") if t != ""})
-    if len(pieces) <= limit:
-        return TermList(name, tuple(pieces))
-    frame = (lists.where(F.col("list_name") == name)
-                  .select(F.explode(split_terms(F.col("terms"))).alias("term")).distinct())
-    return TermList(name, None, frame)
+    return TermList(name, tuple(sorted({t.lower() for t in rows[0]["terms"].split(",") if t != ""})))
 
 
 def matches(entity: Column, terms: TermList) -> Column:
-    """Case-blind membership of ``entity`` in an inline list (false for a null list)."""
-    if terms.terms is None:
+    """Case-blind membership of ``entity`` in a list (false for a null list)."""
+    if not terms.terms:
         return F.lit(False)
     return F.lower(entity).isin(list(terms.terms))
 
 
 def any_matches(entities: Column, terms: TermList) -> Column:
-    """True when any element of an entity array is in an inline list."""
-    if terms.terms is None:
-        return F.lit(False)
-    wanted = F.array(*[F.lit(t) for t in terms.terms]) if terms.terms else F.array().cast("array<string>")
-    return F.coalesce(F.arrays_overlap(F.transform(entities, lambda e: F.lower(e)), wanted), F.lit(False))
+    """True when any element of an entity array is in the list."""
+    return F.coalesce(F.exists(entities, lambda e: matches(e, terms)), F.lit(False))

@@ -88,11 +88,6 @@ def total_counts(marked: DataFrame, time: str = "event_time", entity: str = "ent
         F.count(F.lit(1)).alias("count"), F.max(time).alias("as_of"))
 
 
-def post_count(posts: DataFrame, time: str = "event_time", label: str = POST_MARKER) -> DataFrame:
-    """The ``total_tweets`` row alone: number of posts and their latest time."""
-    return posts.agg(F.lit(label).alias("entity"), F.count(F.lit(1)).alias("count"), F.max(time).alias("as_of"))
-
-
 def windows_from(counts: DataFrame, cutoff, column: str = "window_end") -> DataFrame:
     """Windows ending at or after ``cutoff`` (inclusive)."""
     return counts.where(F.col(column) >= F.lit(cutoff).cast("timestamp"))

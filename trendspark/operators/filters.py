@@ -12,17 +12,12 @@ from ..functions.terms import TermList, any_matches, matches
 def filter_entities(df: DataFrame, terms: TermList, keep: bool = False, entity: str = "entity") -> DataFrame:
     """Deny (``keep=False``) or allow (``keep=True``) entities on a list, ignoring case.
 
-    A null list passes every row in both modes.  A short list is an inline
-    set; a long one a left-semi or left-anti join on the lower-cased entity.
+    A null list passes every row in both modes.
     """
     if terms.is_null:
         return df
-    if terms.frame is None:
-        hit = matches(F.col(entity), terms)
-        return df.where(hit) if keep else df.where(~hit)
-    keyed = df.withColumn("_term", F.lower(F.col(entity)))
-    how = "left_semi" if keep else "left_anti"
-    return keyed.join(terms.frame, keyed["_term"] == terms.frame["term"], how).drop("_term")
+    hit = matches(F.col(entity), terms)
+    return df.where(hit) if keep else df.where(~hit)
 
 
 def filter_tracked(posts: DataFrame, entity_array: str, terms: TermList) -> DataFrame:
@@ -30,16 +25,7 @@ def filter_tracked(posts: DataFrame, entity_array: str, terms: TermList) -> Data
 
     With a null list nothing is tracked and no post passes.
     """
-    if terms.is_null:
-        return posts.where(F.lit(False))
-    if terms.frame is None:
-        return posts.where(any_matches(F.col(entity_array), terms))
-    tagged = posts.withColumn("_row", F.monotonically_increasing_id())
-    hits = (tagged.select("_row", F.explode(F.array_distinct(
-                F.transform(F.col(entity_array), lambda e: F.lower(e)))).alias("_term"))
-                  .join(terms.frame, F.col("_term") == terms.frame["term"], "left_semi")
-                  .select("_row").distinct())
-    return tagged.join(hits, "_row", "left_semi").drop("_row")
+    return posts.where(any_matches(F.col(entity_array), terms))
 
 
 def drop_reposts(posts: DataFrame, post: str = "post") -> DataFrame:
