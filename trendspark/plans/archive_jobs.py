@@ -95,9 +95,7 @@ def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_entities(spark: SparkSession, folder: str, start, stop) -> DataFrame:
     """Entities of the archive rows with ``start < created_at < stop``; one parse per row."""
-    archive = read_table(spark, folder, "post_archive")
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
-    rows = archive.where((F.col("created_at") > lo) & (F.col("created_at") < hi)).select("json")
+    rows = A.created_between(read_table(spark, folder, "post_archive"), start, stop).select("json")
     posts = rows.select(F.explode(post_if_valid(F.col("json"))).alias("post"))
     posts = posts.select("post", millis_to_time(F.col("post.timestamp_ms")).alias("event_time"))
     return posts.select("event_time", F.explode(entity_array(F.col("post"), True)).alias("entity"))

@@ -73,14 +73,12 @@ def load_messages(spark: SparkSession, folder: str, table: str) -> LoadReport:
     A.create_archive(spark, table)
     rows = loader_rows(spark, folder)
     fresh = A.new_posts(rows, spark.table(table), MESSAGE_ORDER)
-    received = Observation("received")
-    spark.read.parquet(f"{folder}/post_envelopes.parquet").observe(
-        received, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    received = spark.read.parquet(f"{folder}/post_envelopes.parquet").count()
     fresh = fresh.persist()
     inserted = fresh.count()
     A.append_archive(fresh, table)
     fresh.unpersist()
-    return LoadReport(received.get["n"], inserted)
+    return LoadReport(received, inserted)
 
 
 def quarantine_rejects(spark: SparkSession, folder: str, out: str) -> int:
@@ -92,10 +90,15 @@ def quarantine_rejects(spark: SparkSession, folder: str, out: str) -> int:
 
 
 def store_snapshot(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Keep the latest top list where the top queries read it (a one-row Parquet folder)."""
+    """Add the latest published top list to the snapshots in ``out`` and return the one now served."""
     lines = spark.read.parquet(f"{folder}/published_lines.parquet").where(F.col("topic") == "tops")
-    latest_top(parse_top_lines(lines)).coalesce(1).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    latest_top(parse_top_lines(lines)).coalesce(1).write.mode("append").parquet(out)
+    return served_snapshot(spark, out)
+
+
+def served_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot that ``top_names`` and the dashboard document are made from: the greatest window end stored."""
+    return spark.read.parquet(out).orderBy(F.desc("window_end")).limit(1)
 
 
 def word_count(spark: SparkSession, text_path: str, out: str) -> int:
@@ -125,4 +128,5 @@ def rewrite_count_table(spark: SparkSession, folder: str, out: str) -> int:
 def load_count_lines(spark: SparkSession, folder: str, table: str, staging: str) -> UpsertReport:
     """Replace stored rows of ``table`` by the published count lines (latest line per key wins)."""
     lines = spark.read.parquet(f"{folder}/published_lines.parquet").where(F.col("topic") == "counts")
-    return replace_counts(spark, table, latest_per_key(parse_count_lines(lines), "message_id"), staging)
+    updates = latest_per_key(parse_count_lines(lines), "message_id")
+    return replace_counts(spark, table, updates, staging, received=lines.count())

@@ -22,10 +22,7 @@ def scan_archive(archive: DataFrame, start, stop) -> DataFrame:
     ``event_time`` is read from the post's own ``timestamp_ms`` (null when it
     has none); repeated rows stay.
     """
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
-    rows = archive.where((F.col("created_at") > lo) & (F.col("created_at") < hi))
-    if "created_date" in archive.columns:
-        rows = rows.where(F.col("created_date").between(F.to_date(lo), F.to_date(hi)))
+    rows = created_between(archive, start, stop)
     return rows.select("json", millis_to_time(parse_post(F.col("json"))["timestamp_ms"]).alias("event_time"))
 
 
@@ -39,12 +36,17 @@ def create_archive(spark: SparkSession, table: str, force: bool = False) -> Data
         if not force:
             return spark.table(table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({ARCHIVE_DDL}) USING parquet")
+    spark.sql(f"CREATE TABLE {table} ({ARCHIVE_DDL}, created_date DATE) USING parquet PARTITIONED BY (created_date)")
     return spark.table(table)
 
 
-def archive_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+def created_between(archive: DataFrame, start, stop) -> DataFrame:
+    """Archive rows with ``start < created_at < stop``; of a partitioned archive only those dates are read."""
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
+    rows = archive.where((F.col("created_at") > lo) & (F.col("created_at") < hi))
+    if "created_date" in archive.columns:
+        rows = rows.where(F.col("created_date").between(F.to_date(lo), F.to_date(hi)))
+    return rows
 
 
 def new_posts(rows: DataFrame, archive: DataFrame, order: list[str]) -> DataFrame:
@@ -72,8 +74,9 @@ def new_posts(rows: DataFrame, archive: DataFrame, order: list[str]) -> DataFram
 
 
 def append_archive(rows: DataFrame, table: str) -> None:
-    """Append archive rows to the catalog table ``table``."""
-    rows.select(*ARCHIVE_SCHEMA.fieldNames()).write.mode("append").insertInto(table)
+    """Append archive rows to the catalog table ``table``, under their date where it is partitioned."""
+    dated = rows.withColumn("created_date", F.to_date("created_at"))
+    dated.select(rows.sparkSession.table(table).columns).write.mode("append").insertInto(table)
 
 
 def dedupe_archive(archive: DataFrame) -> DataFrame:
@@ -83,10 +86,3 @@ def dedupe_archive(archive: DataFrame) -> DataFrame:
     a huge number of copies is reduced before the shuffle.
     """
     return archive.dropDuplicates(["id"])
-
-
-def compact_archive(spark: SparkSession, source: str, target: str) -> int:
-    """Write the deduplicated archive at ``source`` to the new folder ``target``; returns rows written."""
-    out = dedupe_archive(spark.read.parquet(source))
-    out.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).count()

@@ -58,16 +58,15 @@ class UpsertReport:
     inserted: int
 
 
-def upsert_report(existing: DataFrame, updates: DataFrame, received: DataFrame | None = None) -> UpsertReport:
-    """Rows an upsert deletes and inserts (one aggregate each)."""
+def upsert_report(existing: DataFrame, updates: DataFrame, received: int | None = None) -> UpsertReport:
+    """Rows an upsert deletes and inserts (one aggregate each), and messages received (default: the updates)."""
     deleted = existing.join(updates.select(*KEY), KEY, "left_semi").count()
     inserted = updates.count()
-    got = received.count() if received is not None else inserted
-    return UpsertReport(got, deleted, inserted)
+    return UpsertReport(inserted if received is None else received, deleted, inserted)
 
 
 def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging: str,
-                   order: str = "message_id") -> UpsertReport:
+                   order: str = "message_id", received: int | None = None) -> UpsertReport:
     """Replace stored rows of the catalog table ``table`` (partitioned by ``day``) in place.
 
     Only the days that ``updates`` touch are read (partition pruning) and
@@ -80,7 +79,7 @@ def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging:
     days = [r[0] for r in updates.select(day).distinct().collect()]  # one row per calendar day
     stored = spark.table(table)
     touched = stored.where(F.col("day").isin(days)) if days else stored.where(F.lit(False))
-    report = upsert_report(touched, updates)
+    report = upsert_report(touched, updates, received)
     kept = touched.join(updates.select(*KEY), KEY, "left_anti")
     inserted = new_keys(updates, stored, order).withColumn("day", day)
     merged = kept.select("count_key", *KEY, "frequency", "day").unionByName(
@@ -100,8 +99,3 @@ def create_count_table(spark: SparkSession, table: str) -> DataFrame:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (count_key BIGINT, entity STRING, timestamp TIMESTAMP, "
               f"frequency BIGINT, day DATE) USING parquet PARTITIONED BY (day)")
     return spark.table(table)
-
-
-def append_counts(rows: DataFrame, table_path: str) -> None:
-    """Append keyed count rows to the table folder (duplicates kept)."""
-    rows.select("count_key", *KEY, "frequency").write.mode("append").parquet(table_path)
