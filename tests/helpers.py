@@ -32,12 +32,14 @@ def quoted(ts_ms, mentions=(), hashtags=(), inner=None):
     return q
 
 
+FIRST, SECOND = 1_740_960_003_000, 1_740_960_098_000  # 2025-03-03 00:00:03 and 00:01:38 UTC
+
+
 def three_posts():
-    """The three-post example: one plain, one quoting, one plain."""
+    """Three made-up posts: a plain one, one that quotes another, and a plain one with a tag in other case."""
     return [
-        post(700378389887262720, 1455818195207, mentions=["TheEllenShow"], hashtags=["Oscars2016"]),
-        post(700378821766336512, 1455818347302, hashtags=["nuascannan"],
-             quoted=quoted(1455818195207, mentions=["CreativeScreen"],
-                           hashtags=["Oscars2016", "screenwriting", "Oscars", "scriptchat"])),
-        post(700379027819753472, 1455818347302, hashtags=["Oscars2016"]),
+        post(9007199254740993001, FIRST, mentions=["GalaHost"], hashtags=["RedCarpet"]),
+        post(9007199254740993002, SECOND, hashtags=["bestdress"],
+             quoted=quoted(FIRST, mentions=["StageCrew"], hashtags=["RedCarpet", "Encore"])),
+        post(9007199254740993003, SECOND, hashtags=["redcarpet"]),
     ]

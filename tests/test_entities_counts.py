@@ -1,9 +1,9 @@
 import datetime as dt
 
 
-from tests.helpers import post, quoted, three_posts
+from tests.helpers import SECOND, post, quoted, three_posts
 from trendspark.functions.entities import extract_entities, extract_sourced_entities, with_post_marker
-from trendspark.functions.posts import parse_posts
+from trendspark.functions.posts import parse_posts, post_rejects
 from trendspark.operators import counts as C
 
 
@@ -15,49 +15,45 @@ def _counts(df):
     return {r["entity"]: r["count"] for r in df.collect()}
 
 
-def test_three_posts_golden_counts(spark):
+def test_counts_of_three_posts(spark):
     counts = _counts(C.count_entities(extract_entities(_posts(spark, three_posts()))))
-    assert counts == {"#oscars2016": 3, "#nuascannan": 1, "#oscars": 1, "#screenwriting": 1,
-                      "#scriptchat": 1, "@creativescreen": 1, "@theellenshow": 1}
+    assert counts == {"#redcarpet": 3, "@galahost": 1, "#bestdress": 1, "@stagecrew": 1, "#encore": 1}
 
 
 def test_first_post_alone(spark):
     rows = {r["entity"] for r in extract_entities(_posts(spark, three_posts()[:1])).collect()}
-    assert rows == {"@theellenshow", "#oscars2016"}
+    assert rows == {"@galahost", "#redcarpet"}
 
 
 def test_sliding_windows_of_three_posts(spark):
+    def at(minute, second):
+        return dt.datetime(2025, 3, 3, 0, minute, second)
+
     occ = extract_entities(_posts(spark, three_posts()))
     for method in ("slots", "window"):
         rows = C.sliding_counts(occ, 600, 10, method=method).collect()
-        assert len(rows) == 435
-        assert len({r["window_end"] for r in rows}) == 75
-        assert sum(r["count"] for r in rows) == 540
-        ends = sorted({r["window_end"] for r in rows})
-        assert ends[0] == dt.datetime(2016, 2, 18, 17, 56, 40) and ends[-1] == dt.datetime(2016, 2, 18, 18, 9)
-        osc = {r["window_end"]: r["count"] for r in rows if r["entity"] == "#oscars2016"}
-        assert osc[dt.datetime(2016, 2, 18, 17, 56, 40)] == 1
-        assert osc[dt.datetime(2016, 2, 18, 17, 59, 10)] == 3
-        assert osc[dt.datetime(2016, 2, 18, 18, 6, 30)] == 3
-        assert osc[dt.datetime(2016, 2, 18, 18, 6, 40)] == 2
-        cs = min(r["window_end"] for r in rows if r["entity"] == "@creativescreen")
-        assert cs == dt.datetime(2016, 2, 18, 17, 59, 10)
+        assert sum(r["count"] for r in rows) == 7 * 60  # each of the 7 occurrences is in 60 windows
+        carpet = {r["window_end"]: r["count"] for r in rows if r["entity"] == "#redcarpet"}
+        assert (min(carpet), max(carpet), len(carpet)) == (at(0, 10), at(11, 30), 69)
+        assert [carpet[at(*t)] for t in ((1, 30), (1, 40), (10, 0), (10, 10))] == [1, 3, 3, 2]
+        crew = [r["window_end"] for r in rows if r["entity"] == "@stagecrew"]
+        assert (min(crew), max(crew), len(crew)) == (at(1, 40), at(11, 30), 60)
 
 
 def test_slot_and_window_methods_agree(spark):
-    occ = extract_entities(_posts(spark, three_posts() + [post(9, 1455818999999, hashtags=["x"] * 3)]))
+    occ = extract_entities(_posts(spark, three_posts() + [post(9, SECOND + 900_000, hashtags=["x"] * 3)]))
     a = C.sliding_counts(occ, 60, 20, method="slots").collect()
     b = C.sliding_counts(occ, 60, 20, method="window").collect()
     assert sorted(a) == sorted(b)
 
 
 def test_totals_with_marker(spark):
-    docs = three_posts() + [post(5, 1455818400000)]  # a post with no entities
+    docs = three_posts() + [post(5, SECOND + 202_000)]  # a post with no entities
     totals = {r["entity"]: (r["count"], r["as_of"]) for r in
               C.total_counts(with_post_marker(_posts(spark, docs), keep=("event_time",))).collect()}
     assert totals["total_tweets"][0] == 4
-    assert totals["#oscars2016"][0] == 3
-    assert totals["total_tweets"][1] == dt.datetime(2016, 2, 18, 18, 0)
+    assert totals["#redcarpet"][0] == 3
+    assert totals["total_tweets"][1] == dt.datetime(2025, 3, 3, 0, 5)
 
 
 def test_case_repeats_nested_quotes_and_retweets(spark):
@@ -111,3 +107,15 @@ def test_parse_error_modes(spark):
         parse_posts(raw, on_error="fail").collect()
     with pytest.raises(ValueError):
         parse_posts(raw, on_error="ignore")
+
+
+def test_only_single_strict_objects_are_posts(spark):
+    good = '{"id": 1, "timestamp_ms": "5000", "text": "a } ] { b"}'
+    values = [good, good + " \n", good + " trailing", good + " " + good, good + ", " + good, good + "] {}", good + "}",
+              good.replace('"', "'"), '{"id": 2, "timestamp_ms": "1740960003000000000"}', "[" + good + "]"]
+    raw = spark.createDataFrame(list(enumerate(values)), "n int, value string")
+    assert sorted(r.n for r in parse_posts(raw).collect()) == [0, 1]
+    rejects = {r.n: r.reason for r in post_rejects(raw).collect()}
+    assert sorted(rejects) == list(range(2, 10)) and all(rejects.values())
+    flags = parse_posts(raw, on_error="keep").select("n", "is_post").collect()
+    assert {r.n for r in flags if r.is_post} == {0, 1}

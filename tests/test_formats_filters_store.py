@@ -6,7 +6,7 @@ from trendspark.functions import words as W
 from trendspark.functions.formats import parse_count_lines, parse_top_lines, format_counts
 from trendspark.functions.messages import decode_payload, encode_payload
 from trendspark.functions.terms import load_terms
-from trendspark.operators.filters import filter_entities
+from trendspark.operators.filters import filter_entities, filter_tracked
 from trendspark.operators.ranking import latest_top
 from trendspark.sources.store import upsert_counts
 
@@ -74,10 +74,20 @@ def test_deny_and_allow_lists(spark):
     assert sorted(r[0] for r in filter_entities(ents, deny, keep=True).collect()) == ["#a", "#c"]
     none = load_terms(_lists(spark), "none")
     assert filter_entities(ents, none).count() == 4 and filter_entities(ents, none, keep=True).count() == 4
-    big = load_terms(_lists(spark), "deny", limit=1)  # forces the join path
-    assert big.frame is not None
-    assert sorted(r[0] for r in filter_entities(ents, big).collect()) == ["#b", "#d"]
-    assert sorted(r[0] for r in filter_entities(ents, big, keep=True).collect()) == ["#a", "#c"]
+
+
+def test_long_lists_filter_like_short_ones(spark, tmp_path):
+    terms = ",".join(["#A"] + [f"#x{i}" for i in range(60_000)])
+    long = load_terms(spark.createDataFrame([("long", terms)], "list_name string, terms string"), "long")
+    assert len(long.terms) == 60_001
+    rows = [(1, ["#b", "#a"]), (2, ["#b"]), (3, None), (4, ["#X59999"])]
+    posts = spark.createDataFrame(rows, "id int, ents array<string>")
+    assert sorted(r.id for r in filter_tracked(posts, "ents", long).collect()) == [1, 4]
+    posts.write.parquet(str(tmp_path / "posts"))
+    stream = filter_tracked(spark.readStream.schema(posts.schema).parquet(str(tmp_path / "posts")), "ents", long)
+    q = stream.writeStream.format("memory").queryName("tracked_by_long_list").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.id for r in spark.table("tracked_by_long_list").collect()) == [1, 4]
 
 
 def test_upsert_replaces_every_stored_row(spark):
@@ -91,18 +101,18 @@ def test_upsert_replaces_every_stored_row(spark):
 
 
 def test_words_and_blank_lines(spark):
-    df = spark.createDataFrame([(1, " some  input  words "), (2, " "), (3, " some \r\n input\r words"),
-                                (4, "don't café 42x"), (5, None), (6, "hi\n\n\t\nbob")], "id long, text string")
+    df = spark.createDataFrame([(1, "  red carpet   opens "), (2, " "), (3, " red \r\n carpet\r opens"),
+                                (4, "don't café 42x"), (5, None), (6, "one\n\n\t\ntwo")], "id long, text string")
     words = [(r["id"], r["word"]) for r in W.extract_text_words(df, keep=("id",)).collect()]
-    assert [w for i, w in words if i == 1] == ["some", "input", "words"]
+    assert [w for i, w in words if i == 1] == ["red", "carpet", "opens"]
     assert [w for i, w in words if i == 2] == []
-    assert [w for i, w in words if i == 3] == ["some", "input", "words"]
+    assert [w for i, w in words if i == 3] == ["red", "carpet", "opens"]
     assert [w for i, w in words if i == 4] == ["don't", "caf", "x"]
     lines = W.text_lines(df)
     assert W.count_blank_lines(lines).first()[0] == 3  # " " once, "" and "\t" in the last text
     counts = {r["word"]: r["count"] for r in W.count_words(spark.createDataFrame(
-        [("hi there",), ("hi",), ("hi sue bob",), ("hi sue",), ("",), ("bob hi",)], "line string")).collect()}
-    assert counts == {"hi": 5, "sue": 2, "bob": 2, "there": 1}
+        [("best song",), ("",), ("song best song",), ("film",)], "line string")).collect()}
+    assert counts == {"song": 3, "best": 2, "film": 1}
 
 
 def test_replace_counts_rewrites_only_touched_days(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_count_lines_replace_loader(spark, tmp_path):
     create_count_table(spark, table)
     spark.read.parquet(f"{folder}/entity_counts.parquet").withColumn("day", F.to_date("timestamp")) \
          .select("count_key", "entity", "timestamp", "frequency", "day").write.insertInto(table)
-    runs.load_count_lines(spark, folder, table, str(tmp_path / "stage"))
+    report = runs.load_count_lines(spark, folder, table, str(tmp_path / "stage"))
+    assert report.received == spark.read.parquet(f"{folder}/published_lines.parquet").where("topic = 'counts'").count()
     got = sorted((r["entity"], r["timestamp"], r["frequency"]) for r in spark.table(table).collect())
     assert got == sorted(tuple(r) for r in line_jobs.count_loader_replace(spark, folder).collect())
     spark.sql(f"DROP TABLE {table}")
@@ -75,6 +76,8 @@ def test_quarantine_snapshot_documents_and_rewrite(spark, tmp_path):
     assert n == spark.read.parquet(str(tmp_path / "q")).count() == feed_jobs.post_parse_rejects(spark, folder).count()
     snap = runs.store_snapshot(spark, folder, str(tmp_path / "snap")).collect()
     assert [tuple(r) for r in snap] == [tuple(r) for r in line_jobs.top_snapshot_receiver(spark, folder).collect()]
+    runs.store_snapshot(spark, data_dir("odd"), str(tmp_path / "snap"))  # a second load adds to the snapshots
+    assert runs.served_snapshot(spark, str(tmp_path / "snap")).count() == 1
     from trendspark.plans import series_jobs
     runs.write_documents(series_jobs.series_documents(spark, folder), str(tmp_path / "docs"))
     assert spark.read.text(str(tmp_path / "docs")).count() == series_jobs.series_documents(spark, folder).count()
@@ -85,9 +88,9 @@ def test_quarantine_snapshot_documents_and_rewrite(spark, tmp_path):
 def test_word_count_from_text_files(spark, tmp_path):
     src = tmp_path / "text"
     src.mkdir()
-    (src / "a.txt").write_text("hi there\nhi\nhi sue bob\nhi sue\n\nbob hi\n")
+    (src / "a.txt").write_text("best song\n\nsong best song\nfilm\n")
     blanks = runs.word_count(spark, str(src), str(tmp_path / "out"))
     assert blanks == 1
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == \
-        ["bob: 2", "hi: 5", "sue: 2", "there: 1"]
+        ["best: 2", "film: 1", "song: 3"]
     assert text_jobs.word_count_job(spark, data_dir("sf0.001")).count() > 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,7 +45,7 @@ def _write_batches(folder, batches, start_offset=0):
 
 def _run_counts(spark, src, size, slide, sink_name):
     stream = read_record_files(spark, src, max_files=1)
-    counts = stream_counts(extract_entities(feed_posts(stream), True, keep=("event_time",)), size, slide)
+    counts = stream_counts(feed_posts(stream), size, slide)
     q = (counts.writeStream.format("memory").queryName(sink_name).outputMode("append")
                .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -101,7 +102,7 @@ def test_restart_from_checkpoint(spark, tmp_path):
 
     def run():
         stream = read_record_files(spark, src, max_files=1)
-        counts = stream_counts(extract_entities(feed_posts(stream), True, keep=("event_time",)), 60, 10)
+        counts = stream_counts(feed_posts(stream), 60, 10)
         q = (counts.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
                    .outputMode("append").trigger(availableNow=True).start())
         q.awaitTermination()
@@ -138,14 +139,26 @@ def test_latest_top_state(spark, tmp_path):
 
 
 def test_late_rows_are_reported(spark, tmp_path):
-    from trendspark.streaming.live import late_rows
+    from trendspark.streaming.live import LateRows
     src = str(tmp_path / "feed")
     _write_batches(src, [[post(1, 101_000, hashtags=["a"])], [post(2, 200_000, hashtags=["b"])], [],
                          [post(3, 105_000, hashtags=["late"])]])
     stream = read_record_files(spark, src, max_files=1)
-    counts = stream_counts(extract_entities(feed_posts(stream), True, keep=("event_time",)), 30, 10)
+    counts = stream_counts(feed_posts(stream), 30, 10)
+    late = LateRows()
+    spark.streams.addListener(late)
     q = (counts.writeStream.format("memory").queryName("late_report").outputMode("append")
                .trigger(availableNow=True).start())
     q.awaitTermination()
-    assert late_rows(q) >= 1
+    deadline = time.time() + 30
+    while not late.dropped[str(q.id)] and time.time() < deadline:  # progress events arrive a little later
+        time.sleep(0.2)
+    spark.streams.removeListener(late)
+    assert late.dropped[str(q.id)] == 3  # one occurrence, late for its three windows
     assert not [r for r in spark.table("late_report").collect() if r["entity"] == "#late"]
+
+
+def test_posts_without_entities_close_windows(spark, tmp_path):
+    src = str(tmp_path / "feed")
+    _write_batches(src, [[post(1, 101_000, hashtags=["a"])], [post(2, 900_000)], []])
+    assert {(e, n) for _, e, n in _run_counts(spark, src, 10, 10, "closed_by_plain_post")} == {("#a", 1)}

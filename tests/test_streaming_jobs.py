@@ -60,13 +60,18 @@ def test_live_job_publishes_three_topics_once(spark, tmp_path):
     totals = sorted(r[0] for r in spark.read.text(out["totals"]).collect())
     assert totals == sorted(["2025-03-02T12:15:00.000Z,#gala,2", "2025-03-02T12:00:00.000Z,#skip,1",
                              "2025-03-02T12:00:05.000Z,@host,1", "2025-03-02T12:15:00.000Z,total_tweets,3"])
+    fresh = message_posts(read_messages(spark, src))
+    for q in run_live(fresh, out["counts"], out["tops"], out["totals"], str(tmp_path / "new"), deny,
+                      trigger={"availableNow": True}, totals_trigger={"availableNow": True}):
+        q.awaitTermination()
+    assert spark.read.text(out["counts"]).count() == 2 * len(counts)  # a run with a new checkpoint publishes anew
 
 
 def test_archiver_skips_archived_and_repeated_ids(spark, tmp_path):
     table = "archive_under_test"
     archive = create_archive(spark, table, force=True)
     assert archive.count() == 0
-    spark.sql(f"INSERT INTO {table} VALUES (1, TIMESTAMP '2025-03-02 12:00:00', 'a', false, false, 'x', '{{}}')")
+    spark.sql(f"INSERT INTO {table} VALUES (1, TIMESTAMP '2025-03-02 12:00:00', 'a', false, false, 'x', '{{}}', DATE '2025-03-02')")
     src = str(tmp_path / "feed")
     docs = [post(1, _ms(0), hashtags=["Gala"]), post(2, _ms(1), hashtags=["other"]), post(3, _ms(2), hashtags=["GALA"]),
             post(3, _ms(2), hashtags=["GALA"])]
@@ -94,22 +99,29 @@ def test_count_appender_keys_and_restart(spark, tmp_path):
         q = run_count_appender(stream, table, str(tmp_path / "ckpt"), trigger="1 second")
         q.processAllAvailable()
         q.stop()
-    rows = sorted((r["count_key"], r["entity"], r["frequency"]) for r in spark.read.parquet(table).collect())
-    assert rows == [(1, "#a", 3), (4, "#a", 0)]
+    def rows():
+        return sorted((r["count_key"], r["entity"], r["frequency"]) for r in spark.read.parquet(table).collect())
+
+    assert rows() == [(1, "#a", 3), (4, "#a", 0)]
+    q = run_count_appender(stream, table, str(tmp_path / "another"), trigger="1 second")  # a new run appends the lines again
+    q.processAllAvailable()
+    q.stop()
+    assert rows() == [(1, "#a", 3), (4, "#a", 0), (5, "#a", 3), (8, "#a", 0)]
 
 
 def test_early_counts_fire_once(spark, tmp_path):
     src = str(tmp_path / "feed")
-    _write_batches(src, [[post(1, _ms(0), hashtags=["a"]), post(2, _ms(3), hashtags=["a", "b"])]])
-    stream = read_record_files(spark, src)
+    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])], [post(2, _ms(3), hashtags=["a", "b"])], [post(3, _ms(3))]])
+    stream = read_record_files(spark, src, max_files=1)  # "a" gets elements in two batches
     occ = extract_entities(feed_posts(stream), True, keep=("event_time",))
-    q = (stream_early_counts(occ, 30, 10, fire_after_seconds=1).writeStream.format("memory")
+    q = (stream_early_counts(occ, 30, 10, fire_after_seconds=12).writeStream.format("memory")
          .queryName("early_fired").outputMode("append").trigger(processingTime="1 second").start())
     # Timeouts keep no-data batches running, so poll the sink instead of waiting for idleness.
     deadline = time.time() + 60
     while time.time() < deadline and spark.table("early_fired").count() < 6:
         time.sleep(1)
-    time.sleep(3)  # later triggers must not fire the same keys again
+    _write_batches(src, [[post(4, _ms(4), hashtags=["a"])]], start_offset=50)
+    time.sleep(5)  # what comes after the firing is discarded
     q.stop()
     rows = sorted((r["window_end"].second, r["entity"], r["count"]) for r in spark.table("early_fired").collect())
     assert rows == [(10, "#a", 2), (10, "#b", 1), (20, "#a", 2), (20, "#b", 1), (30, "#a", 2), (30, "#b", 1)]
@@ -132,14 +144,14 @@ def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
         [("1", docs[0], str(_ms(0))), ("3", docs[2], str(_ms(2)))]
 
 
-def test_broker_counts_to_console(spark, tmp_path):
+def test_broker_counts_to_console(spark, tmp_path, capsys):
     from trendspark.streaming.live import run_broker_counts
     src = str(tmp_path / "feed")
-    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])], [post(2, _ms(100), hashtags=["b"])]])
+    _write_batches(src, [[post(1, _ms(0), hashtags=[f"a{i}" for i in range(50)])], [post(2, _ms(100), hashtags=["b"])]])
     q = run_broker_counts(read_record_files(spark, src, max_files=1), str(tmp_path / "ckpt"),
                           trigger={"availableNow": True})
     q.awaitTermination()
-    assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+    assert sorted(capsys.readouterr().out.split()) == sorted(f"#a{i},1" for i in range(50))
 
 
 def test_message_sink_batch_and_stream(spark, tmp_path):
@@ -174,7 +186,7 @@ def test_message_archiver(spark, tmp_path):
     from trendspark.streaming.loaders import run_message_archiver
     table = "message_archive_under_test"
     create_archive(spark, table, force=True)
-    spark.sql(f"INSERT INTO {table} VALUES (1, TIMESTAMP '2025-03-02 12:00:00', 'a', false, false, 'x', '{{}}')")
+    spark.sql(f"INSERT INTO {table} VALUES (1, TIMESTAMP '2025-03-02 12:00:00', 'a', false, false, 'x', '{{}}', DATE '2025-03-02')")
     docs = [(post(1, _ms(0)), _ms(0)), (post(2, _ms(5), user=None), _ms(5)), (post(3, _ms(6), reply=0), _ms(6))]
     src = str(tmp_path / "msgs")
     _envelopes(spark, src, docs)  # message 1 is redelivered once

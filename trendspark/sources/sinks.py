@@ -54,10 +54,11 @@ def write_kafka(lines: DataFrame, brokers: str, topic: str, checkpoint: str | No
     return None
 
 
-def write_console(stream: DataFrame, checkpoint: str, column: str = "line", trigger: str | None = None):
-    """Log each result line to the console (append mode)."""
-    w = (stream.select(column).writeStream.format("console").option("truncate", "false")
-               .option("checkpointLocation", checkpoint).outputMode("append"))
-    if trigger:
-        w = w.trigger(processingTime=trigger)
-    return w.start()
+def write_console(stream: DataFrame, checkpoint: str, column: str = "line", trigger: dict | None = None) -> StreamingQuery:
+    """Log every result line of an append-mode stream to the console, one partition's lines at a time."""
+    def log_lines(batch: DataFrame, epoch_id: int) -> None:
+        for row in batch.select(column).toLocalIterator():
+            print(row[0], flush=True)
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(log_lines)
+    return (w.trigger(**trigger) if trigger else w).start()

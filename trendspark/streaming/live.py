@@ -10,11 +10,13 @@ whole in one micro-batch, so its top list can be ranked there.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions.entities import extract_entities, with_post_marker
 from ..functions.formats import format_counts, format_top
@@ -24,6 +26,7 @@ from ..functions.terms import TermList
 from ..operators.counts import total_counts, window_column
 from ..operators.filters import filter_entities
 from ..operators.ranking import top_entities
+from ..sources.sinks import write_console
 
 
 def feed_posts(records: DataFrame) -> DataFrame:
@@ -55,19 +58,19 @@ def message_posts(messages: DataFrame, dedupe: bool = True, dedupe_within: str |
     return posts.withColumn("id", F.col("post.id"))
 
 
-def stream_counts(entities: DataFrame, size: int, slide: int | None = None, delay: str = "0 seconds",
-                  time: str = "event_time") -> DataFrame:
-    """Windowed entity counts of a stream, each window emitted once when the watermark passes its end.
+def stream_counts(posts: DataFrame, size: int, slide: int | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Windowed entity counts of a post stream, each window emitted once when the watermark passes its end.
 
+    The watermark follows all posts, those without entities too.
     Allowed lateness is zero: an event older than the watermark still counts
     in its windows that are open and is dropped from the closed ones.  Spark
     judges late rows against the watermark of the previous micro-batch (and
     evicts with the current one), so a row is late relative to the greatest
     event time of the batches before the previous one.
     """
-    w = window_column(F.col(time), size, slide)
-    return (entities.withWatermark(time, delay)
-                    .groupBy(w.alias("w"), "entity").agg(F.count(F.lit(1)).alias("count"))
+    entities = extract_entities(posts.withWatermark("event_time", delay), True, keep=("event_time",))
+    w = window_column(F.col("event_time"), size, slide)
+    return (entities.groupBy(w.alias("w"), "entity").agg(F.count(F.lit(1)).alias("count"))
                     .select(F.col("w.end").alias("window_end"), "entity", "count"))
 
 
@@ -80,17 +83,22 @@ def stream_totals(posts: DataFrame) -> DataFrame:
     return total_counts(with_post_marker(posts, keep=("event_time",)))
 
 
-def _top_writer(deny: TermList, k: int, counts_path: str, tops_path: str):
+def _top_writer(deny: TermList, k: int, counts_path: str, tops_path: str, checkpoint: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        write_epoch_lines(batch.select(format_counts(batch).alias("line")), counts_path, epoch_id)
+        write_epoch_lines(batch.select(format_counts(batch).alias("line")), counts_path, checkpoint, epoch_id)
         tops = top_entities(filter_entities(batch, deny), k)
-        write_epoch_lines(format_top(tops).select("line"), tops_path, epoch_id)
+        write_epoch_lines(format_top(tops).select("line"), tops_path, checkpoint, epoch_id)
         batch.unpersist()
     return write
 
 
-def epoch_committed(spark, folder: str) -> bool:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint: the same after a restart, new with a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def epoch_committed(spark: SparkSession, folder: str) -> bool:
     """True when a complete write (its ``_SUCCESS`` marker) exists in ``folder``."""
     try:
         spark.read.text(f"{folder}/_SUCCESS").limit(1).collect()
@@ -99,15 +107,17 @@ def epoch_committed(spark, folder: str) -> bool:
         return False
 
 
-def write_epoch_lines(lines: DataFrame, path: str, epoch_id: int) -> None:
-    """Write the ``line`` rows of one micro-batch to ``path/epoch=N``, once.
+def write_epoch_lines(lines: DataFrame, path: str, checkpoint: str, epoch_id: int) -> None:
+    """Write the ``line`` rows of one micro-batch to a folder of its own under ``path``, once.
 
-    An epoch whose write completed before a restart is skipped.  A write cut
-    short leaves no visible files (the commit protocol publishes them at job
-    commit), so it is simply written again.
+    The folder is named by the stream's id and the epoch, because epochs start
+    at 0 again with a new checkpoint.  An epoch whose write completed before a
+    restart is skipped.  A write cut short leaves no visible files (the commit
+    protocol publishes them at job commit), so it is simply written again.
     """
-    target = f"{path}/epoch={epoch_id}"
-    if epoch_committed(lines.sparkSession, target):
+    spark = lines.sparkSession
+    target = f"{path}/stream={stream_id(spark, checkpoint)}/epoch={epoch_id}"
+    if epoch_committed(spark, target):
         return
     lines.select("line").write.mode("append").text(target)
 
@@ -124,31 +134,45 @@ def run_live(posts: DataFrame, counts_path: str, tops_path: str, totals_path: st
     checkpoints; the line writers skip epochs already written, so a restart
     does not publish twice.
     """
-    entities = extract_entities(posts, True, keep=("event_time",))
-    counts = stream_counts(entities, size, slide, delay)
+    counts = stream_counts(posts, size, slide, delay)
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/counts")
     if trigger:
         writer = writer.trigger(**trigger)
-    q1 = writer.foreachBatch(_top_writer(deny, k, counts_path, tops_path)).start()
+    q1 = writer.foreachBatch(_top_writer(deny, k, counts_path, tops_path, f"{checkpoint}/counts")).start()
     totals = stream_totals(posts)
     lines = totals.select(format_counts(totals, "as_of").alias("line"))
 
     def write_totals(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch_lines(batch, totals_path, epoch_id)
+        write_epoch_lines(batch, totals_path, f"{checkpoint}/totals", epoch_id)
 
     q2 = (lines.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
                .trigger(**(totals_trigger or {"processingTime": "60 seconds"})).foreachBatch(write_totals).start())
     return q1, q2
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """Window-entity rows a running query has dropped as later than the watermark.
+class LateRows(StreamingQueryListener):
+    """Counts the window-entity rows that streams drop as later than the watermark, over their whole run.
 
-    Summed over the recent progress reports of its stateful operators.  The
-    figure counts aggregated rows (window and entity), not posts.
+    Add it with ``spark.streams.addListener`` before the queries start;
+    ``dropped`` has the number by query id.  The figure counts aggregated rows
+    (window and entity), not posts.
     """
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.dropped[str(progress.id)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def run_broker_counts(records: DataFrame, checkpoint: str, size: int = 10, slide: int | None = None,
@@ -158,23 +182,6 @@ def run_broker_counts(records: DataFrame, checkpoint: str, size: int = 10, slide
     Event time comes from the payload; windows are tumbling unless ``slide``
     is given.  Start the source at the earliest offsets to count the whole feed.
     """
-    entities = extract_entities(feed_posts(records), True, keep=("event_time",))
-    counts = stream_counts(entities, size, slide, delay)
+    counts = stream_counts(feed_posts(records), size, slide, delay)
     lines = counts.select(format_counts(counts, None).alias("line"))
-    w = (lines.writeStream.format("console").option("truncate", "false")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
-
-
-def run_totals(posts: DataFrame, target: str, checkpoint: str, every: str = "60 seconds") -> StreamingQuery:
-    """Running totals of a post stream, re-emitted for changed entities every ``every`` as lines in ``target``."""
-    totals = stream_totals(posts)
-    lines = totals.select(format_counts(totals, "as_of").alias("line"))
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch_lines(batch, target, epoch_id)
-
-    return (lines.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                 .trigger(processingTime=every).foreachBatch(write).start())
+    return write_console(lines, checkpoint, trigger=trigger)

@@ -2,8 +2,8 @@
 
 Both write each micro-batch with ``foreachBatch`` and stay correct after a
 restart: the archiver anti-joins against the archive it writes to, and the
-count appender writes each epoch to its own folder, skipping epochs that are
-already there.
+count appender fixes each batch's key range before it writes and skips a batch
+whose keys are stored.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from ..functions.messages import decode_payload, encode_payload, time_attributes
 from ..functions.posts import archive_row, millis_to_time, post_if_valid
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
-from ..sources.archive import new_posts
-from .live import epoch_committed, feed_posts
+from ..sources.archive import append_archive, new_posts
+from .live import feed_posts
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def _append(spark: SparkSession, batch: DataFrame, rows: DataFrame, table: str)
     table there and in the caller's session lets the next batch's duplicate
     check, and the caller's readers, see the appended files.
     """
-    rows.write.mode("append").insertInto(table)
+    append_archive(rows, table)
     batch.sparkSession.catalog.refreshTable(table)
     spark.catalog.refreshTable(table)
 
@@ -67,34 +67,49 @@ def run_archiver(records: DataFrame, table: str, track: TermList, checkpoint: st
     return w.start()
 
 
-def _greatest_key(spark: SparkSession, table_path: str) -> int:
-    """The greatest ``count_key`` stored under ``table_path``; 0 while the table has no files yet."""
+def _stored_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Keys of the count table at ``table_path``; None while it has no files."""
     try:
-        return spark.read.parquet(table_path).agg(F.max("count_key")).first()[0] or 0
+        return spark.read.parquet(table_path).select("count_key")
     except AnalysisException:
-        return 0
+        return None
+
+
+def _first_key(spark: SparkSession, folder: str, keys: DataFrame | None) -> int:
+    """The first key of a batch: as noted in ``folder``, else the next free one, which is then noted."""
+    try:
+        noted = spark.read.text(folder).first()
+    except AnalysisException:
+        noted = None
+    if noted:
+        return int(noted[0])
+    first = ((keys.agg(F.max("count_key")).first()[0] if keys is not None else None) or 0) + 1
+    spark.range(1).select(F.lit(str(first)).alias("value")).write.mode("append").text(folder)
+    return first
 
 
 def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
                        trigger: str = "10 seconds") -> StreamingQuery:
-    """Append parsed count lines of a published-lines stream to the count table folder.
+    """Append parsed count lines of a published-lines stream to the count table's files.
 
-    Each epoch gets keys above the table's greatest key and lands in its own
-    ``epoch=N`` folder; a rerun of a written epoch is skipped.
+    New rows get keys above the table's greatest.  A batch's first key is noted
+    beside the checkpoint before its rows are written, and a batch finds its
+    keys stored if it was written before a stop, so none is appended twice.
+    Stored rows stay as they are.
     """
     spark = lines.sparkSession
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{table_path}/epoch={epoch_id}"
-        if epoch_committed(spark, target):
-            return
         parsed = parse_count_lines(batch.where(F.col("topic") == "counts"))
-        base = _greatest_key(spark, table_path)
-        low = parsed.agg(F.min("message_id")).first()[0]
+        low, high = parsed.agg(F.min("message_id"), F.max("message_id")).first()
         if low is None:
             return
-        keyed = parsed.withColumn("count_key", F.lit(base + 1 - low) + F.col("message_id"))
-        keyed.select("count_key", "entity", "timestamp", "frequency").write.mode("append").parquet(target)
+        keys = _stored_keys(spark, table_path)
+        first = _first_key(spark, f"{checkpoint}/first_keys/{epoch_id}", keys)
+        if keys is not None and not keys.where(F.col("count_key").between(first, first + high - low)).isEmpty():
+            return
+        keyed = parsed.withColumn("count_key", F.lit(first - low) + F.col("message_id"))
+        keyed.select("count_key", "entity", "timestamp", "frequency").write.mode("append").parquet(table_path)
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
                  .foreachBatch(write).start())

@@ -13,31 +13,24 @@ from ..functions.formats import parse_top_fields
 from ..operators.counts import slot_end_ms
 
 EARLY_OUTPUT = "window_end timestamp, entity string, count long"
-EARLY_STATE = "count long, fired boolean"
+EARLY_STATE = "count long, due_ms long, fired boolean"
 
 
 def _early_fire(fire_after_ms: int, hold_ms: int):
     def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window_end, entity = key
-        if state.hasTimedOut:
-            count, fired = state.get
-            if not fired:
-                state.update((count, True))
-                state.setTimeoutDuration(hold_ms)
-                yield pd.DataFrame({"window_end": [window_end], "entity": [entity], "count": [count]})
-            else:
-                state.remove()
+        now = state.getCurrentProcessingTimeMs()
+        count, due, fired = state.get if state.exists else (0, now + fire_after_ms, False)
+        if not fired:
+            count += sum(int(b["n"].sum()) for b in batches)
+        if now >= due and fired:
+            state.remove()
             return
-        n = sum(int(b["n"].sum()) for b in batches)
-        if not state.exists:
-            state.update((n, False))
-            state.setTimeoutDuration(fire_after_ms)
-        else:
-            count, fired = state.get
-            if not fired:
-                state.update((count + n, False))
-        return
-        yield  # a generator that emits only on timeout
+        if now >= due:
+            yield pd.DataFrame({"window_end": [window_end], "entity": [entity], "count": [count]})
+            due, fired = now + hold_ms, True
+        state.update((count, due, fired))
+        state.setTimeoutDuration(max(1, due - now))  # every call clears the timeout set before
     return fire
 
 
