@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from trendspark.plans import archive_jobs, feed_jobs, line_jobs, runs, text_jobs
+from trendspark.sources.archive import append_archive, create_archive
 from trendspark.sources.store import create_count_table
 
 
@@ -94,3 +95,22 @@ def test_word_count_from_text_files(spark, tmp_path):
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == \
         ["best: 2", "film: 1", "song: 3"]
     assert text_jobs.word_count_job(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_outage_repair_adds_posts_and_replaces_counts_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    tables = ["repaired_archive", "repaired_counts"]
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_archive(spark, tables[0])
+    append_archive(spark.read.parquet(f"{folder}/post_archive.parquet"), tables[0])
+    create_count_table(spark, tables[1])
+    spark.read.parquet(f"{folder}/entity_counts.parquet").withColumn("day", F.to_date("timestamp")) \
+         .select("count_key", "entity", "timestamp", "frequency", "day").write.insertInto(tables[1])
+    want = feed_jobs.outage_repair(spark, folder).collect()
+    first = runs.repair_outages(spark, folder, *tables, str(tmp_path / "stage1"))
+    assert first.received > 0 and first.inserted == len(want) and first.deleted == sum(r.deleted for r in want)
+    again = runs.repair_outages(spark, folder, *tables, str(tmp_path / "stage2"))
+    assert (again.received, again.deleted, again.inserted) == (0, 0, 0)
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")

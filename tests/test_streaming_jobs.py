@@ -196,3 +196,26 @@ def test_message_archiver(spark, tmp_path):
     rows = sorted((r["id"], r["author_name"], r["is_reply"]) for r in spark.table(table).collect())
     assert rows == [(1, "a", False), (2, "", False), (3, "someone", False)]
     create_archive(spark, table, force=True)
+
+
+def test_count_replacer(spark, tmp_path):
+    from trendspark.sources.store import create_count_table
+    from trendspark.streaming.loaders import run_count_replacer
+    table = "replaced_by_stream"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_count_table(spark, table)
+    at = NOW + dt.timedelta(seconds=10)
+    spark.createDataFrame([(1, "#a", at, 1, at.date()), (2, "#a", at, 2, at.date()), (3, "#b", at, 5, at.date())],
+                          "count_key long, entity string, timestamp timestamp, frequency long, day date").write.insertInto(table)
+    src = str(tmp_path / "lines")
+    os.makedirs(src)
+    stream_schema = "message_id long, topic string, line string"
+    stream = spark.readStream.schema(stream_schema).option("maxFilesPerTrigger", 1).parquet(src)
+    for n, count in ((10, 7), (11, 9)):  # two batches replace the same key
+        spark.createDataFrame([(n, "counts", f"2025-03-02T12:00:10.000Z,#a,{count}"), (n + 5, "tops", "x")], stream_schema) \
+             .coalesce(1).write.mode("append").parquet(src)
+        run_count_replacer(stream, table, str(tmp_path / "stage"), str(tmp_path / "ckpt"),
+                           trigger={"availableNow": True}).awaitTermination()
+        rows = sorted((r["entity"], r["frequency"]) for r in spark.table(table).collect())
+        assert rows == [("#a", count), ("#b", 5)]
+    spark.sql(f"DROP TABLE {table}")

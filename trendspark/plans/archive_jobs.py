@@ -233,3 +233,26 @@ def rising_entities(spark: SparkSession, folder: str) -> DataFrame:
     order = Window.partitionBy("window_end").orderBy(F.col("rise").desc(), F.col("entity").asc())
     ranked = rise.where(F.col("rise") > 0).withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= S.TOP_K).select("window_end", "rank", "entity", "count", "previous", "rise")
+
+
+def related_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hashtag and mention, the ten others that most share its posts.
+
+    ``shared`` is the number of posts that hold both, ``overlap`` its share of
+    the posts that hold at least one.  Copies of a post count once.  Pairs are
+    formed inside each post, from its few distinct entities, and summed
+    map-side; a tag found in most posts ranks its partners after each task
+    has cut them to the best ten.
+    """
+    posts = archive_posts(spark, folder).select("id", F.array_distinct(entity_array(F.col("post"), True)).alias("_ents"))
+    posts = materialize(posts.dropDuplicates(["id"]))  # parsed once for the posts per entity and the pairs
+    sizes = posts.select(F.explode("_ents").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("posts"))
+    pairs = (posts.select(F.explode("_ents").alias("entity"), "_ents")
+                  .select("entity", F.explode("_ents").alias("related")).where("entity <> related"))
+    shared = pairs.groupBy("entity", "related").agg(F.count(F.lit(1)).alias("shared"))
+    both = (shared.join(sizes, "entity")
+                  .join(sizes.select(F.col("entity").alias("related"), F.col("posts").alias("_related_posts")), "related"))
+    overlap = F.col("shared") / (F.col("posts") + F.col("_related_posts") - F.col("shared"))
+    order = Window.partitionBy("entity").orderBy(F.desc("overlap"), F.desc("shared"), "related")
+    ranked = both.withColumn("overlap", overlap).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= 10).select("entity", "rank", "related", "shared", "overlap")

@@ -10,13 +10,13 @@ every window closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.entities import POST_MARKER, entity_array, extract_entities, with_post_marker
 from ..functions.formats import format_counts, format_top
 from ..functions.messages import encode_payload, decode_messages as unwrap, time_attributes
-from ..functions.posts import archive_row, is_repost, post_rejects
+from ..functions.posts import archive_row, is_repost, millis_to_time, post_if_valid, post_rejects
 from ..operators import counts as C
 from ..operators.filters import filter_entities, filter_tracked
 from ..operators.lateness import dropped_windows, late_windowed_counts, prior_max
@@ -124,26 +124,38 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
                .select(*FEED_KEY, "entity", "event_time", "watermark", "windows_dropped"))
 
 
+def _early_slots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Occurrences per event slot, arrival time and entity, and each window's first arrival per entity.
+
+    The slots are stored once.  Only a slot's first arrival is spread over
+    its windows to find ``_f``, the first arrival of the window.
+    """
+    occ = extract_entities(stream_posts(spark, folder), True, keep=("event_time", "arrival_time"))
+    slot = C.slot_end_ms(F.col("event_time"), S.WINDOW_SLIDE * 1000).alias("_slot")
+    slots = materialize(occ.groupBy(slot, "arrival_time", "entity").agg(F.count(F.lit(1)).alias("_n")))
+    first = slots.groupBy("_slot", "entity").agg(F.min("arrival_time").alias("_first"))
+    firsts = first.select(F.explode(_window_ends()).alias("_end"), "entity", "_first")
+    return slots, firsts.groupBy("_end", "entity").agg(F.min("_first").alias("_f"))
+
+
+def _window_ends() -> Column:
+    slide_ms = S.WINDOW_SLIDE * 1000
+    last = F.col("_slot") + F.lit((S.WINDOW_SIZE // S.WINDOW_SLIDE - 1) * slide_ms)
+    return F.sequence(F.col("_slot"), last, F.lit(slide_ms))
+
+
 def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding counts fired once, one minute after each window's first element per entity.
 
     Per window and entity, ``f`` is the earliest arrival of a contributing
-    record; occurrences arriving before ``f + 60 s`` count.  Occurrences are
-    first combined per (event slot, arrival time, entity).  ``f`` is an
+    record; occurrences arriving before ``f + 60 s`` count.  ``f`` is an
     aggregate (combined map-side) joined back on (window end, entity), not a
     window function: a tag in a third of all posts then never lands in one
     sorted task, as adaptive execution splits the skewed join partition and
     the final sum is combined map-side.
     """
-    posts = stream_posts(spark, folder)
-    occ = extract_entities(posts, True, keep=("event_time", "arrival_time"))
-    slide_ms = S.WINDOW_SLIDE * 1000
-    n = S.WINDOW_SIZE // S.WINDOW_SLIDE
-    slots = occ.groupBy(C.slot_end_ms(F.col("event_time"), slide_ms).alias("_slot"), "arrival_time", "entity") \
-               .agg(F.count(F.lit(1)).alias("_n"))
-    ends = F.sequence(F.col("_slot"), F.col("_slot") + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    spread = slots.select(F.explode(ends).alias("_end"), "entity", "arrival_time", "_n")
-    firsts = spread.groupBy("_end", "entity").agg(F.min("arrival_time").alias("_f"))
+    slots, firsts = _early_slots(spark, folder)
+    spread = slots.select(F.explode(_window_ends()).alias("_end"), "entity", "arrival_time", "_n")
     fired = spread.join(firsts, ["_end", "entity"]).where(
         F.col("arrival_time") < F.col("_f") + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS"))
     counts = (fired.groupBy("_end", "entity").agg(F.sum("_n").alias("count"))
@@ -151,6 +163,34 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("window_end", "entity", "count", format_counts(counts).alias("line"))
 
 
+def stream_early_state_release(spark: SparkSession, folder: str) -> DataFrame:
+    """State rows that the early-firing job opens, releases and holds, per 10 s micro-batch of arrival time.
+
+    A window's count for an entity opens at its first arrival and is released
+    when it fires, 60 s later.  ``held`` are the rows open at the end of the
+    batch, ``marks`` the rows released so far.  Running sums are taken within
+    each day and raised by the sums of the days before, so no task sorts all
+    batches.
+    """
+    _, firsts = _early_slots(spark, folder)
+    batch = F.floor(F.unix_seconds("_f") / S.MICRO_BATCH_SECONDS) * S.MICRO_BATCH_SECONDS
+    opened = firsts.groupBy(batch.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    later = F.array(F.struct(F.col("_t"), F.col("_n").alias("opened"), F.lit(0).cast("bigint").alias("released")),
+                    F.struct((F.col("_t") + S.EARLY_FIRING_SECONDS).alias("_t"), F.lit(0).cast("bigint").alias("opened"),
+                             F.col("_n").alias("released")))
+    steps = (opened.select(F.inline(later)).groupBy("_t").agg(F.sum("opened").alias("opened"), F.sum("released").alias("released"))
+                   .withColumn("_day", F.floor(F.col("_t") / 86_400)))
+    days = steps.groupBy("_day").agg(F.sum("opened").alias("_o"), F.sum("released").alias("_r"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    days = days.select("_day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_o", "_r")])
+    so_far = Window.partitionBy("_day").orderBy("_t")
+    rows = steps.join(days, "_day").select(
+        F.timestamp_seconds("_t").alias("batch_start"), "opened", "released",
+        (F.sum("opened").over(so_far) + F.col("_o_before")).alias("_all"),
+        (F.sum("released").over(so_far) + F.col("_r_before")).alias("marks"))
+    return rows.select("batch_start", "opened", "released", (F.col("_all") - F.col("marks")).alias("held"), "marks")
+
+
 def stream_archiver(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked feed posts not yet archived, one row per new id (first in arrival order)."""
     rows = tracked_feed_posts(spark, folder).select(
@@ -158,6 +198,49 @@ def stream_archiver(spark: SparkSession, folder: str) -> DataFrame:
     return new_posts(rows, read_table(spark, folder, "post_archive"), STREAM_ORDER)
 
 
+def missing_posts(spark: SparkSession, folder: str, archive: DataFrame) -> DataFrame:
+    """Archive rows of posts that the feed or the message queue holds and ``archive`` lacks, one per id.
+
+    The feed's first record of an id wins; ids that the feed lacks come from
+    their first message.
+    """
+    feed = stream_posts(spark, folder).select(
+        *STREAM_ORDER, *archive_row(F.col("post"), F.col("event_time"), F.col("value")))
+    from_feed = new_posts(feed, archive, STREAM_ORDER)
+    from_messages = new_posts(loader_rows(spark, folder), archive, MESSAGE_ORDER)
+    return materialize(from_feed.unionByName(from_messages.join(from_feed.select("id"), "id", "left_anti")))
+
+
+def _row_entities(rows: DataFrame) -> DataFrame:
+    posts = rows.select(F.explode(post_if_valid(F.col("json"))).alias("post"))
+    return extract_entities(posts.withColumn("event_time", millis_to_time(F.col("post.timestamp_ms"))), True,
+                            keep=("event_time",))
+
+
+def repaired_counts(archive: DataFrame, counts: DataFrame, added: DataFrame) -> DataFrame:
+    """Recounts of the windows and entities that the posts in ``added`` touch, with the stored rows they replace.
+
+    ``archive`` is the archive before the posts are added, ``counts`` the stored count table.
+    """
+    new = _row_entities(added)
+    gained = materialize(C.sliding_counts(new, S.WINDOW_SIZE, S.WINDOW_SLIDE).withColumnRenamed("count", "added"))
+    touched = _row_entities(archive.select("json")).join(
+        gained.select("entity").distinct(), "entity", "left_semi")
+    before = C.sliding_counts(touched.select("event_time", "entity"), S.WINDOW_SIZE, S.WINDOW_SLIDE)
+    stored = (counts.groupBy("entity", F.col("timestamp").alias("window_end"))
+              .agg(F.count(F.lit(1)).alias("deleted")))
+    both = gained.join(before, ["window_end", "entity"], "left").join(stored, ["window_end", "entity"], "left")
+    return both.select("entity", F.col("window_end").alias("timestamp"), "added",
+                       (F.col("added") + F.coalesce("count", F.lit(0))).alias("frequency"),
+                       F.coalesce("deleted", F.lit(0)).alias("deleted"))
+
+
+def outage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts to replace once the posts that the archive missed are added to it."""
+    archive = read_table(spark, folder, "post_archive")
+    return repaired_counts(archive, read_table(spark, folder, "entity_counts"), missing_posts(spark, folder, archive))
+
+
 # Queue messages -----------------------------------------------------------------------------
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -623,3 +623,39 @@ SELECT stream_partition, stream_offset, {_utc('arrival_time')} AS arrival_time,
        ELSE 'timestamp_ms not an integer' END AS reason
 FROM typed
 WHERE value IS NULL OR doc_type IS NULL OR doc_type <> 'OBJECT' OR id_type NOT IN ('BIGINT', 'UBIGINT') OR NOT ts_ok"""
+
+ORACLE_SQL["related_entities"] = f"""WITH {ARCHIVE_POSTS},
+held AS (SELECT DISTINCT id, unnest({_entities('doc')}) AS entity FROM archive_posts),
+sizes AS (SELECT entity, count(*) AS posts FROM held GROUP BY entity),
+pairs AS (SELECT a.entity, b.entity AS related, count(*) AS shared
+          FROM held a JOIN held b ON a.id = b.id AND a.entity <> b.entity GROUP BY ALL),
+rated AS (SELECT p.*, CAST(shared AS DOUBLE) / (s.posts + r.posts - shared) AS overlap
+          FROM pairs p JOIN sizes s USING (entity) JOIN sizes r ON r.entity = p.related)
+SELECT * FROM (SELECT entity, CAST(row_number() OVER (
+  PARTITION BY entity ORDER BY overlap DESC, shared DESC, related) AS INTEGER) AS rank, related, shared, overlap FROM rated)
+WHERE rank <= 10"""
+
+ORACLE_SQL["stream_early_state_release"] = f"""WITH {STREAM_POSTS},
+occ AS (SELECT arrival_time, event_time, unnest({_entities('doc')}) AS entity FROM stream_posts),
+firsts AS (SELECT (epoch_ms(event_time) // 10000) + i AS w, entity, min(arrival_time) AS f
+           FROM occ, (SELECT unnest({SLIDING}) AS i) x GROUP BY ALL),
+steps AS (SELECT epoch_ms(f) // 10000 AS b, 1 AS o, 0 AS r FROM firsts
+          UNION ALL SELECT epoch_ms(f + INTERVAL 60 SECOND) // 10000, 0, 1 FROM firsts),
+batches AS (SELECT b, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(r) AS BIGINT) AS released FROM steps GROUP BY b)
+SELECT make_timestamp(b * 10000000) AS batch_start, opened, released,
+  CAST(sum(opened - released) OVER (ORDER BY b) AS BIGINT) AS held, CAST(sum(released) OVER (ORDER BY b) AS BIGINT) AS marks
+FROM batches"""
+
+ORACLE_SQL["outage_repair"] = f"""WITH {STREAM_POSTS}, {MESSAGE_POSTS},
+feed AS (SELECT id, doc FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_time, stream_partition, stream_offset) AS n FROM stream_posts)
+  WHERE n = 1 AND id NOT IN (SELECT id FROM post_archive)),
+added_posts AS (SELECT doc FROM feed
+  UNION ALL SELECT payload FROM first_posts WHERE id NOT IN (SELECT id FROM feed)),
+added_occ AS (SELECT {_post_cols('doc')}, unnest({_entities('doc')}) AS entity FROM added_posts),
+{ARCHIVE_ENTITIES},
+added AS ({_sliding('added_occ')}),
+old AS ({_sliding('archive_entities')})
+SELECT a.entity, a.window_end AS timestamp, a.count AS added, a.count + coalesce(o.count, 0) AS frequency,
+  (SELECT count(*) FROM entity_counts c WHERE c.entity = a.entity AND {_utc('c.timestamp')} = a.window_end) AS deleted
+FROM added a LEFT JOIN old o ON o.entity = a.entity AND o.window_end = a.window_end"""

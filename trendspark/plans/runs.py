@@ -21,10 +21,10 @@ from ..sources import archive as A
 from ..sources.sinks import write_lines
 from ..sources.streams import read_lines
 from ..sources.store import UpsertReport, latest_per_key, replace_counts
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 from . import settings as S
 from .archive_jobs import range_entities
-from .feed_jobs import loader_rows
+from .feed_jobs import loader_rows, missing_posts, repaired_counts
 from .inputs import MESSAGE_ORDER, terms
 
 
@@ -81,6 +81,22 @@ def load_messages(spark: SparkSession, folder: str, table: str) -> LoadReport:
     return LoadReport(received, inserted)
 
 
+def repair_outages(spark: SparkSession, folder: str, archive_table: str, count_table: str, staging: str) -> UpsertReport:
+    """Add the posts that the archive missed and replace the stored counts they touch.
+
+    The report has the posts added as ``received``.  A second run finds
+    nothing to add and changes nothing.
+    """
+    archive = spark.table(archive_table)
+    added = missing_posts(spark, folder, archive)
+    updates = materialize(repaired_counts(archive, spark.table(count_table), added)
+                          .withColumn("row_id", F.monotonically_increasing_id()))
+    report = replace_counts(spark, count_table, updates.select("entity", "timestamp", "frequency", "row_id"), staging,
+                            order="row_id", received=added.count())
+    A.append_archive(added, archive_table)
+    return report
+
+
 def quarantine_rejects(spark: SparkSession, folder: str, out: str) -> int:
     """Write the feed records that are not posts, with their reason, to a quarantine folder; returns their number."""
     seen = Observation("rejects")

@@ -9,6 +9,7 @@ WINDOW_SLIDE = 10
 TUMBLING_SIZE = 10
 TOP_K = 10
 EARLY_FIRING_SECONDS = 60
+MICRO_BATCH_SECONDS = 10
 
 # Configured term lists, by name in the filter_lists table.
 DENY_LIST = "top_exclude"

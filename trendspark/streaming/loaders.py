@@ -9,20 +9,24 @@ whose keys are stored.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.entities import entity_array
-from ..functions.formats import parse_count_lines
+from ..functions.entities import entity_array, extract_entities
+from ..functions.formats import format_counts, parse_count_lines
 from ..functions.messages import decode_payload, encode_payload, time_attributes
 from ..functions.posts import archive_row, millis_to_time, post_if_valid
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
 from ..sources.archive import append_archive, new_posts
+from ..sources.sinks import write_kafka
+from ..sources.store import latest_per_key, replace_counts
 from .live import feed_posts
+from .state import stream_early_counts
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +119,36 @@ def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
                  .foreachBatch(write).start())
 
 
+def run_count_replacer(lines: DataFrame, table: str, staging: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Continuously replace the stored rows of each published count line in the catalog table ``table``.
+
+    Only the days that a batch touches are rewritten, by way of a new folder
+    under ``staging``.  Replacing is idempotent, so a batch that runs again
+    after a stop leaves the same rows.  Messages received, rows deleted and
+    rows inserted are logged per batch.
+    """
+    spark = lines.sparkSession
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.where(F.col("topic") == "counts")
+        updates = latest_per_key(parse_count_lines(counts), "message_id").persist()
+        report = replace_counts(spark, table, updates, f"{staging}/{uuid.uuid4().hex}", received=counts.count())
+        updates.unpersist()
+        log.info("count batch %d: received %d, deleted %d, inserted %d", epoch_id, report.received, report.deleted,
+                 report.inserted)
+
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def run_early_counts(records: DataFrame, brokers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Count a broker record stream with early firing and publish the count lines to another topic."""
+    occurrences = extract_entities(feed_posts(records), True, keep=("event_time",))
+    counts = stream_early_counts(occurrences)
+    return write_kafka(counts.select(format_counts(counts).alias("line")), brokers, topic, checkpoint)
+
+
 def run_ingest(records: DataFrame, track: TermList, target: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Ingest job: tracked posts of a record stream published as queue messages to ``target``.
