@@ -11,7 +11,7 @@ def test_prior_max_matches_brute_force(spark):
     rows = [(i, rnd.randint(0, 10**6), rnd.choice([None, rnd.randint(0, 1000)])) for i in range(400)]
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "k long, arrival long, v long")
-    got = {r["k"]: r["watermark"] for r in prior_max(df, "v", ["arrival", "k"], blocks=7).collect()}
+    got = {r["k"]: r["watermark"] for r in prior_max(df, "v", ["arrival", "k"], block=50).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     best = None
     for k, _, v in ordered:

@@ -6,12 +6,11 @@ after that watermark.  Replaying a stored feed, this is a running maximum
 over arrival order, excluding the row itself.
 
 A running maximum over one global order would put every row in one task, so
-it is computed as a distributed scan: the rows are range-partitioned on the
-arrival order into balanced blocks (Spark samples the keys), each block
-reports its maximum, the small table of block maxima gets its own prefix
-maximum, and each row combines the prefix of the blocks before it with the
-running maximum inside its block.  The blocks are balanced by row count, so a
-burst of arrivals cannot overload one task.
+it is computed as a distributed scan over blocks of arrival time: each block
+reports its maximum, the blocks get a prefix maximum in two levels, and each
+row combines the prefix of the blocks before it with the running maximum
+inside its block.  A row's block follows from its own arrival time, and the
+number of blocks grows with the feed.
 """
 
 from __future__ import annotations
@@ -20,46 +19,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.counts import slot_end_ms
-from ..session import checkpoint_dir
+from ..session import materialize
 
 
-def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark",
-              blocks: int | None = None) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over the rows strictly before each row in ``order``.
+#: Blocks whose prefix maxima are worked out together.
+BLOCKS_TOGETHER = 4096
 
-    ``order`` must be a unique key of ``df``.  The first row gets null.
-    ``df`` is checkpointed first (to ``spark.checkpoint.dir``): the range
-    sampling, the block maxima and the scan then read the stored rows instead
-    of recomputing the input three times, and a lost executor cannot change
-    the rows between those passes.  Pass only the columns needed downstream.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    df = df.checkpoint(eager=True)
-    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    # The block of each row is fixed once and stored: Spark's range sampler may choose other
-    # boundaries each time the exchange runs, so both uses below must read the same assignment.
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
-                .withColumn("_blk", F.spark_partition_id())
-                .checkpoint(eager=True))
-    block_max = ranged.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: bounded by ``n``, so a single-partition window and a broadcast are safe.
-    prefix = block_max.select("_blk", F.max("_bmax").over(before).alias("_prefix"))
-    inside = Window.partitionBy("_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("_inner", F.max(value).over(inside))
-    joined = scanned.join(F.broadcast(prefix), "_blk", "left")
-    return (joined.withColumn(out, F.greatest("_prefix", "_inner"))
-                  .drop("_blk", "_prefix", "_inner"))
 
+def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark", block: float = 1.0) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the rows strictly before each row in ``order``.
 
-def window_ends_after(event_time: str, watermark: str, size: int, slide: int) -> F.Column:
-    """Ends of the windows of ``event_time`` that close after ``watermark``, as epoch ms."""
-    slide_ms, n = slide * 1000, size // slide
-    first = slot_end_ms(F.col(event_time), slide_ms)
-    ends = F.sequence(first, first + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    wm = F.unix_millis(F.col(watermark))
-    return F.filter(ends, lambda e: wm.isNull() | (e > wm))
+    ``order`` must be a unique key of ``df`` whose first column is a time or a
+    number; ``block`` is the length of a block in seconds, or in that number.
+    The first row gets null.  ``df`` is stored once (in
+    ``spark.checkpoint.dir``), as block maxima and scan both read it.  Pass
+    only the columns needed downstream.
+    """
+    first = F.coalesce(F.col(order[0]).cast("double"), F.lit(-1e15))  # nulls come first
+    rows = materialize(df.withColumn("_blk", F.floor(first / block)))
+    maxima = (rows.groupBy("_blk").agg(F.max(value).alias("_max"))
+                  .withColumn("_far", F.floor(F.col("_blk") / BLOCKS_TOGETHER)))
+    up_to = (Window.unboundedPreceding, -1)
+    far = maxima.groupBy("_far").agg(F.max("_max").alias("_far_max"))  # about 20 rows a day of feed
+    far = far.select("_far", F.max("_far_max").over(Window.orderBy("_far").rowsBetween(*up_to)).alias("_far_prefix"))
+    near = F.max("_max").over(Window.partitionBy("_far").orderBy("_blk").rowsBetween(*up_to))
+    prefix = (maxima.withColumn("_near_prefix", near).join(far, "_far")
+                    .select("_blk", F.greatest("_near_prefix", "_far_prefix").alias("_prefix")))
+    inside = Window.partitionBy("_blk").orderBy(*order).rowsBetween(*up_to)
+    return (rows.withColumn("_inner", F.max(value).over(inside)).join(prefix, "_blk")
+                .withColumn(out, F.greatest("_prefix", "_inner")).drop("_blk", "_prefix", "_inner"))
 
 
 def dropped_windows(event_time: str, watermark: str, size: int, slide: int) -> F.Column:
@@ -77,16 +65,15 @@ def late_windowed_counts(entities: DataFrame, size: int, slide: int, time: str =
     """Window counts where each occurrence counts only in windows ending after its watermark.
 
     ``entities`` carries ``entity``, ``time`` and ``watermark`` per occurrence.
-    Occurrences with the same event-time slot and watermark are counted once
-    per slot before they fan out to their windows.
+    Occurrences of an event-time slot that lose equally many windows are
+    counted together before they fan out to the windows left.
     """
-    slide_ms = slide * 1000
+    slide_ms, n = slide * 1000, size // slide
     slots = (entities.groupBy(slot_end_ms(F.col(time), slide_ms).alias("_slot"),
-                              F.unix_millis(F.col(watermark)).alias("_wm"), "entity")
-                     .agg(F.count(F.lit(1)).alias("_n")))
-    n = size // slide
-    ends = F.sequence(F.col("_slot"), F.col("_slot") + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    open_ends = F.filter(ends, lambda e: F.col("_wm").isNull() | (e > F.col("_wm")))
-    spread = slots.select(F.explode(open_ends).alias("_end"), "entity", "_n")
+                              dropped_windows(time, watermark, size, slide).alias("_lost"), "entity")
+                     .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_lost") < n))
+    ends = F.sequence(F.col("_slot") + F.col("_lost") * F.lit(slide_ms), F.col("_slot") + F.lit((n - 1) * slide_ms),
+                      F.lit(slide_ms))
+    spread = slots.select(F.explode(ends).alias("_end"), "entity", "_n")
     return (spread.groupBy("_end", "entity").agg(F.sum("_n").alias("count"))
                   .select(F.timestamp_millis("_end").alias("window_end"), "entity", "count"))
