@@ -19,18 +19,18 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def reference(ranks):
+def published(ranks):
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def test_random_texts_match(ranks, reference):
+def test_random_texts_match(ranks, published):
     rng, encoder = random.Random(5), Encoder(ranks)
     signs = "ab c\n\t\r\x0b\x1c\x85\xa0 ​'stredAé漢字ñ½²٣🎉́.,!#\0"
     values = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
     values += ["a" * 5000, "abcab" * 900, "漢字" * 999, "=-" * 500 + "=" * 700, " " * 3000, "<|endoftext|>"]
     for text, packed in zip(values, encoder.encode(values)):
-        assert np.frombuffer(packed, dtype="<u4").tolist() == reference.encode_ordinary(text)
+        assert np.frombuffer(packed, dtype="<u4").tolist() == published.encode_ordinary(text)
         assert encoder.decode(packed) == text.encode()
 
 
