@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.entities import POST_MARKER
-
 
 def _check(size: int, slide: int) -> None:
     if size <= 0 or slide <= 0:
