@@ -7,13 +7,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+ARROW_ROWS = 1_000
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and keep the batches sent to Python small.
 
     Every time in the data is UTC and every rendered time ends in ``Z``; the
-    formatting and parsing functions depend on this setting.
+    formatting and parsing functions depend on this setting.  Rows can hold
+    whole documents, of which the default 10,000 a batch take too much memory.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     return spark
 
 
