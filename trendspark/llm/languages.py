@@ -8,8 +8,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +87,10 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 600) -> Language
     language, chosen by hash.  Rows with a null text or language are left
     out.  Without any row the model knows no language.
     """
+    # imported here because tasks import this module too, and have no use for it
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import array_to_vector
+
     sample = materialize(add_text_columns(_sample(labelled, rows_per_language).dropDuplicates(["lang", "key"])
                                           .select("lang", "text"), "text", {"grams": "array<double>"}, _frequencies)
                          .withColumn("features", array_to_vector("grams")).drop("grams"))

@@ -16,7 +16,7 @@ from trendspark.llm.text_columns import with_fields
 from trendspark.session import materialize
 
 #: Bytes of a shard that get one suffix array, and stretches of one landmark sorted together.
-SHARD_BYTES, BLOCK_STRETCHES = 1_000_000, 1_000
+SHARD_BYTES, BLOCK_STRETCHES = 500_000, 1_000
 
 
 def _sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,10 @@ from trendspark.llm.bytes_text import PrefixHashes, Slice, Words, text_slices
 from trendspark.llm.text_columns import add_text_columns
 from trendspark.session import materialize
 
+if TYPE_CHECKING:  # tasks import this module too, and have no use for these
+    from pyspark.ml.classification import GBTClassificationModel
+    from pyspark.ml.regression import IsotonicRegressionModel
+
 #: A lexicon term is a whole word or a beginning of so many bytes.
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 #: Words of address in the languages of the corpus, as they stand in lower case.
@@ -201,6 +203,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000,
     document leave out what its own fold taught the lexicon.  One fold is kept
     from the trees and sets the calibration curve.
     """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import IsotonicRegression
+
     sample = materialize(_sample(docs, labels, rows_per_class, id_col, text_col))
     classes = np.zeros((FOLDS, 2))
     for row in sample.groupBy("fold", "toxic").count().collect():
@@ -231,6 +237,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000,
 
 
 def _probability() -> Column:
+    from pyspark.ml.functions import vector_to_array
+
     return vector_to_array("probability")[1]
 
 
@@ -241,6 +249,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     text column is left out; all other columns stay, but for those of the new
     names.
     """
+    from pyspark.ml.functions import array_to_vector
+
     docs = docs.drop("score", "predicted", "features", "values", "rawPrediction", "probability", "prediction")
     if model.trees is None:
         scored = docs.drop(text_col).withColumn("score", F.lit(model.share))
