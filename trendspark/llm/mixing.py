@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TOPIC_FEATURES = 256
 #: Sweeps over all dimensions between two looks at how far the shares are off.
 SWEEPS_PER_JOB = 4
+#: Cells up to which their rates are sent to every task; more are joined by a shuffle.
+BROADCAST_CELLS = 100_000
 
 
 def _word_shares(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +51,10 @@ def fit_topics(docs: DataFrame, topics: int = 8, max_rows: int = 2_000, text_col
     Topics are told apart by how a document departs from its language's mean,
     so that they cut across languages.  With fewer than two texts there is one topic.
     """
+    # imported here because tasks import this module too, and have no use for it
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.linalg import Vectors
+
     texts = docs.where(F.col(text_col).isNotNull()).select("lang", F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     keys = texts.select("key").distinct().orderBy("key").limit(max_rows)
     sample = texts.join(F.broadcast(keys), "key").dropDuplicates(["key"]).select("lang", "text")
@@ -90,8 +94,8 @@ def flattened_shares(cells: DataFrame, dimension: str, power: float) -> DataFram
     """
     masses = cells.groupBy(dimension).agg(F.sum("tokens").alias("mass")).where("mass > 0")
     raised = masses.withColumn("share", F.pow("mass", F.lit(power)))
-    total = raised.agg(F.sum("share").alias("total"))
-    return raised.join(F.broadcast(total), F.lit(True)).select(dimension, (F.col("share") / F.col("total")).alias("share"))
+    total = raised.agg(F.sum("share")).first()[0] or 1.0
+    return raised.select(dimension, (F.col("share") / total).alias("share"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tolerance: float = 0.005) -> DataFrame:
@@ -172,6 +176,8 @@ def mix(docs: DataFrame, powers: dict[str, float] | None = None, targets: dict[s
     factor = _calibrate(raked, keep_share)
     chance = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * factor / F.col("tokens"))).otherwise(1.0)
     rates = raked.select("cell", "weight", chance.alias("probability"))
+    if rates.count() <= BROADCAST_CELLS:
+        rates = F.broadcast(rates)  # texts then stay where they are
     draw = (F.xxhash64(id_col, text_col, F.lit("mix")) / F.lit(2.0**64)) + 0.5
     return (tagged.withColumn("cell", F.xxhash64(*_keys())).join(rates, "cell").drop("cell")
             .where((F.col("n_words") == 0) | (draw < F.col("probability"))))
