@@ -22,7 +22,7 @@ from trendspark.llm.text_columns import with_fields
 #: numbers and white space.
 SPLIT_PATTERN = r" ?[L]++|'(?:[stmd]|re|ve|ll)| ?[N]++| ?[^SLN]++|[S]+(?![^S])|[S]+"
 #: Pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Bytes up to which pre-tokens are merged side by side, and characters of text encoded at once.
 SHORT_BYTES, TEXT_CHARS = 256, 4_000_000
 
