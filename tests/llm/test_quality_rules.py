@@ -39,6 +39,17 @@ def test_outliers_go_and_plain_texts_stay(spark):
     assert kept == set(range(400))
 
 
+def test_rare_sources_are_judged_by_their_whole_language_or_the_corpus(spark):
+    rng = random.Random(9)
+    plain = [" ".join(words(rng, rng.randint(20, 200))).capitalize() + "." for _ in range(306)]
+    junk = [" ".join(w + rng.choice("%$&*") * 3 for w in words(rng, 60)) for _ in range(5)]
+    places = [("en", "big")] * 300 + [("en", "rare"), ("en", None), ("xx", "big"), (None, "rare"), (None, None), ("yy", "new")]
+    places += [("en", "odd"), ("en", "odd"), ("en", "odd"), ("zz", "big"), (None, "odd")]
+    rows = [(i, t, *place) for i, (t, place) in enumerate(zip(plain + junk, places))]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.collect() if r.kept} == set(range(306))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "a b " * 6, None, "x"), (2, "", "en", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as distance")

@@ -78,13 +78,21 @@ def _features() -> list[Column]:
             F.sqrt(F.col("n_signs") / words).alias("signs")]
 
 
-def _strata(rows: DataFrame, min_rows: int) -> DataFrame:
-    """The group that judges each language and source: itself, its language, or all, whichever has enough rows."""
-    sizes = rows.groupBy("language", "origin").agg(F.count("*").alias("rows"))
+def _strata(rows: DataFrame, min_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The stratum that judges each language and source, and the strata whose estimates its rows count for.
+
+    A stratum is named by language and source, by the language, or by nothing
+    for the whole corpus; the narrowest with enough rows judges.  The second
+    table leaves out strata that judge nothing.
+    """
+    names = F.array("language", "origin")
+    sizes = materialize(rows.groupBy("language", "origin").agg(F.count("*").alias("rows")))
     languages = sizes.groupBy("language").agg(F.sum("rows").alias("language_rows"))
-    return sizes.join(languages, "language").select(
-        "language", "origin", F.when(F.col("rows") >= min_rows, F.concat_ws("\x01", "language", "origin"))
-        .when(F.col("language_rows") >= min_rows, F.col("language")).otherwise("").alias("stratum"))
+    level = F.when(F.col("rows") >= min_rows, 2).when(F.col("language_rows") >= min_rows, 1).otherwise(0)
+    judges = materialize(sizes.join(languages, "language").select("language", "origin", F.slice(names, 1, level).alias("stratum")))
+    around = F.array(*[F.slice(names, 1, n) for n in range(3)])
+    members = judges.select("language", "origin", F.explode(around).alias("stratum"))
+    return judges, materialize(members.join(judges.select("stratum").distinct(), "stratum", "left_semi"))
 
 
 def _estimate(core: DataFrame) -> DataFrame:
@@ -140,8 +148,8 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     Centres and covariances are minimum-covariance-determinant estimates: from
     medians as a start, each step keeps the three quarters of the rows that lie
     nearest and estimates anew.  A language and source with fewer than
-    ``min_rows`` documents is judged with its whole language, and that with
-    the whole corpus if need be.
+    ``min_rows`` documents is judged by the estimate of its whole language,
+    large sources included, or of the whole corpus if need be.
 
     Null and empty texts have no words and fail.  Null languages and sources
     are groups of their own.  Each input row gives one row, repeated rows too;
@@ -152,8 +160,9 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rows = materialize(text_statistics(kept).select("*", failed.alias("base_failed"), *_features()))
     sound = rows.where("not base_failed")
-    rows = rows.join(_strata(sound, min_rows), ["language", "origin"], "left")
-    sound = rows.where("not base_failed").select("stratum", *FEATURES)
+    judges, members = _strata(sound, min_rows)
+    rows = rows.join(judges, ["language", "origin"], "left")
+    sound = sound.join(members, ["language", "origin"]).select("stratum", *FEATURES)
 
     medians = sound.groupBy("stratum").agg(*[F.percentile_approx(x, F.lit(0.5), F.lit(1000)).alias(f"m_{x}") for x in FEATURES])
     start = sum((((F.col(x) - F.col(f"m_{x}")) / spread) ** 2 for x, spread in FEATURES.items()), F.lit(0.0))
