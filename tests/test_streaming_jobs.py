@@ -127,6 +127,28 @@ def test_early_counts_fire_once(spark, tmp_path):
     assert rows == [(10, "#a", 2), (10, "#b", 1), (20, "#a", 2), (20, "#b", 1), (30, "#a", 2), (30, "#b", 1)]
 
 
+def test_early_counts_stay_fired_longer_than_a_window(spark, tmp_path):
+    src = str(tmp_path / "feed")
+    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])]])
+    occ = extract_entities(feed_posts(read_record_files(spark, src, max_files=1)), True, keep=("event_time",))
+    q = (stream_early_counts(occ, 2, 2, fire_after_seconds=1).writeStream.format("memory")
+         .queryName("early_marks").outputMode("append").trigger(processingTime="1 second").start())
+
+    def wait_for(entity):
+        deadline = time.time() + 60
+        while time.time() < deadline and entity not in {r["entity"] for r in spark.table("early_marks").collect()}:
+            time.sleep(0.5)
+
+    wait_for("#a")
+    time.sleep(6)
+    _write_batches(src, [[post(2, _ms(0), hashtags=["a", "b"])]], start_offset=50)
+    wait_for("#b")
+    _write_batches(src, [[post(3, _ms(1), hashtags=["a", "c"])]], start_offset=60)
+    wait_for("#c")
+    q.stop()
+    assert sorted((r["entity"], r["count"]) for r in spark.table("early_marks").collect()) == [("#a", 1), ("#b", 1), ("#c", 1)]
+
+
 def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
     from trendspark.functions.messages import decode_payload
     from trendspark.streaming.loaders import run_ingest

@@ -16,21 +16,20 @@ EARLY_OUTPUT = "window_end timestamp, entity string, count long"
 EARLY_STATE = "count long, due_ms long, fired boolean"
 
 
-def _early_fire(fire_after_ms: int, hold_ms: int):
+def _early_fire(fire_after_ms: int):
     def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window_end, entity = key
         now = state.getCurrentProcessingTimeMs()
         count, due, fired = state.get if state.exists else (0, now + fire_after_ms, False)
-        if not fired:
-            count += sum(int(b["n"].sum()) for b in batches)
-        if now >= due and fired:
-            state.remove()
-            return
+        if fired:
+            return  # the mark stays without a timeout
+        count += sum(int(b["n"].sum()) for b in batches)
         if now >= due:
             yield pd.DataFrame({"window_end": [window_end], "entity": [entity], "count": [count]})
-            due, fired = now + hold_ms, True
-        state.update((count, due, fired))
-        state.setTimeoutDuration(max(1, due - now))  # every call clears the timeout set before
+            state.update((None, None, True))
+            return
+        state.update((count, due, False))
+        state.setTimeoutDuration(due - now)  # every call clears the timeout set before
     return fire
 
 
@@ -38,9 +37,9 @@ def stream_early_counts(entities: DataFrame, size: int = 600, slide: int = 10, f
                         time: str = "event_time") -> DataFrame:
     """Sliding counts fired once per window and entity, ``fire_after`` of processing time after its first element.
 
-    Elements arriving after the firing are discarded (the state keeps a
-    fired flag for one more window length, then is released).  The state
-    function receives a key's new occurrences of each micro-batch as Arrow
+    Elements arriving after the firing are discarded, however late: the count
+    is dropped, but a mark that the window has fired stays in the state for
+    good.  The state function receives a key's new occurrences of each micro-batch as Arrow
     batches and adds up their count.
     """
     slide_ms, n = slide * 1000, size // slide
@@ -49,7 +48,7 @@ def stream_early_counts(entities: DataFrame, size: int = 600, slide: int = 10, f
     keyed = entities.select(F.explode(F.transform(ends, lambda e: F.timestamp_millis(e))).alias("window_end"),
                             "entity", F.lit(1).cast("long").alias("n"))
     return keyed.groupBy("window_end", "entity").applyInPandasWithState(
-        _early_fire(fire_after_seconds * 1000, size * 1000), EARLY_OUTPUT, EARLY_STATE, "append",
+        _early_fire(fire_after_seconds * 1000), EARLY_OUTPUT, EARLY_STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
 
 
