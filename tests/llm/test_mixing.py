@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, words
-from trendspark.llm.mixing import mix, rake
+from trendspark.llm.mixing import add_topics, fit_topics, mix, rake
 
 
 def test_raking_meets_all_shares(spark):
@@ -31,6 +31,18 @@ def test_sample_follows_the_targets_and_repeats(spark):
     assert set(found.columns) == {"doc_id", "text", "lang", "source", "topic", "n_words", "weight", "probability"}
 
 
+def test_rare_languages_get_topics_by_subject(spark):
+    rng = random.Random(13)
+    subjects = [[f"{x}{i}" for i in range(12)] for x in ("sea", "law")]
+    rows = [(" ".join(words(rng, 30) + rng.choices(subjects[i % 2], k=30)), "en", i % 2) for i in range(6000)]
+    rows += [(" ".join(words(rng, 30, "fr") + rng.choices(subjects[i % 2], k=30)), "fr", i % 2) for i in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string, subject int")
+    model = fit_topics(docs, topics=2)
+    assert set(model.means) == {"en", "fr"}
+    found = {(r.lang, r.subject, r.topic) for r in add_topics(docs.where("lang = 'fr'"), model).collect()}
+    assert len(found) == 2 and len({topic for _, _, topic in found}) == 2
+
+
 def test_odd_rows(spark):
     docs = documents(spark)
     docs = docs.union(docs.where("doc_id < 5")).withColumn("text", F.when(F.col("doc_id") != 7, F.col("text")))

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from trendspark.llm.bytes_text import PrefixHashes, Slice, find_words, text_slices
-from trendspark.llm.text_columns import add_text_columns, with_fields
+from trendspark.llm.text_columns import with_fields
 from trendspark.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -32,6 +33,11 @@ def _word_shares(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return counts, shares / np.maximum(1e-9, np.linalg.norm(shares, axis=1))[:, None]
 
 
+def _means_of(means: dict[str | None, np.ndarray], languages: list[str | None]) -> np.ndarray:
+    nothing = np.zeros(TOPIC_FEATURES)
+    return np.array([means.get(x, nothing) for x in languages]).reshape(-1, TOPIC_FEATURES)
+
+
 @dataclass
 class TopicModel:
     """Mean word use of each language, and centres of what documents add to the mean of their own."""
@@ -40,34 +46,63 @@ class TopicModel:
     centres: np.ndarray
 
     def nearest(self, shares: np.ndarray, languages: list[str | None]) -> np.ndarray:
-        nothing = np.zeros(TOPIC_FEATURES)
-        own = shares - np.array([self.means.get(x, nothing) for x in languages]).reshape(-1, TOPIC_FEATURES)
+        own = shares - _means_of(self.means, languages)
         return (own @ self.centres.T - (self.centres**2).sum(axis=1) / 2).argmax(axis=1).astype(np.int32)
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, max_rows: int = 2_000, text_col: str = "text") -> TopicModel:
-    """Clusters of word use within languages, fitted on at most ``max_rows`` different texts chosen by hash.
+def _language_means(texts: DataFrame) -> dict[str | None, np.ndarray]:
+    """Mean word use of each language over all texts with words; sums are taken within each task first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str | None, np.ndarray] = {}
+        for batch in batches:
+            languages = batch.column("lang").to_numpy(zero_copy_only=False)
+            for part in text_slices(batch.column("text")):
+                counts, shares = _word_shares(part)
+                own = np.where(counts > 0, languages[part.first : part.first + part.rows], None)
+                for language in set(own) - {None}:
+                    held = shares[own == language]
+                    sums[language] = sums.get(language, 0.0) + np.append(held.sum(axis=0), len(held))
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))],
+                                         ["lang", "sums"])
+
+    parts = texts.where("lang is not null").mapInArrow(run, "lang string, sums array<double>")
+    totals = parts.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
+    rows = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals")).collect()
+    return {r["lang"]: np.array(r["totals"][:-1]) / r["totals"][-1] for r in rows}  # one short vector per language
+
+
+def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text") -> TopicModel:
+    """Clusters of word use within languages, fitted on all documents that have words.
 
     Topics are told apart by how a document departs from its language's mean,
     so that they cut across languages.  With fewer than two texts there is one topic.
     """
     # imported here because tasks import this module too, and have no use for it
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.linalg import Vectors
-
-    texts = docs.where(F.col(text_col).isNotNull()).select("lang", F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    keys = texts.select("key").distinct().orderBy("key").limit(max_rows)
-    sample = texts.join(F.broadcast(keys), "key").dropDuplicates(["key"]).select("lang", "text")
-    rows = add_text_columns(sample, "text", {"words": "long", "shares": "array<double>"}, lambda part, _: [
-        pa.array(x) if x.ndim == 1 else pa.array(list(x)) for x in _word_shares(part)]).where("words > 0")
-    held = rows.select("lang", "shares").toPandas()  # at most max_rows short vectors
-    if len(held) < 2:
-        return TopicModel({}, np.zeros((1, TOPIC_FEATURES)))
-    shares, languages = np.stack(held["shares"]), held["lang"].to_numpy(dtype=object)
-    means = {x: shares[languages == x].mean(axis=0) for x in set(languages) if x is not None}
-    left = shares - np.array([means.get(x, np.zeros(TOPIC_FEATURES)) for x in languages])
-    vectors = docs.sparkSession.createDataFrame([(Vectors.dense(x),) for x in left], ["features"])
-    return TopicModel(means, np.array(KMeans(k=topics, seed=1, maxIter=10).fit(vectors).clusterCenters()))
+
+    texts = docs.where(F.col(text_col).isNotNull()).select("lang", F.col(text_col).alias("text"))
+    means = _language_means(texts)
+
+    numbers = pa.list_(pa.field("element", pa.float32(), nullable=False))
+    kind = StructType([StructField("features", ArrayType(FloatType(), containsNull=False))])
+
+    def departures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = batch.column("lang").to_pylist()
+            for part in text_slices(batch.column("text")):
+                counts, shares = _word_shares(part)
+                left = (shares - _means_of(means, languages[part.first : part.first + part.rows]))[counts > 0]
+                ends = pa.array(np.arange(len(left) + 1, dtype=np.int32) * TOPIC_FEATURES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(ends, pa.array(left.astype(np.float32).ravel()), type=numbers)], ["features"])
+
+    vectors = texts.mapInArrow(departures, kind).persist()  # read again by every step of the fit
+    try:
+        if len(vectors.take(2)) < 2:
+            return TopicModel({}, np.zeros((1, TOPIC_FEATURES)))
+        return TopicModel(means, np.array(KMeans(k=topics, seed=1, maxIter=10, solver="row").fit(vectors).clusterCenters()))
+    finally:
+        vectors.unpersist()
 
 
 def add_topics(docs: DataFrame, model: TopicModel, text_col: str = "text") -> DataFrame:
@@ -164,7 +199,7 @@ def mix(docs: DataFrame, powers: dict[str, float] | None = None, targets: dict[s
     columns of those names.  Null sources and languages form values of their
     own.  Documents without words carry no weight to mix and are all kept.
     The draw depends only on id and text, so equal rows stay or go together
-    and a rerun gives the same sample.
+    and a rerun over the same files gives the same sample.
     """
     docs = docs.drop("topic", "n_words", "weight", "probability")
     tagged = add_topics(docs, topics or fit_topics(docs, text_col=text_col), text_col)
