@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from trendspark.llm.bytes_text import PrefixHashes, Slice, find_words, text_slices
 from trendspark.llm.text_columns import with_fields
@@ -79,13 +78,11 @@ def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text") -> Topi
     """
     # imported here because tasks import this module too, and have no use for it
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
     texts = docs.where(F.col(text_col).isNotNull()).select("lang", F.col(text_col).alias("text"))
     means = _language_means(texts)
 
-    numbers = pa.list_(pa.field("element", pa.float32(), nullable=False))
-    kind = StructType([StructField("features", ArrayType(FloatType(), containsNull=False))])
-
     def departures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column("lang").to_pylist()
@@ -94,9 +91,10 @@ def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text") -> Topi
                 left = (shares - _means_of(means, languages[part.first : part.first + part.rows]))[counts > 0]
                 ends = pa.array(np.arange(len(left) + 1, dtype=np.int32) * TOPIC_FEATURES)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, pa.array(left.astype(np.float32).ravel()), type=numbers)], ["features"])
+                    [pa.ListArray.from_arrays(ends, pa.array(left.ravel()))], ["features"])
 
-    vectors = texts.mapInArrow(departures, kind).persist()  # read again by every step of the fit
+    # every step of the fit reads the vectors again, and reads arrays much more slowly
+    vectors = texts.mapInArrow(departures, "features array<double>").select(array_to_vector("features").alias("features")).persist()
     try:
         if len(vectors.take(2)) < 2:
             return TopicModel({}, np.zeros((1, TOPIC_FEATURES)))
