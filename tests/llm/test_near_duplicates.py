@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, texts, words
-from trendspark.llm import near_duplicates as module
+from trendspark.llm import linking
 from trendspark.llm.components import connected_components
 from trendspark.llm.near_duplicates import near_duplicates
 
@@ -39,7 +39,7 @@ def result(df):
 
 @pytest.mark.parametrize("size,block", [(2, 2000), (5, 2000), (2, 3)])
 def test_components_match_brute_force(spark, monkeypatch, size, block):
-    monkeypatch.setattr(module, "BLOCK_ROWS", block)  # 3: buckets and clusters are compared in pairs of blocks
+    monkeypatch.setattr(linking, "BLOCK_ROWS", block)  # 3: buckets and clusters are compared in many blocks
     rng = random.Random(3)
     base = " ".join(words(rng, 150))
     values = texts() + [edited(rng, base, 6) for _ in range(25)]

@@ -109,7 +109,10 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PrefixHashes:
-    """Hashes of any byte spans of a slice, by default without regard to ASCII case."""
+    """Quick hashes of any byte spans of a slice, by default without regard to ASCII case.
+
+    They serve to count and to choose; certain texts collide, so they don't prove spans equal.
+    """
 
     def __init__(self, data: np.ndarray, exact: bool = False):
         powers, self._inverse = _power_tables(len(data) + 1)
@@ -120,6 +123,65 @@ class PrefixHashes:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
+_PRIME = np.uint64((1 << 61) - 1)
+_STEP = 1_417_339_209_851_036_303
+#: Bytes whose products add up within 64 bits; longer spans are added up in pieces.
+_SPAN = 1 << 24
+_prime_powers = np.ones(1, dtype=np.uint64)
+_prime_inverses = np.ones(1, dtype=np.uint64)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Values modulo the prime 2^61 - 1."""
+    x = (x & _PRIME) + (x >> np.uint64(61))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime, from halves of 30 and 31 bits."""
+    low, half = np.uint64((1 << 31) - 1), np.uint64(31)
+    a1, a0, b1, b0 = a >> half, a & low, b >> half, b & low
+    middle = a1 * b0 + a0 * b1
+    return _reduced(a1 * b1 * np.uint64(2) + (middle >> np.uint64(30)) + ((middle & np.uint64((1 << 30) - 1)) << half) + a0 * b0)
+
+
+def _prime_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step and of its inverse modulo the prime, at least ``size`` of each."""
+    global _prime_powers, _prime_inverses
+    while len(_prime_powers) < size:
+        more = len(_prime_powers)
+        forward, back = (np.uint64(pow(_STEP, sign * more, int(_PRIME))) for sign in (1, -1))
+        _prime_powers = np.concatenate([_prime_powers, _times(_prime_powers, forward)])
+        _prime_inverses = np.concatenate([_prime_inverses, _times(_prime_inverses, back)])
+    return _prime_powers, _prime_inverses
+
+
+class PrimeHashes:
+    """Hashes of byte spans that stand for the spans themselves.
+
+    They are polynomials in a fixed step modulo the prime 2^61 - 1, so no
+    family of texts collides by its build, as some do modulo 2^64.
+    """
+
+    def __init__(self, data: np.ndarray, exact: bool = False):
+        powers, self._inverses = _prime_tables(len(data) + 1)
+        codes = data if exact else np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+        codes = codes.astype(np.uint64) + np.uint64(1)
+        self._high, self._low = (np.zeros(len(data) + 1, dtype=np.uint64) for _ in range(2))
+        np.cumsum(codes * (powers[: len(data)] >> np.uint64(31)), out=self._high[1:])
+        np.cumsum(codes * (powers[: len(data)] & np.uint64((1 << 31) - 1)), out=self._low[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        total, at = np.zeros(len(starts), dtype=np.uint64), starts
+        while True:
+            stop = np.minimum(at + _SPAN, ends)
+            high = _times(_reduced(self._high[stop] - self._high[at]), np.uint64(1 << 31))
+            total = _reduced(total + high + _reduced(self._low[stop] - self._low[at]))
+            if (stop == ends).all():
+                return mix(_times(total, self._inverses[starts]))
+            at = stop
+
+
 def shingle_sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each row's word n-grams, and row offsets.
 
@@ -127,7 +189,7 @@ def shingle_sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     its whole word sequence as its only shingle; one without words has none.
     """
     words = find_words(part)
-    hashes = PrefixHashes(part.data).of(words.starts, words.ends)
+    hashes = PrimeHashes(part.data).of(words.starts, words.ends)
     counts = np.diff(words.row_offsets)
     row_of = np.repeat(np.arange(part.rows), counts)
     left = words.row_offsets[1:][row_of] - np.arange(len(hashes))  # words from here to the row's end

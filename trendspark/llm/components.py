@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from trendspark.session import materialize
 
 
+def _dealt(minima: DataFrame) -> DataFrame:
+    """The rows dealt out evenly, so that a join must shuffle them by itself.
+
+    Adaptive execution splits a hub's rows only between two such shuffles, not
+    beside an aggregate that the same key has placed already.
+    """
+    return minima.repartition(int(minima.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    least = _dealt(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least")))
     return (both.join(least, "src").where("dst > src")
             .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
 
@@ -19,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    least = down.groupBy("src").agg(F.min("dst").alias("least"))
+    least = _dealt(down.groupBy("src").agg(F.min("dst").alias("least")))
     moved = down.join(least, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
     return moved.union(least.select("src", F.col("least").alias("dst"))).distinct()
 
@@ -29,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node, component``; nodes are the ends of edges between two
     different nodes.  Each pass is two aggregates with map-side minima and two
-    joins, so a hub is never gathered in one task, and the number of passes
-    grows with the logarithm of the longest chain.
+    joins, whose tasks adaptive execution can split at a hub.  The number of
+    passes grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.where("src <> dst").select("src", "dst").distinct())
     state = None

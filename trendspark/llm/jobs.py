@@ -14,8 +14,11 @@ from trendspark.llm.mixing import mix
 from trendspark.llm.near_duplicates import near_duplicates
 from trendspark.llm.quality_rules import judge_quality
 from trendspark.llm.repeated_passages import remove_repeats
+from trendspark.llm.set_join import similar_sets
 from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.llm.url_filters import judge_urls
+from trendspark.llm.vector_codes import compress_vectors
+from trendspark.llm.whitening import whiten
 from trendspark.sources.tables import read_table
 
 
@@ -86,3 +89,18 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether limits and robust outliers let it stay."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the four largest principal components, at unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"), components=4, scale=256.0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of five-word shingles are at least 80 % alike."""
+    return similar_sets(read_table(spark, folder, "documents"), shingle_words=5, percent=80)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, one for each quarter, with the squared error of that."""
+    return compress_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4, scale=1024.0)

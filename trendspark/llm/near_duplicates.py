@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.bytes_text import mix, shingle_sets, text_slices
-from trendspark.llm.components import connected_components
 from trendspark.llm.grouping import byte_rows, key_groups
+from trendspark.llm.linking import edge_batch, linked_components, shared_groups, spanning_forest, verified_components
 from trendspark.session import materialize
 
 #: Minima per band and bands: a pair of similarity 0.8 shares no band once in 190,000 times.
 BAND_ROWS, BANDS = 6, 40
 MINIMA = BAND_ROWS * BANDS
-#: Rows compared at once; a larger bucket or cluster is compared in pairs of such blocks.
-BLOCK_ROWS = 2_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = (_rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -57,89 +55,26 @@ def _describe(size: int):
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, part.rows * BANDS + 1, BANDS, dtype=np.int32),
                                              pa.array(_band_keys(signatures).view(np.int64).ravel())),
-                    pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary()),
-                ], ["id", "n_shingles", "set_key", "bands", "sketch"])
+                    pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary()), pa.array(np.diff(part.offsets)),
+                ], ["id", "n_shingles", "set_key", "bands", "sketch", "bytes"])
     return run
 
 
-def _cells(members: DataFrame, key: str, rows: str) -> DataFrame:
-    """Deal each key's rows to cells of at most two blocks, so that every pair of rows meets in a cell.
-
-    ``rows`` holds the number of rows of the key.  A key of one block is one
-    cell; a larger one becomes one cell for each pair of its blocks.
-    """
-    blocks = F.ceil(F.col(rows) / BLOCK_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("id", F.lit(3)), blocks).cast("int")
-    others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
-    return (members.withColumn("block", block).withColumn("other", F.explode(others))
-            .withColumn("cell", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))))
-
-
-def _forest(count: int, similar) -> Iterator[tuple[int, int]]:
-    """Edges of a spanning forest of the graph whose neighbours ``similar(i, candidates)`` tests.
-
-    Only rows not reached yet are tested, so a group of copies costs one test
-    of each row and not one of each pair.
-    """
-    waiting = np.arange(count)
-    while len(waiting):
-        reached, waiting = [int(waiting[0])], waiting[1:]
-        while reached and len(waiting):
-            at = reached.pop()
-            near = similar(at, waiting)
-            for other in waiting[near].tolist():
-                yield at, other
-                reached.append(other)
-            waiting = waiting[~near]
-
-
 def _likely_links(least_equal: int):
-    """Spanning forests over pairs of a bucket whose sketches agree in at least so many minima."""
+    """Links between rows of a bucket whose sketches agree in at least so many minima."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, "cell"):
             if group.num_rows < 2:
                 continue
-            ids = group["id"].to_numpy()
             sketches = byte_rows(group["sketch"], MINIMA)
-            edges = list(_forest(len(ids), lambda i, rest: (sketches[rest] == sketches[i]).sum(axis=1) >= least_equal))
-            if edges:
-                a, b = np.array(edges).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["src", "dst"])
-    return run
 
+            def near(i: int, alive: np.ndarray) -> np.ndarray:
+                rows = np.flatnonzero(alive)
+                return rows[(sketches[rows] == sketches[i]).sum(axis=1) >= least_equal]
 
-def _confirmed_links(size: int, percent: int):
-    """Spanning forests over pairs of a cluster whose full shingle sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_groups(batches, "cell"):
-            if group.num_rows < 2:
-                continue
-            ids = group["id"].to_numpy()
-            sets = []
-            for part in text_slices(group["text"]):
-                hashes, offsets = shingle_sets(part, size)
-                sets += [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            sizes = np.array([len(x) for x in sets])
-
-            def similar(i: int, rest: np.ndarray) -> np.ndarray:
-                low, high = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
-                close = np.flatnonzero(100 * low >= percent * high)
-                result = np.zeros(len(rest), dtype=bool)
-                for start in range(0, len(close), 256):
-                    some = close[start : start + 256]
-                    joined = np.concatenate([sets[j] for j in rest[some]])
-                    place = np.searchsorted(sets[i], joined)
-                    place[place == sizes[i]] = 0
-                    ends = np.cumsum(sizes[rest[some]])
-                    hits = np.concatenate([[0], np.cumsum(sets[i][place] == joined)])
-                    common = hits[ends] - hits[ends - sizes[rest[some]]]
-                    result[some] = 100 * common >= percent * (sizes[i] + sizes[rest[some]] - common)
-                return result
-
-            edges = list(_forest(len(ids), similar))
+            edges = list(spanning_forest(len(sketches), near))
             if edges:
-                a, b = np.array(edges).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["src", "dst"])
+                yield edge_batch(group["id"].to_numpy(), edges)
     return run
 
 
@@ -164,30 +99,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = materialize(docs.mapInArrow(
-        _describe(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>, sketch binary"))
-    linkable = described.where("n_shingles > 0 and id is not null")
-    classes = materialize(linkable.groupBy("set_key").agg(
-        F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
-
-    placed = classes.select(F.explode("bands").alias("bucket"), F.col("rep").alias("id"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = _cells(placed.join(shared, "bucket"), "bucket", "size").select("cell", "id")
+        _describe(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>, sketch binary, bytes long"))
+    classes = materialize(described.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("bands", "sketch", "bytes")]))
     spread = 4.5 * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5
-    likely = (members.join(classes.select(F.col("rep").alias("id"), "sketch"), "id")
-              .repartition("cell").sortWithinPartitions("cell")
-              .mapInArrow(_likely_links(int(MINIMA * (percent / 100 - spread))), "src long, dst long"))
-
-    clusters = materialize(connected_components(likely))
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    texts = docs.join(clusters.withColumnRenamed("node", "id"), "id").join(sizes, "component")
-    confirmed = (_cells(texts, "component", "size").select("cell", "id", "text")
-                 .repartition("cell").sortWithinPartitions("cell")
-                 .mapInArrow(_confirmed_links(shingle_words, percent), "src long, dst long"))
-    labels = connected_components(confirmed)
-
-    rows = described.join(classes.select("set_key", "rep"), "set_key", "left").join(
-        labels, F.col("rep") == F.col("node"), "left")
-    component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("component", "rep"))
-    component = F.when(F.col("id").isNotNull(), component)
-    return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    clusters = linked_components(shared_groups(classes, "bands", MINIMA), classes.select("id", "sketch"),
+                                 _likely_links(int(MINIMA * (percent / 100 - spread))))
+    found = verified_components(described, classes, clusters, docs, shingle_words, percent)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

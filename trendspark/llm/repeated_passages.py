@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.bytes_text import PrefixHashes, Slice, text_slices
+from trendspark.llm.bytes_text import PrefixHashes, PrimeHashes, Slice, text_slices
 from trendspark.llm.grouping import key_groups
 from trendspark.llm.suffix_arrays import byte_words, common_prefixes, found_in, suffix_array
 from trendspark.llm.text_columns import with_fields
@@ -59,7 +59,8 @@ def _stretches(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     padded = np.concatenate([np.zeros(width - 1, np.uint64), landmarks, np.zeros(width - 1, np.uint64)])
     chosen = np.sort(grams[_sliding(padded, width, least=False) == grams])
     twice = chosen[1:][chosen[1:] == chosen[:-1]]
-    return (keys[cut], hashes.of(first, first + counts - 1 + length), rows[cut], first - part.offsets[rows[cut]], counts,
+    contents = PrimeHashes(part.data, exact=True).of(first, first + counts - 1 + length)
+    return (keys[cut], contents, rows[cut], first - part.offsets[rows[cut]], counts,
             np.isin(keys[cut], twice))
 
 
