@@ -21,6 +21,13 @@ def test_components_match_brute_force(spark, monkeypatch, size, block):
     assert result(similar_sets(documents(spark, values), size, 80)) == expected
 
 
+def test_long_texts_of_different_size_classes(spark):
+    rng = random.Random(8)
+    base = words(rng, 1900)
+    values = [" ".join(base), " ".join(base[:1590]), " ".join(base[200:1800]), " ".join(words(rng, 1700)), " ".join(base * 5)]
+    assert result(similar_sets(documents(spark, values))) == {i: x[:2] for i, x in brute_force(values, 5, 80).items()}
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c", "x"), (5, "a b c", "x"), (None, "a b c", "y"), (7, None, "z"), (3, "A B C", None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

@@ -4,20 +4,43 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Groups that elements are hashed to, points of a leaf, and nodes under one node.
-GROUPS, LEAF_POINTS, FANOUT = 128, 32, 8
+#: Groups that the elements of a small set are hashed to, and sizes from which sets have four times as many again.
+GROUPS, STEPS = 128, 1_600 * 4 ** np.arange(12)
+#: Points of a leaf, and nodes under one node.
+LEAF_POINTS, FANOUT = 32, 8
 
 
-def packed_counts(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """Number of the class of set sizes whose counts have equally many groups.
+
+    Counts of too few groups would look alike for all large sets.
+    """
+    return np.searchsorted(STEPS, sizes, side="right")
+
+
+def packed_counts(hashes: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """Elements of each set by group, one byte each, and the unit of each set's counts.
 
-    Counts of a large set are rounded up to its unit, so that they are never too small.
+    Large counts are rounded up to the set's unit, so that they are never too small.
     """
-    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    groups = ((hashes >> np.uint64(24)) % np.uint64(GROUPS)).astype(np.int64)
-    counts = np.bincount(rows * GROUPS + groups, minlength=(len(offsets) - 1) * GROUPS).reshape(-1, GROUPS)
-    units = np.maximum(1, -(-counts.max(axis=1, initial=0) // 255))
-    return -(-counts // units[:, None]).astype(np.uint8), units
+    sizes = np.diff(offsets)
+    classes, packed, units = size_class(sizes), [b""] * len(sizes), np.ones(len(sizes), dtype=np.int64)
+    row_of = np.repeat(np.arange(len(sizes)), sizes)
+    for number in np.unique(classes).tolist():
+        rows, groups = np.flatnonzero(classes == number), GROUPS * 4**number
+        mine = classes[row_of] == number
+        places = np.searchsorted(rows, row_of[mine]) * groups + ((hashes[mine] >> np.uint64(24)) % np.uint64(groups)).astype(np.int64)
+        counts = np.bincount(places, minlength=len(rows) * groups).reshape(-1, groups)
+        units[rows] = np.maximum(1, -(-counts.max(axis=1, initial=0) // 255))
+        for row, values in zip(rows.tolist(), -(-counts // units[rows][:, None]).astype(np.uint8)):
+            packed[row] = values.tobytes()
+    return packed, units
+
+
+def unpacked_counts(packed: list[bytes], units: np.ndarray) -> np.ndarray:
+    """Counts of some sets as a matrix, with as many groups as the set that has the fewest."""
+    groups = min(map(len, packed))
+    return np.array([np.frombuffer(x, dtype=np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.int64) for x in packed]) * units[:, None]
 
 
 class CountTree:

@@ -106,7 +106,7 @@ def shared_groups(sets: DataFrame, keys: str, row_bytes: int) -> DataFrame:
     ``sets`` has an ``id`` and an array of keys.  Of keys held by the same sets one serves.
     """
     placed = sets.select(F.explode(keys).alias("group"), "id")
-    held = placed.groupBy("group").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"),
+    held = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("sum"),
                                        F.min("id").alias("least")).where("size > 1")
     serving = materialize(held.groupBy("size", "sum", "least").agg(F.min("group").alias("group")).select("group"))
     return placed.join(serving, "group").select("group", "id", F.lit(row_bytes).alias("bytes"))

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.bytes_text import shingle_sets, text_slices
-from trendspark.llm.count_trees import GROUPS, CountTree, packed_counts
-from trendspark.llm.grouping import byte_rows, key_groups
+from trendspark.llm.bytes_text import mix, shingle_sets, text_slices
+from trendspark.llm.count_trees import GROUPS, CountTree, packed_counts, size_class, unpacked_counts
+from trendspark.llm.grouping import key_groups
 from trendspark.llm.linking import edge_batch, linked_components, shared_groups, spanning_forest, verified_components
 from trendspark.session import materialize
 
@@ -52,10 +52,11 @@ def shingle_counters(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _describe(size: int, percent: int, counters: np.ndarray):
-    """Per text: set size, digest of the set, group counts, and its rarest shingles.
+    """Per text: set size, digest of the set, group counts, and keys of its rarest shingles.
 
     Of two similar sets, each has a shared shingle among its rarest n -
     ceil(n * percent / 100) + 1, whatever the order of rarity, if it is the same for all.
+    A key stands for a shingle and one of the size classes that a similar set may have.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,13 +67,20 @@ def _describe(size: int, percent: int, counters: np.ndarray):
                 order = np.lexsort((hashes, counters[_counter(hashes)], row_of))
                 rare = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
                 chosen = hashes[order][np.arange(len(hashes)) - offsets[:-1][row_of] < rare[row_of]]
+                least = size_class(-(-sizes * percent // 100))
+                classes = size_class(sizes) - least + 1
+                of = np.repeat(np.repeat(np.arange(part.rows), rare), np.repeat(classes, rare))
+                chosen = np.repeat(chosen, np.repeat(classes, rare))
+                ends = np.append(0, np.cumsum(rare * classes))
+                number = least[of] + (np.arange(len(chosen)) - ends[:-1][of]) % classes[of]
+                keys = mix(chosen + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 counts, units = packed_counts(hashes, offsets)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, part.rows), pa.array(sizes),
                     pa.array([hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest()
                               for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), pa.array(chosen.view(np.int64))),
-                    pa.array([c.tobytes() for c in counts], pa.binary()), pa.array(units), pa.array(np.diff(part.offsets))],
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
+                    pa.array(counts, pa.binary()), pa.array(units), pa.array(np.diff(part.offsets))],
                     ["id", "n_shingles", "set_key", "rare", "counts", "unit", "bytes"])
     return run
 
@@ -83,7 +91,7 @@ def _near_counts(percent: int):
         for group in key_groups(batches, "cell"):
             if group.num_rows < 2:
                 continue
-            counts = byte_rows(group["counts"], GROUPS) * group["unit"].to_numpy()[:, None]
+            counts = unpacked_counts(group["counts"].to_pylist(), group["unit"].to_numpy())
             tree = CountTree(counts, group["n_shingles"].to_numpy(), percent)
             edges = list(spanning_forest(len(counts), tree.near))
             if edges:
