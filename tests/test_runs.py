@@ -77,8 +77,10 @@ def test_quarantine_snapshot_documents_and_rewrite(spark, tmp_path):
     assert n == spark.read.parquet(str(tmp_path / "q")).count() == feed_jobs.post_parse_rejects(spark, folder).count()
     snap = runs.store_snapshot(spark, folder, str(tmp_path / "snap")).collect()
     assert [tuple(r) for r in snap] == [tuple(r) for r in line_jobs.top_snapshot_receiver(spark, folder).collect()]
-    runs.store_snapshot(spark, data_dir("odd"), str(tmp_path / "snap"))  # a second load adds to the snapshots
+    runs.store_snapshot(spark, data_dir("odd"), str(tmp_path / "snap"))
     assert runs.served_snapshot(spark, str(tmp_path / "snap")).count() == 1
+    assert runs.served_names(spark, str(tmp_path / "snap")).count() == len(runs.served_snapshot(spark, str(tmp_path / "snap")).first()["top"])
+    assert runs.served_document(spark, str(tmp_path / "none")).first()["document"] == '{"entities":[]}'
     from trendspark.plans import series_jobs
     runs.write_documents(series_jobs.series_documents(spark, folder), str(tmp_path / "docs"))
     assert spark.read.text(str(tmp_path / "docs")).count() == series_jobs.series_documents(spark, folder).count()

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +16,6 @@ from trendspark.sources.archive import create_archive
 from trendspark.sources.streams import read_messages, read_record_files
 from trendspark.streaming.live import feed_posts, message_posts, run_live
 from trendspark.streaming.loaders import run_archiver, run_count_appender
-from trendspark.streaming.state import stream_early_counts
 
 NOW = dt.datetime(2025, 3, 2, 12, 0, 0)
 
@@ -95,58 +93,35 @@ def test_count_appender_keys_and_restart(spark, tmp_path):
                              "line": [l for _, _, l in lines]}), os.path.join(src, "a.parquet"))
     table = str(tmp_path / "counts")
     stream = spark.readStream.schema("message_id long, topic string, line string").parquet(src)
-    for _ in range(2):
-        q = run_count_appender(stream, table, str(tmp_path / "ckpt"), trigger="1 second")
+
+    def run(name):
+        q = run_count_appender(stream, table, str(tmp_path / name), trigger="1 second")
         q.processAllAvailable()
         q.stop()
-    def rows():
-        return sorted((r["count_key"], r["entity"], r["frequency"]) for r in spark.read.parquet(table).collect())
-
-    assert rows() == [(1, "#a", 3), (4, "#a", 0)]
-    q = run_count_appender(stream, table, str(tmp_path / "another"), trigger="1 second")  # a new run appends the lines again
-    q.processAllAvailable()
-    q.stop()
-    assert rows() == [(1, "#a", 3), (4, "#a", 0), (5, "#a", 3), (8, "#a", 0)]
-
 
-def test_early_counts_fire_once(spark, tmp_path):
-    src = str(tmp_path / "feed")
-    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])], [post(2, _ms(3), hashtags=["a", "b"])], [post(3, _ms(3))]])
-    stream = read_record_files(spark, src, max_files=1)  # "a" gets elements in two batches
-    occ = extract_entities(feed_posts(stream), True, keep=("event_time",))
-    q = (stream_early_counts(occ, 30, 10, fire_after_seconds=12).writeStream.format("memory")
-         .queryName("early_fired").outputMode("append").trigger(processingTime="1 second").start())
-    # Timeouts keep no-data batches running, so poll the sink instead of waiting for idleness.
-    deadline = time.time() + 60
-    while time.time() < deadline and spark.table("early_fired").count() < 6:
-        time.sleep(1)
-    _write_batches(src, [[post(4, _ms(4), hashtags=["a"])]], start_offset=50)
-    time.sleep(5)  # what comes after the firing is discarded
-    q.stop()
-    rows = sorted((r["window_end"].second, r["entity"], r["count"]) for r in spark.table("early_fired").collect())
-    assert rows == [(10, "#a", 2), (10, "#b", 1), (20, "#a", 2), (20, "#b", 1), (30, "#a", 2), (30, "#b", 1)]
-
-
-def test_early_counts_stay_fired_longer_than_a_window(spark, tmp_path):
-    src = str(tmp_path / "feed")
-    _write_batches(src, [[post(1, _ms(0), hashtags=["a"])]])
-    occ = extract_entities(feed_posts(read_record_files(spark, src, max_files=1)), True, keep=("event_time",))
-    q = (stream_early_counts(occ, 2, 2, fire_after_seconds=1).writeStream.format("memory")
-         .queryName("early_marks").outputMode("append").trigger(processingTime="1 second").start())
-
-    def wait_for(entity):
-        deadline = time.time() + 60
-        while time.time() < deadline and entity not in {r["entity"] for r in spark.table("early_marks").collect()}:
-            time.sleep(0.5)
-
-    wait_for("#a")
-    time.sleep(6)
-    _write_batches(src, [[post(2, _ms(0), hashtags=["a", "b"])]], start_offset=50)
-    wait_for("#b")
-    _write_batches(src, [[post(3, _ms(1), hashtags=["a", "c"])]], start_offset=60)
-    wait_for("#c")
-    q.stop()
-    assert sorted((r["entity"], r["count"]) for r in spark.table("early_marks").collect()) == [("#a", 1), ("#b", 1), ("#c", 1)]
+    def rows():
+        found = [(r["count_key"], r["entity"], r["frequency"]) for r in spark.read.parquet(table).collect()]
+        assert len({k for k, _, _ in found}) == len(found)
+        return sorted(x[1:] for x in found)
+
+    run("one")
+    run("one")
+    assert rows() == [("#a", 0), ("#a", 3)]
+    run("two")  # another loader appends the lines under keys of its own
+    assert rows() == [("#a", 0), ("#a", 0), ("#a", 3), ("#a", 3)]
+
+    # as after a stop of the first loader within its batch: one row is stored, the batch is not noted as done
+    kept = spark.read.parquet(table).collect()
+    lost = max((r for r in kept if r["frequency"] == 3), key=lambda r: r["count_key"])
+    owner = next(n for n in ("one", "two") if int(spark.read.text(str(tmp_path / n / "next_keys/first")).first()[0]) == lost["count_key"])
+    again = str(tmp_path / "again")
+    spark.createDataFrame([r for r in kept if r != lost], spark.read.parquet(table).schema).write.parquet(again)
+    os.rename(tmp_path / owner / "next_keys/0", tmp_path / "set_aside")
+    for name in ("0", ".0.crc"):
+        os.rename(tmp_path / owner / "commits" / name, tmp_path / f"commit{name}")
+    table = again
+    run(owner)
+    assert rows() == [("#a", 0), ("#a", 0), ("#a", 3), ("#a", 3)]
 
 
 def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
@@ -166,14 +141,15 @@ def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
         [("1", docs[0], str(_ms(0))), ("3", docs[2], str(_ms(2)))]
 
 
-def test_broker_counts_to_console(spark, tmp_path, capsys):
+def test_broker_counts_to_console(spark, tmp_path, capfd):
     from trendspark.streaming.live import run_broker_counts
     src = str(tmp_path / "feed")
     _write_batches(src, [[post(1, _ms(0), hashtags=[f"a{i}" for i in range(50)])], [post(2, _ms(100), hashtags=["b"])]])
     q = run_broker_counts(read_record_files(spark, src, max_files=1), str(tmp_path / "ckpt"),
                           trigger={"availableNow": True})
     q.awaitTermination()
-    assert sorted(capsys.readouterr().out.split()) == sorted(f"#a{i},1" for i in range(50))
+    logged = capfd.readouterr().err.split()  # where tasks of a local session print
+    assert sorted(x for x in logged if x.startswith("#a")) == sorted(f"#a{i},1" for i in range(50))
 
 
 def test_message_sink_batch_and_stream(spark, tmp_path):

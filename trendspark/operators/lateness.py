@@ -15,7 +15,7 @@ number of blocks grows with the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.counts import slot_end_ms
@@ -50,11 +50,11 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark
                 .withColumn(out, F.greatest("_prefix", "_inner")).drop("_blk", "_prefix", "_inner"))
 
 
-def dropped_windows(event_time: str, watermark: str, size: int, slide: int) -> F.Column:
+def dropped_windows(event_time: str, watermark: str | Column, size: int, slide: int) -> Column:
     """How many windows of ``event_time`` end at or before ``watermark``."""
     slide_ms, n = slide * 1000, size // slide
     first = slot_end_ms(F.col(event_time), slide_ms)
-    wm = F.unix_millis(F.col(watermark))
+    wm = F.unix_millis(watermark)
     closed = F.when(wm.isNull() | (wm < first), F.lit(0)).otherwise(
         F.least(F.lit(n), F.floor((wm - first) / F.lit(slide_ms)).cast("int") + 1))
     return closed.cast("int")

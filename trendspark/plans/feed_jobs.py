@@ -124,13 +124,13 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
                .select(*FEED_KEY, "entity", "event_time", "watermark", "windows_dropped"))
 
 
-def _early_slots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _early_slots(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Occurrences per event slot, arrival time and entity, and each window's first arrival per entity.
 
     The slots are stored once.  Only a slot's first arrival is spread over
     its windows to find ``_f``, the first arrival of the window.
     """
-    occ = extract_entities(stream_posts(spark, folder), True, keep=("event_time", "arrival_time"))
+    occ = extract_entities(posts, True, keep=("event_time", "arrival_time"))
     slot = C.slot_end_ms(F.col("event_time"), S.WINDOW_SLIDE * 1000).alias("_slot")
     slots = materialize(occ.groupBy(slot, "arrival_time", "entity").agg(F.count(F.lit(1)).alias("_n")))
     first = slots.groupBy("_slot", "entity").agg(F.min("arrival_time").alias("_first"))
@@ -144,7 +144,7 @@ def _window_ends() -> Column:
     return F.sequence(F.col("_slot"), last, F.lit(slide_ms))
 
 
-def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
+def early_counts(posts: DataFrame) -> DataFrame:
     """Sliding counts fired once, one minute after each window's first element per entity.
 
     Per window and entity, ``f`` is the earliest arrival of a contributing
@@ -154,7 +154,7 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     sorted task, as adaptive execution splits the skewed join partition and
     the final sum is combined map-side.
     """
-    slots, firsts = _early_slots(spark, folder)
+    slots, firsts = _early_slots(posts)
     spread = slots.select(F.explode(_window_ends()).alias("_end"), "entity", "arrival_time", "_n")
     fired = spread.join(firsts, ["_end", "entity"]).where(
         F.col("arrival_time") < F.col("_f") + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS"))
@@ -163,6 +163,59 @@ def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("window_end", "entity", "count", format_counts(counts).alias("line"))
 
 
+def kafka_early_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding counts of the feed with early firing, and their lines."""
+    return early_counts(stream_posts(spark, folder))
+
+
+def broker_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """What the broker job publishes: tracked posts to one topic, and the early counts of that topic to another."""
+    tracked = tracked_feed_posts(spark, folder)
+    return tracked.select(F.lit("posts").alias("topic"), "value").unionByName(
+        early_counts(tracked).select(F.lit("counts").alias("topic"), F.col("line").alias("value")))
+
+
+#: Watermark delays, in seconds, between which the live job's operators choose.
+WATERMARK_DELAYS = (0, 60, 600, 3600)
+
+
+def trigger_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each firing rule loses against complete counts, and how many top lists it changes.
+
+    One pass over the feed counts each slot by the windows that each delay
+    would drop; the slots are then spread over their windows with one count
+    per rule.
+    """
+    posts = watermarked_feed(spark, folder)
+    occ = _occurrences(posts, ("event_time", "watermark"))
+    lost = [dropped_windows("event_time", F.col("watermark") - F.expr(f"INTERVAL {d} SECONDS"), S.WINDOW_SIZE, S.WINDOW_SLIDE)
+            for d in WATERMARK_DELAYS]
+    slot = C.slot_end_ms(F.col("event_time"), S.WINDOW_SLIDE * 1000).alias("_slot")
+    slots = occ.groupBy(slot, F.array(*lost).alias("_lost"), "entity").agg(F.count("*").alias("_n"))
+    spread = slots.select(F.posexplode(_window_ends()).alias("_place", "_end"), "entity", "_lost", "_n")
+    kept = [F.sum(F.when(F.col("_lost")[i] <= F.col("_place"), F.col("_n")).otherwise(0)) for i in range(len(WATERMARK_DELAYS))]
+    watermark = spread.groupBy("_end", "entity").agg(F.sum("_n").alias("full"), F.array(*kept).alias("kept"))
+    early = kafka_early_counts(spark, folder).select(F.unix_millis("window_end").alias("_end"), "entity", F.col("count").alias("early"))
+    counts = materialize(watermark.join(early, ["_end", "entity"], "left").select(
+        "_end", "entity", F.concat(F.array("full"), "kept", F.array(F.coalesce("early", F.lit(0)))).alias("counts")))
+    rules = [("watermark", d) for d in WATERMARK_DELAYS] + [("early", S.EARLY_FIRING_SECONDS)]
+
+    sums = counts.agg(*[F.coalesce(F.sum(F.col("counts")[i]), F.lit(0)).alias(f"sum{i}") for i in range(len(rules) + 1)],
+                      *[F.count_if(F.col("counts")[i] == 0).alias(f"none{i}") for i in range(1, len(rules) + 1)])
+    ranked = filter_entities(counts, terms(spark, folder, S.DENY_LIST)).select(
+        "_end", "entity", F.posexplode("counts").alias("_rule", "count")).where("count > 0")
+    tops = rank_top(ranked.withColumn("_list", F.struct("_end", "_rule")), S.TOP_K, "_list")
+    names = tops.groupBy("_list").agg(F.sort_array(F.collect_list(F.struct("rank", "entity"))).alias("names"))
+    windows = names.groupBy("_list._end").agg(F.map_from_entries(F.collect_list(F.struct("_list._rule", "names"))).alias("lists"))
+    changed = windows.agg(*[F.count_if(~F.col("lists")[0].eqNullSafe(F.try_element_at("lists", F.lit(i)))).alias(f"changed{i}")
+                            for i in range(1, len(rules) + 1)])
+    rows = F.array(*[F.struct(
+        F.lit(rule).alias("rule"), F.lit(delay).alias("delay_s"), F.col(f"sum{i}").alias("counted"),
+        (F.col("sum0") - F.col(f"sum{i}")).alias("lost"), F.col(f"none{i}").alias("pairs_missing"),
+        F.col(f"changed{i}").alias("tops_changed")) for i, (rule, delay) in enumerate(rules, 1)])
+    return sums.withColumn("_k", F.lit(1)).join(changed.withColumn("_k", F.lit(1)), "_k").select(F.inline(rows))  # one row each
+
+
 def stream_early_state_release(spark: SparkSession, folder: str) -> DataFrame:
     """State rows that the early-firing job opens, releases and holds, per 10 s micro-batch of arrival time.
 
@@ -172,7 +225,7 @@ def stream_early_state_release(spark: SparkSession, folder: str) -> DataFrame:
     each day and raised by the sums of the days before, so no task sorts all
     batches.
     """
-    _, firsts = _early_slots(spark, folder)
+    _, firsts = _early_slots(stream_posts(spark, folder))
     batch = F.floor(F.unix_seconds("_f") / S.MICRO_BATCH_SECONDS) * S.MICRO_BATCH_SECONDS
     opened = firsts.groupBy(batch.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
     later = F.array(F.struct(F.col("_t"), F.col("_n").alias("opened"), F.lit(0).cast("bigint").alias("released")),

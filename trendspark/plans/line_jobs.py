@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formats import document_time, line_time, parse_count_lines as parse_counts, \
     parse_top_lines as parse_tops
+from ..operators.loads import audit_loads, with_loads
 from ..operators.ranking import latest_top, top_names as names_of
 from ..sources.store import latest_per_key, new_keys, upsert_counts
 from ..sources.tables import read_table
@@ -48,17 +49,25 @@ def top_names(spark: SparkSession, folder: str) -> DataFrame:
     return names_of(top_snapshot_receiver(spark, folder))
 
 
-def top_api(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot as the dashboard's JSON document (``{"entities": []}`` when there is none)."""
-    tops = parse_top_lines(spark, folder)
-    key = F.struct(F.col("window_end"), (-F.col("message_id")).alias("_first"))
-    best = tops.agg(F.max_by(F.struct("window_end", "top"), key).alias("s"))
+def top_document(snapshot: DataFrame) -> DataFrame:
+    """A snapshot as the dashboard's JSON document (``{"entities": []}`` when there is none)."""
+    best = snapshot.agg(F.first(F.struct("window_end", "top")).alias("s"))
     names = F.transform(F.col("s.top"), lambda p: p["entity"])
     doc = F.when(F.col("s").isNull() | (F.size(F.col("s.top")) == 0), F.lit('{"entities":[]}')).otherwise(
         F.to_json(F.struct(names.alias("entities"), document_time(F.col("s.window_end")).alias("time"))))
     return best.select(doc.alias("document"))
 
 
+def top_api(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot as the document that the dashboard reads."""
+    return top_document(top_snapshot_receiver(spark, folder))
+
+
+def serving_loader(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of loading all published lines, 10 seconds at a time, into the count table and the top snapshot."""
+    return audit_loads(with_loads(read_table(spark, folder, "published_lines")), read_table(spark, folder, "entity_counts"))
+
+
 def stream_latest_top(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the latest-top stream: the held list and its window end."""
     return top_snapshot_receiver(spark, folder)

@@ -474,8 +474,10 @@ GROUP BY window_end
 UNION ALL
 SELECT 'totals', {_fmt('as_of')} || ',' || entity || ',' || count FROM totals"""
 
-ORACLE_SQL["kafka_early_counts"] = f"""WITH {STREAM_POSTS},
-occ AS (SELECT arrival_time, event_time, unnest({_entities('doc')}) AS entity FROM stream_posts),
+
+
+def _early_counts(posts: str) -> str:
+    return f"""WITH occ AS (SELECT arrival_time, event_time, unnest({_entities('doc')}) AS entity FROM {posts}),
 win AS (
   SELECT make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) AS window_end, entity, arrival_time
   FROM occ, (SELECT unnest(range(1, 61)) AS i) w),
@@ -483,6 +485,9 @@ firsts AS (SELECT *, min(arrival_time) OVER (PARTITION BY window_end, entity) AS
 SELECT window_end, entity, count(*) AS count, {_fmt('window_end')} || ',' || entity || ',' || count(*) AS line
 FROM firsts WHERE arrival_time < f + INTERVAL 60 SECOND GROUP BY window_end, entity"""
 
+
+ORACLE_SQL["kafka_early_counts"] = f"WITH {STREAM_POSTS} SELECT * FROM ({_early_counts('stream_posts')})"
+
 _TRACKED_STREAM = f"""{STREAM_POSTS}, {DENY_TERMS.format(name='track_main')},
 tracked AS (
   SELECT * FROM stream_posts
@@ -659,3 +664,54 @@ old AS ({_sliding('archive_entities')})
 SELECT a.entity, a.window_end AS timestamp, a.count AS added, a.count + coalesce(o.count, 0) AS frequency,
   (SELECT count(*) FROM entity_counts c WHERE c.entity = a.entity AND {_utc('c.timestamp')} = a.window_end) AS deleted
 FROM added a LEFT JOIN old o ON o.entity = a.entity AND o.window_end = a.window_end"""
+
+ORACLE_SQL["serving_loader"] = f"""WITH {COUNT_LINES}, {TOP_LINES},
+loads AS (
+  SELECT message_id, topic, make_timestamp((epoch_us(publish_time) // 10000000) * 10000000) AS load_start
+  FROM published_lines WHERE topic IN ('counts', 'tops')),
+updates AS (
+  SELECT DISTINCT load_start, entity, timestamp FROM parsed_counts JOIN loads USING (message_id) WHERE timestamp IS NOT NULL),
+stored AS (SELECT entity, make_timestamp(epoch_us(timestamp)) AS timestamp, count(*) AS n FROM entity_counts GROUP BY ALL),
+changes AS (
+  SELECT u.load_start, CASE WHEN row_number() OVER (PARTITION BY entity, timestamp ORDER BY u.load_start) > 1 THEN 1
+                            ELSE coalesce(s.n, 0) END AS deleted
+  FROM updates u LEFT JOIN stored s USING (entity, timestamp)),
+sums AS (SELECT load_start, CAST(sum(deleted) AS BIGINT) AS deleted, count(*) AS inserted FROM changes GROUP BY load_start),
+received AS (SELECT load_start, count(*) FILTER (topic = 'counts') AS received FROM loads GROUP BY load_start),
+held AS (
+  SELECT r.load_start, first({{'window_end': t.window_end, 'top': t.top}} ORDER BY t.window_end DESC, l.load_start, t.message_id) AS h
+  FROM received r JOIN loads l ON l.load_start <= r.load_start JOIN parsed_tops t ON t.message_id = l.message_id
+  GROUP BY r.load_start)
+SELECT load_start, received, coalesce(deleted, 0) AS deleted, coalesce(inserted, 0) AS inserted,
+       received = coalesce(inserted, 0) AS ok, h.window_end AS snapshot_end, h.top AS top
+FROM received LEFT JOIN sums USING (load_start) LEFT JOIN held USING (load_start)"""
+
+ORACLE_SQL["broker_trends"] = f"""WITH {_TRACKED_STREAM},
+published AS ({_early_counts('tracked')})
+SELECT 'posts' AS topic, value FROM tracked UNION ALL SELECT 'counts', line FROM published"""
+
+
+def _tradeoff() -> str:
+    end = "make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000)"
+    slots = "occ, (SELECT unnest(range(1, 61)) AS i) w"
+    kept = [("watermark", d, f"""SELECT {end} AS window_end, entity, count(*) AS count FROM {slots}
+      WHERE watermark IS NULL OR {end} > watermark - INTERVAL {d} SECOND GROUP BY ALL""") for d in (0, 60, 600, 3600)]
+    kept.append(("early", 60, f"SELECT window_end, entity, count FROM ({ORACLE_SQL['kafka_early_counts']})"))
+
+    def tops(counts: str) -> str:
+        allowed = f"SELECT * FROM {counts} WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)"
+        return f"SELECT window_end, list(entity ORDER BY rank) AS names FROM ({_top(allowed)}) GROUP BY window_end"
+
+    tables = "".join(f", kept{i} AS ({sql}), tops{i} AS ({tops(f'kept{i}')})" for i, (_, _, sql) in enumerate(kept))
+    rows = [f"""SELECT '{rule}' AS rule, CAST({delay} AS INTEGER) AS delay_s,
+      CAST(coalesce((SELECT sum(count) FROM kept{i}), 0) AS BIGINT) AS counted,
+      CAST(coalesce((SELECT sum(count) FROM complete), 0) - coalesce((SELECT sum(count) FROM kept{i}), 0) AS BIGINT) AS lost,
+      (SELECT count(*) FROM complete) - (SELECT count(*) FROM kept{i}) AS pairs_missing,
+      (SELECT count(*) FROM complete_tops c LEFT JOIN tops{i} t USING (window_end) WHERE c.names IS DISTINCT FROM t.names) AS tops_changed"""
+            for i, (rule, delay, _) in enumerate(kept)]
+    return f"""WITH {_WATERMARKED}, {DENY_TERMS.format(name='top_exclude')},
+      complete AS (SELECT {end} AS window_end, entity, count(*) AS count FROM {slots} GROUP BY ALL),
+      complete_tops AS ({tops('complete')}){tables} {' UNION ALL '.join(rows)}"""
+
+
+ORACLE_SQL["trigger_tradeoff"] = _tradeoff()

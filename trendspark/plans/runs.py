@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import words as W
-from ..functions.formats import format_counts, format_top, format_word_count, parse_count_lines, parse_top_lines
+from ..functions.formats import format_counts, format_top, format_word_count, parse_count_lines
 from ..functions.posts import post_rejects
 from ..operators import counts as C
 from ..operators.filters import filter_entities
-from ..operators.ranking import latest_top, top_entities
+from ..operators.ranking import top_entities, top_names
 from ..sources import archive as A
 from ..sources.sinks import write_lines
+from ..sources.snapshots import replace_snapshot, served_snapshot
 from ..sources.streams import read_lines
 from ..sources.store import UpsertReport, latest_per_key, replace_counts
 from ..session import checkpoint_dir, materialize
@@ -26,6 +27,7 @@ from . import settings as S
 from .archive_jobs import range_entities
 from .feed_jobs import loader_rows, missing_posts, repaired_counts
 from .inputs import MESSAGE_ORDER, terms
+from .line_jobs import top_document, top_snapshot_receiver
 
 
 def replay_archive(spark: SparkSession, folder: str, out: str, start=S.REPLAY_START, stop=S.REPLAY_STOP) -> None:
@@ -106,15 +108,19 @@ def quarantine_rejects(spark: SparkSession, folder: str, out: str) -> int:
 
 
 def store_snapshot(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Add the latest published top list to the snapshots in ``out`` and return the one now served."""
-    lines = spark.read.parquet(f"{folder}/published_lines.parquet").where(F.col("topic") == "tops")
-    latest_top(parse_top_lines(lines)).coalesce(1).write.mode("append").parquet(out)
+    """Replace the snapshot in ``out`` if a newer top list was published, and return the one now served."""
+    replace_snapshot(top_snapshot_receiver(spark, folder), out)
     return served_snapshot(spark, out)
 
 
-def served_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot that ``top_names`` and the dashboard document are made from: the greatest window end stored."""
-    return spark.read.parquet(out).orderBy(F.desc("window_end")).limit(1)
+def served_names(spark: SparkSession, path: str) -> DataFrame:
+    """Names of the stored snapshot in rank order, with its time."""
+    return top_names(served_snapshot(spark, path))
+
+
+def served_document(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshot as the document that the dashboard reads."""
+    return top_document(served_snapshot(spark, path))
 
 
 def word_count(spark: SparkSession, text_path: str, out: str) -> int:

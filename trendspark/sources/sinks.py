@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,11 +54,32 @@ def write_kafka(lines: DataFrame, brokers: str, topic: str, checkpoint: str | No
     return None
 
 
-def write_console(stream: DataFrame, checkpoint: str, column: str = "line", trigger: dict | None = None) -> StreamingQuery:
-    """Log every result line of an append-mode stream to the console, one partition's lines at a time."""
-    def log_lines(batch: DataFrame, epoch_id: int) -> None:
-        for row in batch.select(column).toLocalIterator():
-            print(row[0], flush=True)
+def publish_records(records: DataFrame, topic: str, checkpoint: str, brokers: str | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Publish the ``value`` of a stream's rows as unkeyed UTF-8 records to a topic.
+
+    With ``brokers`` the topic is a broker's (needs the Kafka connector), which
+    stamps the records itself and may get some again after a stop.  Otherwise
+    it is a folder that ``read_record_files`` reads, which keeps
+    ``arrival_time`` and gets every record once.
+    """
+    if brokers:
+        writer = records.select(F.encode("value", "UTF-8").alias("value")).writeStream.format("kafka").options(
+            **kafka_options(brokers, topic))
+    else:
+        writer = records.select("arrival_time", "value").writeStream.format("parquet").option("path", topic)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
 
-    w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(log_lines)
+class _PrintedLines:
+    """Prints the lines of one task where it runs."""
+
+    def process(self, row: Row) -> None:
+        print(row[0], flush=True)
+
+
+def write_console(stream: DataFrame, checkpoint: str, column: str = "line", trigger: dict | None = None) -> StreamingQuery:
+    """Log every result line of an append-mode stream, each in the log of the task that made it."""
+    w = stream.select(column).writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreach(_PrintedLines())
     return (w.trigger(**trigger) if trigger else w).start()

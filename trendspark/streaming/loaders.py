@@ -2,12 +2,13 @@
 
 Both write each micro-batch with ``foreachBatch`` and stay correct after a
 restart: the archiver anti-joins against the archive it writes to, and the
-count appender fixes each batch's key range before it writes and skips a batch
-whose keys are stored.
+count appender gives a batch the same keys again and skips rows whose keys are
+stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -23,9 +24,9 @@ from ..functions.posts import archive_row, millis_to_time, post_if_valid
 from ..functions.terms import TermList
 from ..operators.filters import filter_tracked
 from ..sources.archive import append_archive, new_posts
-from ..sources.sinks import write_kafka
+from ..sources.sinks import publish_records
 from ..sources.store import latest_per_key, replace_counts
-from .live import feed_posts
+from .live import epoch_committed, feed_posts, stream_id
 from .state import stream_early_counts
 
 log = logging.getLogger(__name__)
@@ -71,54 +72,77 @@ def run_archiver(records: DataFrame, table: str, track: TermList, checkpoint: st
     return w.start()
 
 
-def _stored_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Keys of the count table at ``table_path``; None while it has no files."""
-    try:
-        return spark.read.parquet(table_path).select("count_key")
-    except AnalysisException:
-        return None
+#: Keys set aside for one appending stream at a time.
+KEY_RANGE = 1 << 32
+
+
+def _noted(spark: SparkSession, folder: str) -> int | None:
+    """The number noted in a folder, None if its write did not complete."""
+    return int(spark.read.text(folder).first()[0]) if epoch_committed(spark, folder) else None
 
 
-def _first_key(spark: SparkSession, folder: str, keys: DataFrame | None) -> int:
-    """The first key of a batch: as noted in ``folder``, else the next free one, which is then noted."""
+def _stored_keys(spark: SparkSession, table_path: str, first: int, stop: int) -> DataFrame:
+    """Keys from ``first`` up to ``stop`` that the count table at ``table_path`` holds; none while it has no files."""
     try:
-        noted = spark.read.text(folder).first()
+        keys = spark.read.parquet(table_path).select("count_key")
     except AnalysisException:
-        noted = None
-    if noted:
-        return int(noted[0])
-    first = ((keys.agg(F.max("count_key")).first()[0] if keys is not None else None) or 0) + 1
-    spark.range(1).select(F.lit(str(first)).alias("value")).write.mode("append").text(folder)
-    return first
+        return spark.createDataFrame([], "count_key long")
+    return keys.where((F.col("count_key") >= first) & (F.col("count_key") < stop))
+
+
+def _free_range(spark: SparkSession, table_path: str, stream: str) -> int:
+    """First key of a range for the stream of this id, which no stored row uses."""
+    for attempt in range(1_000):
+        number = int.from_bytes(hashlib.blake2b(f"{stream} {attempt}".encode(), digest_size=8).digest(), "big")
+        first = (1 + number % ((1 << 30) - 1)) * KEY_RANGE
+        if _stored_keys(spark, table_path, first, first + KEY_RANGE).isEmpty():
+            return first
+    raise RuntimeError("found no free range of keys")
 
 
 def run_count_appender(lines: DataFrame, table_path: str, checkpoint: str,
                        trigger: str = "10 seconds") -> StreamingQuery:
     """Append parsed count lines of a published-lines stream to the count table's files.
 
-    New rows get keys above the table's greatest.  A batch's first key is noted
-    beside the checkpoint before its rows are written, and a batch finds its
-    keys stored if it was written before a stop, so none is appended twice.
-    Stored rows stay as they are.
+    Any number of loaders may append to one table.  Each stream takes keys
+    from a range of its own, and notes beside its checkpoint which key follows
+    each batch.  A batch that was cut short by a stop runs again with the same
+    keys, and only rows whose keys are not stored yet are appended.  So no
+    line is lost or repeated, whatever other loaders do.  Stored rows stay.
     """
     spark = lines.sparkSession
+    running = False
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        nonlocal running
+        notes = f"{checkpoint}/next_keys"
+        if _noted(spark, f"{notes}/{epoch_id}") is not None:
+            return
+        first = _noted(spark, f"{notes}/{epoch_id - 1}") if epoch_id else None
+        if first is None:
+            first = _noted(spark, f"{notes}/first")
+        if first is None:
+            first = _free_range(spark, table_path, stream_id(spark, checkpoint))
+            _note(spark, first, f"{notes}/first")
         parsed = parse_count_lines(batch.where(F.col("topic") == "counts"))
         low, high = parsed.agg(F.min("message_id"), F.max("message_id")).first()
-        if low is None:
-            return
-        keys = _stored_keys(spark, table_path)
-        first = _first_key(spark, f"{checkpoint}/first_keys/{epoch_id}", keys)
-        if keys is not None and not keys.where(F.col("count_key").between(first, first + high - low)).isEmpty():
-            return
-        keyed = parsed.withColumn("count_key", F.lit(first - low) + F.col("message_id"))
-        keyed.select("count_key", "entity", "timestamp", "frequency").write.mode("append").parquet(table_path)
+        stop = first if low is None else first + high - low + 1
+        if low is not None:
+            keyed = parsed.select((F.lit(first - low) + F.col("message_id")).alias("count_key"), "entity", "timestamp", "frequency")
+            if not running:  # the batch may have been written, wholly or in part, before a stop
+                keyed = keyed.join(_stored_keys(spark, table_path, first, stop), "count_key", "left_anti")
+            keyed.write.mode("append").parquet(table_path)
+        _note(spark, stop, f"{notes}/{epoch_id}")
+        running = True
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
                  .foreachBatch(write).start())
 
 
+def _note(spark: SparkSession, number: int, folder: str) -> None:
+    spark.range(1).select(F.lit(str(number)).alias("value")).coalesce(1).write.mode("append").text(folder)
+
+
 def run_count_replacer(lines: DataFrame, table: str, staging: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Continuously replace the stored rows of each published count line in the catalog table ``table``.
@@ -142,11 +166,25 @@ def run_count_replacer(lines: DataFrame, table: str, staging: str, checkpoint: s
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-def run_early_counts(records: DataFrame, brokers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Count a broker record stream with early firing and publish the count lines to another topic."""
-    occurrences = extract_entities(feed_posts(records), True, keep=("event_time",))
+def run_forwarder(records: DataFrame, track: TermList, topic: str, checkpoint: str, brokers: str | None = None,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """First stage of the broker job: pass the tracked posts of a raw feed on to a topic, values unchanged."""
+    posts = feed_posts(records).withColumn("_ents", entity_array(F.col("post"), True))
+    return publish_records(filter_tracked(posts, "_ents", track).select("arrival_time", "value"), topic, checkpoint, brokers, trigger)
+
+
+def run_early_counts(records: DataFrame, topic: str, checkpoint: str, brokers: str | None = None, disorder: str = "10 seconds",
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Second stage of the broker job: count a topic of posts with early firing and publish the count lines.
+
+    ``disorder`` is by how much records may arrive out of the order of their
+    arrival times; it delays firing but does not change any count.
+    """
+    timed = records.withWatermark("arrival_time", disorder)
+    occurrences = extract_entities(feed_posts(timed), True, keep=("event_time", "arrival_time"))
     counts = stream_early_counts(occurrences)
-    return write_kafka(counts.select(format_counts(counts).alias("line")), brokers, topic, checkpoint)
+    lines = counts.select(F.col("fired_at").alias("arrival_time"), format_counts(counts).alias("value"))
+    return publish_records(lines, topic, checkpoint, brokers, trigger)
 
 
 def run_ingest(records: DataFrame, track: TermList, target: str, checkpoint: str,

@@ -12,44 +12,53 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.formats import parse_top_fields
 from ..operators.counts import slot_end_ms
 
-EARLY_OUTPUT = "window_end timestamp, entity string, count long"
-EARLY_STATE = "count long, due_ms long, fired boolean"
+EARLY_OUTPUT = "window_end timestamp, entity string, count long, fired_at timestamp"
+#: Occurrences by arrival time in microseconds; once the first one is certain, all that count are held under it.
+EARLY_STATE = "arrivals array<long>, counts array<long>, fired boolean"
 
 
-def _early_fire(fire_after_ms: int):
+def _early_fire(fire_after: int):
     def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window_end, entity = key
-        now = state.getCurrentProcessingTimeMs()
-        count, due, fired = state.get if state.exists else (0, now + fire_after_ms, False)
+        arrivals, counts, fired = state.get if state.exists else ([], [], False)
         if fired:
             return  # the mark stays without a timeout
-        count += sum(int(b["n"].sum()) for b in batches)
-        if now >= due:
-            yield pd.DataFrame({"window_end": [window_end], "entity": [entity], "count": [count]})
-            state.update((None, None, True))
+        new = [b[["arrival", "n"]] for b in batches] if not state.hasTimedOut else []
+        held = pd.concat([pd.DataFrame({"arrival": arrivals, "n": counts}, dtype="int64"), *new]).groupby("arrival")["n"].sum()
+        first = int(held.index.min())
+        held = held[held.index < first + fire_after]  # later ones are discarded
+        seen = state.getCurrentWatermarkMs() * 1000
+        if first + fire_after <= seen:
+            yield pd.DataFrame({"window_end": [window_end], "entity": [entity], "count": [int(held.sum())],
+                                "fired_at": [pd.Timestamp(first + fire_after, unit="us")]})
+            state.update(([], [], True))
             return
-        state.update((count, due, False))
-        state.setTimeoutDuration(due - now)  # every call clears the timeout set before
+        if first <= seen:
+            state.update(([first], [int(held.sum())], False))
+        else:
+            state.update((held.index.tolist(), held.tolist(), False))
+        state.setTimeoutTimestamp(-(-(first + fire_after) // 1000))
     return fire
 
 
 def stream_early_counts(entities: DataFrame, size: int = 600, slide: int = 10, fire_after_seconds: int = 60,
-                        time: str = "event_time") -> DataFrame:
-    """Sliding counts fired once per window and entity, ``fire_after`` of processing time after its first element.
+                        time: str = "event_time", arrival: str = "arrival_time") -> DataFrame:
+    """Sliding counts fired once per window and entity, ``fire_after_seconds`` after its first element arrived.
 
-    Elements arriving after the firing are discarded, however late: the count
-    is dropped, but a mark that the window has fired stays in the state for
-    good.  The state function receives a key's new occurrences of each micro-batch as Arrow
-    batches and adds up their count.
+    Time is what the column ``arrival`` says, which must carry a watermark:
+    the result depends on when records arrived, not on how micro-batches cut
+    the stream or when they run.  Elements that arrived from that moment on are
+    discarded, however late they are read; a mark that the window has fired
+    stays in the state for good.  A window fires once the watermark reaches its
+    moment, so the last ones wait for further records.
     """
     slide_ms, n = slide * 1000, size // slide
     first = slot_end_ms(F.col(time), slide_ms)
     ends = F.sequence(first, first + F.lit((n - 1) * slide_ms), F.lit(slide_ms))
-    keyed = entities.select(F.explode(F.transform(ends, lambda e: F.timestamp_millis(e))).alias("window_end"),
-                            "entity", F.lit(1).cast("long").alias("n"))
+    keyed = entities.select(F.explode(F.transform(ends, lambda e: F.timestamp_millis(e))).alias("window_end"), "entity", arrival,
+                            F.unix_micros(arrival).alias("arrival"), F.lit(1).cast("long").alias("n"))
     return keyed.groupBy("window_end", "entity").applyInPandasWithState(
-        _early_fire(fire_after_seconds * 1000), EARLY_OUTPUT, EARLY_STATE, "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+        _early_fire(fire_after_seconds * 1_000_000), EARLY_OUTPUT, EARLY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_latest_top(lines: DataFrame, order: str = "message_id") -> DataFrame:
