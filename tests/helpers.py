@@ -32,14 +32,17 @@ def quoted(ts_ms, mentions=(), hashtags=(), inner=None):
     return q
 
 
-FIRST, SECOND = 1_740_960_003_000, 1_740_960_098_000  # 2025-03-03 00:00:03 and 00:01:38 UTC
+OPENING = 1_741_000_200_000  # 2025-03-03 11:10:00 UTC
 
 
-def three_posts():
-    """Three made-up posts: a plain one, one that quotes another, and a plain one with a tag in other case."""
+def matinee_posts():
+    """Five made-up posts, two minutes apart: one says nothing, one repeats a tag, one quotes a quote, one is a reply, one is in Greek."""
+    minutes = [OPENING + i * 120_000 for i in range(5)]
     return [
-        post(9007199254740993001, FIRST, mentions=["GalaHost"], hashtags=["RedCarpet"]),
-        post(9007199254740993002, SECOND, hashtags=["bestdress"],
-             quoted=quoted(FIRST, mentions=["StageCrew"], hashtags=["RedCarpet", "Encore"])),
-        post(9007199254740993003, SECOND, hashtags=["redcarpet"]),
+        post(71, minutes[0], text="doors open"),
+        post(72, minutes[1], hashtags=["Matinee", "MATINEE", "popcorn"]),
+        post(73, minutes[2], mentions=["usher_9"], quoted=quoted(OPENING - 9_000_000, hashtags=["popcorn"],
+                                                                 inner=quoted(OPENING, hashtags=["unseen"]))),
+        post(74, minutes[3], mentions=["Usher_9", "box_office"], reply=73),
+        post(75, minutes[4], hashtags=["ΤΑΙΝΙΑ"]),
     ]

@@ -1,7 +1,6 @@
 import datetime as dt
 
-
-from tests.helpers import SECOND, post, quoted, three_posts
+from tests.helpers import OPENING, matinee_posts, post, quoted
 from trendspark.functions.entities import extract_entities, extract_sourced_entities, with_post_marker
 from trendspark.functions.posts import parse_posts, post_rejects
 from trendspark.operators import counts as C
@@ -15,45 +14,35 @@ def _counts(df):
     return {r["entity"]: r["count"] for r in df.collect()}
 
 
-def test_counts_of_three_posts(spark):
-    counts = _counts(C.count_entities(extract_entities(_posts(spark, three_posts()))))
-    assert counts == {"#redcarpet": 3, "@galahost": 1, "#bestdress": 1, "@stagecrew": 1, "#encore": 1}
-
-
-def test_first_post_alone(spark):
-    rows = {r["entity"] for r in extract_entities(_posts(spark, three_posts()[:1])).collect()}
-    assert rows == {"@galahost", "#redcarpet"}
-
+def test_counts_of_an_afternoon(spark):
+    counts = _counts(C.count_entities(extract_entities(_posts(spark, matinee_posts()))))
+    assert counts == {"#matinee": 2, "#popcorn": 2, "@usher_9": 2, "@box_office": 1, "#ταινια": 1}
+    own = _counts(C.count_entities(extract_entities(_posts(spark, matinee_posts()), include_quoted=False)))
+    assert own == counts | {"#popcorn": 1}
 
-def test_sliding_windows_of_three_posts(spark):
-    def at(minute, second):
-        return dt.datetime(2025, 3, 3, 0, minute, second)
 
-    occ = extract_entities(_posts(spark, three_posts()))
+def test_sliding_windows_meet_between_posts(spark):
+    """Windows of five minutes, a minute apart: posts two minutes apart share three of them."""
+    occ = extract_entities(_posts(spark, matinee_posts()))
     for method in ("slots", "window"):
-        rows = C.sliding_counts(occ, 600, 10, method=method).collect()
-        assert sum(r["count"] for r in rows) == 7 * 60  # each of the 7 occurrences is in 60 windows
-        carpet = {r["window_end"]: r["count"] for r in rows if r["entity"] == "#redcarpet"}
-        assert (min(carpet), max(carpet), len(carpet)) == (at(0, 10), at(11, 30), 69)
-        assert [carpet[at(*t)] for t in ((1, 30), (1, 40), (10, 0), (10, 10))] == [1, 3, 3, 2]
-        crew = [r["window_end"] for r in rows if r["entity"] == "@stagecrew"]
-        assert (min(crew), max(crew), len(crew)) == (at(1, 40), at(11, 30), 60)
+        found = {(r["entity"], r["window_end"].minute): r["count"] for r in C.sliding_counts(occ, 300, 60, method=method).collect()}
+        assert {m: n for (e, m), n in found.items() if e == "#popcorn"} == {13: 1, 14: 1, 15: 2, 16: 2, 17: 2, 18: 1, 19: 1}
+        assert {m: n for (e, m), n in found.items() if e == "#ταινια"} == dict.fromkeys(range(19, 24), 1)
+        assert sum(found.values()) == 8 * 5
 
 
 def test_slot_and_window_methods_agree(spark):
-    occ = extract_entities(_posts(spark, three_posts() + [post(9, SECOND + 900_000, hashtags=["x"] * 3)]))
+    occ = extract_entities(_posts(spark, matinee_posts() + [post(9, OPENING + 900_000, hashtags=["x"] * 3)]))
     a = C.sliding_counts(occ, 60, 20, method="slots").collect()
     b = C.sliding_counts(occ, 60, 20, method="window").collect()
     assert sorted(a) == sorted(b)
 
 
 def test_totals_with_marker(spark):
-    docs = three_posts() + [post(5, SECOND + 202_000)]  # a post with no entities
     totals = {r["entity"]: (r["count"], r["as_of"]) for r in
-              C.total_counts(with_post_marker(_posts(spark, docs), keep=("event_time",))).collect()}
-    assert totals["total_tweets"][0] == 4
-    assert totals["#redcarpet"][0] == 3
-    assert totals["total_tweets"][1] == dt.datetime(2025, 3, 3, 0, 5)
+              C.total_counts(with_post_marker(_posts(spark, matinee_posts()), keep=("event_time",))).collect()}
+    assert totals["total_tweets"] == (5, dt.datetime(2025, 3, 3, 11, 18))
+    assert totals["@usher_9"] == (2, dt.datetime(2025, 3, 3, 11, 16))
 
 
 def test_case_repeats_nested_quotes_and_retweets(spark):

@@ -101,18 +101,16 @@ def test_upsert_replaces_every_stored_row(spark):
 
 
 def test_words_and_blank_lines(spark):
-    df = spark.createDataFrame([(1, "  red carpet   opens "), (2, " "), (3, " red \r\n carpet\r opens"),
-                                (4, "don't café 42x"), (5, None), (6, "one\n\n\t\ntwo")], "id long, text string")
-    words = [(r["id"], r["word"]) for r in W.extract_text_words(df, keep=("id",)).collect()]
-    assert [w for i, w in words if i == 1] == ["red", "carpet", "opens"]
-    assert [w for i, w in words if i == 2] == []
-    assert [w for i, w in words if i == 3] == ["red", "carpet", "opens"]
-    assert [w for i, w in words if i == 4] == ["don't", "caf", "x"]
+    texts = ["rock'n'roll at 9pm—O'Neill's encore", "\u00a0\n\r\n--\r", "été_2025", None, "\x01\t \x1f", "A-B-a\n\n'quoted'"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    words = {i: [] for i in range(len(texts))}
+    for r in W.extract_text_words(df, keep=("id",)).collect():
+        words[r["id"]].append(r["word"])
+    assert words == {0: ["rock'n'roll", "at", "pm", "O'Neill's", "encore"], 1: [], 2: ["t"], 3: [], 4: [], 5: ["A", "B", "a", "'quoted'"]}
     lines = W.text_lines(df)
-    assert W.count_blank_lines(lines).first()[0] == 3  # " " once, "" and "\t" in the last text
-    counts = {r["word"]: r["count"] for r in W.count_words(spark.createDataFrame(
-        [("best song",), ("",), ("song best song",), ("film",)], "line string")).collect()}
-    assert counts == {"song": 3, "best": 2, "film": 1}
+    assert W.count_blank_lines(lines).first()[0] == 4  # two in the second text, one each in the last two
+    said = spark.createDataFrame([("cut! Cut! cut",), ("it's a wrap, it's",)], "line string")
+    assert {r["word"]: r["count"] for r in W.count_words(said).collect()} == {"cut": 2, "Cut": 1, "it's": 2, "a": 1, "wrap": 1}
 
 
 def test_replace_counts_rewrites_only_touched_days(spark, tmp_path):

@@ -141,15 +141,22 @@ def test_ingest_publishes_tracked_posts_as_messages(spark, tmp_path):
         [("1", docs[0], str(_ms(0))), ("3", docs[2], str(_ms(2)))]
 
 
-def test_broker_counts_to_console(spark, tmp_path, capfd):
+def test_broker_counts_to_console(spark, tmp_path, monkeypatch):
+    from trendspark.sources import sinks
     from trendspark.streaming.live import run_broker_counts
+
+    class Logged:  # tasks print to logs of their own, which a test cannot read; these write files instead
+        def process(self, row, folder=str(tmp_path)):
+            with open(f"{folder}/log-{os.getpid()}", "a") as log:
+                print(row[0], file=log)
+
+    monkeypatch.setattr(sinks, "PrintedLines", Logged)
     src = str(tmp_path / "feed")
     _write_batches(src, [[post(1, _ms(0), hashtags=[f"a{i}" for i in range(50)])], [post(2, _ms(100), hashtags=["b"])]])
     q = run_broker_counts(read_record_files(spark, src, max_files=1), str(tmp_path / "ckpt"),
                           trigger={"availableNow": True})
     q.awaitTermination()
-    logged = capfd.readouterr().err.split()  # where tasks of a local session print
-    assert sorted(x for x in logged if x.startswith("#a")) == sorted(f"#a{i},1" for i in range(50))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "log*")).collect()) == sorted(f"#a{i},1" for i in range(50))
 
 
 def test_message_sink_batch_and_stream(spark, tmp_path):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ..schemas import POST_SCHEMA
 
@@ -31,18 +32,6 @@ def millis_to_time(text: Column) -> Column:
     return F.timestamp_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis))
 
 
-def one_value(text: Column) -> Column:
-    """False when something follows the first JSON value of ``text``, which the JSON reader ignores.
-
-    In brackets the text must be a list of one value.  Only a text in which a
-    closing brace and bracket precede another brace could close the bracket
-    itself, so those are also read as the one field of an object.
-    """
-    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
-    return F.coalesce(listed & (~text.rlike(r"\}\s*\]\s*\{") | field) & text.rlike(r"\}\s*$"), F.lit(False))
-
-
 def is_post(post: Column) -> Column:
     """True for a parsed struct that has an integer id and an integer event time."""
     return (post.isNotNull() & post["id"].isNotNull()
@@ -50,13 +39,20 @@ def is_post(post: Column) -> Column:
 
 
 def post_if_valid(text: Column) -> Column:
-    """A zero- or one-element array holding the parsed post when ``text`` is a post.
-
-    The JSON is parsed once: the validity test runs inside a higher-order
-    function on the parsed value, so the optimizer cannot copy the parse into
-    each predicate that reads the struct.  Explode it to keep only posts.
+    """A zero- or one-element array holding the parsed post when ``text`` is a post; explode it to keep only posts.
+
+    The JSON reader ignores what follows the first value of a text.  So the
+    text is read in brackets, once, as a list that must have one element.  Only
+    a text in which a closing brace and bracket precede another brace could
+    close the bracket itself; those are also read as the one field of an
+    object.  The tests run inside a higher-order function on the parsed value,
+    so the optimizer cannot copy the parse into predicates.
     """
-    return F.filter(F.array(parse_post(text)), lambda p: F.coalesce(is_post(p), F.lit(False)) & one_value(text))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(POST_SCHEMA), _JSON_OPTIONS)
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    alone = text.rlike(r"\}\s*$") & F.when(text.rlike(r"\}\s*\]\s*\{"), field).otherwise(True)
+    posts = F.filter(F.array(listed), lambda x: (F.size(x) == 1) & F.coalesce(is_post(x[0]), F.lit(False)) & alone)
+    return F.transform(posts, lambda x: x[0])
 
 
 def with_post(raw: DataFrame, column: str = "value", alias: str = "post") -> DataFrame:
@@ -78,7 +74,7 @@ def parse_posts(raw: DataFrame, column: str = "value", on_error: str = "drop") -
                      .withColumn("id", F.col("post.id"))
                      .withColumn("screen_name", F.col("post.user.screen_name")))
     parsed = with_post(raw, column)
-    ok = is_post(F.col("post")) & one_value(F.col(column))
+    ok = F.size(post_if_valid(F.col(column))) > 0
     parsed = (parsed.withColumn("id", F.col("post.id"))
                     .withColumn("screen_name", F.col("post.user.screen_name")))
     if on_error == "keep":
@@ -90,7 +86,7 @@ def parse_posts(raw: DataFrame, column: str = "value", on_error: str = "drop") -
 
 
 def reject_reason(value: Column, post: Column) -> Column:
-    """A short label saying why a record is not a post (null for a post)."""
+    """A short label saying why a record that is not a post is none."""
     return (F.when(value.isNull(), F.lit("null record"))
              .when(F.trim(value) == "", F.lit("empty text"))
              .when(post.isNull(), F.lit("not json"))
@@ -98,15 +94,13 @@ def reject_reason(value: Column, post: Column) -> Column:
              .when(post["id"].isNull(), F.lit("no integer id (notice or other object)"))
              .when(post["timestamp_ms"].isNull(), F.lit("no timestamp_ms"))
              .when(millis_to_time(post["timestamp_ms"]).isNull(), F.lit("timestamp_ms not an integer"))
-             .when(~one_value(value), F.lit("text after the object")))
+             .otherwise("text after the object"))
 
 
 def post_rejects(raw: DataFrame, column: str = "value") -> DataFrame:
     """Records that :func:`parse_posts` skips, each with a ``reason`` label."""
-    parsed = raw.withColumn("_post", parse_post(F.col(column)))
-    return (parsed.where(~(F.coalesce(is_post(F.col("_post")), F.lit(False)) & one_value(F.col(column))))
-                  .withColumn("reason", reject_reason(F.col(column), F.col("_post")))
-                  .drop("_post"))
+    rejects = raw.where(F.coalesce(F.size(post_if_valid(F.col(column))), F.lit(0)) <= 0)
+    return rejects.withColumn("reason", reject_reason(F.col(column), parse_post(F.col(column))))
 
 
 def is_reply(post: Column) -> Column:

@@ -21,7 +21,7 @@ from ..operators import counts as C
 from ..operators.filters import filter_entities, filter_tracked
 from ..operators.lateness import dropped_windows, late_windowed_counts, prior_max
 from ..operators.ranking import top_entities as rank_top
-from ..sources.archive import new_posts
+from ..sources.archive import created_between, new_posts
 from ..session import materialize
 from ..sources.tables import read_table
 from . import settings as S
@@ -270,19 +270,32 @@ def _row_entities(rows: DataFrame) -> DataFrame:
                             keep=("event_time",))
 
 
+def _block(time: Column) -> Column:
+    """Number of the window-long block of time that holds ``time``."""
+    return F.floor(F.unix_seconds(time) / S.WINDOW_SIZE)
+
+
 def repaired_counts(archive: DataFrame, counts: DataFrame, added: DataFrame) -> DataFrame:
     """Recounts of the windows and entities that the posts in ``added`` touch, with the stored rows they replace.
 
-    ``archive`` is the archive before the posts are added, ``counts`` the stored count table.
+    ``archive`` is the archive before the posts are added, ``counts`` the
+    stored count table.  Only archive rows of the blocks of time around an
+    added post are parsed, and of these only the entities of that post are
+    counted.
     """
-    new = _row_entities(added)
+    keys = ["window_end", "entity"]
+    new = materialize(_row_entities(added))
     gained = materialize(C.sliding_counts(new, S.WINDOW_SIZE, S.WINDOW_SLIDE).withColumnRenamed("count", "added"))
-    touched = _row_entities(archive.select("json")).join(
-        gained.select("entity").distinct(), "entity", "left_semi")
+    block = _block(F.col("event_time"))
+    near = materialize(new.select("entity", F.explode(F.sequence(block - 1, block + 1)).alias("_block")).distinct())
+    lo, hi = near.agg(F.timestamp_seconds(F.min("_block") * S.WINDOW_SIZE - 1), F.timestamp_seconds((F.max("_block") + 1) * S.WINDOW_SIZE)).first()
+    rows = created_between(archive, lo, hi).select("json", _block(F.col("created_at")).alias("_block"))
+    around = _row_entities(rows.join(near.select("_block").distinct(), "_block", "left_semi"))
+    touched = around.withColumn("_block", _block(F.col("event_time"))).join(near, ["entity", "_block"], "left_semi")
     before = C.sliding_counts(touched.select("event_time", "entity"), S.WINDOW_SIZE, S.WINDOW_SLIDE)
-    stored = (counts.groupBy("entity", F.col("timestamp").alias("window_end"))
-              .agg(F.count(F.lit(1)).alias("deleted")))
-    both = gained.join(before, ["window_end", "entity"], "left").join(stored, ["window_end", "entity"], "left")
+    stored = (counts.withColumnRenamed("timestamp", "window_end").join(gained.select(*keys), keys, "left_semi")
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("deleted")))
+    both = gained.join(before, keys, "left").join(stored, keys, "left")
     return both.select("entity", F.col("window_end").alias("timestamp"), "added",
                        (F.col("added") + F.coalesce("count", F.lit(0))).alias("frequency"),
                        F.coalesce("deleted", F.lit(0)).alias("deleted"))

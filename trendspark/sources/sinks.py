@@ -72,7 +72,7 @@ def publish_records(records: DataFrame, topic: str, checkpoint: str, brokers: st
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-class _PrintedLines:
+class PrintedLines:
     """Prints the lines of one task where it runs."""
 
     def process(self, row: Row) -> None:
@@ -81,5 +81,5 @@ class _PrintedLines:
 
 def write_console(stream: DataFrame, checkpoint: str, column: str = "line", trigger: dict | None = None) -> StreamingQuery:
     """Log every result line of an append-mode stream, each in the log of the task that made it."""
-    w = stream.select(column).writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreach(_PrintedLines())
+    w = stream.select(column).writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreach(PrintedLines())
     return (w.trigger(**trigger) if trigger else w).start()
