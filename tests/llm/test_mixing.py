@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, words
-from trendspark.llm.mixing import add_topics, fit_topics, mix, rake
+from trendspark.llm.mixing import add_topics, fit_topics, mix, rake, unmet_targets
 
 
 def test_raking_meets_all_shares(spark):
@@ -20,6 +20,22 @@ def test_raking_meets_all_shares(spark):
         assert sums == pytest.approx(shares, rel=0.01)
 
 
+def test_full_cells_leave_their_share_to_others(spark):
+    cells = spark.createDataFrame([("a", "x", 0, 100), ("a", "y", 0, 900), ("b", "x", 0, 500), ("b", "y", 0, 500)],
+                                  "source string, lang string, topic int, tokens long")
+
+    def wanted(a, x):
+        return {"source": spark.createDataFrame([("a", a), ("b", 1 - a)], "source string, share double"),
+                "lang": spark.createDataFrame([("x", x), ("y", 1 - x)], "lang string, share double")}
+
+    targets = wanted(0.5, 0.55)  # half of 2,000 tokens are kept, so (a, x) can give at most a tenth of the mix
+    found = rake(cells, targets, keep_share=0.5, tolerance=1e-4, sweeps=64)
+    weights = {(r.source, r.lang): r.weight for r in found.collect()}
+    assert weights["a", "x"] <= 0.1 + 1e-9 and weights["b", "x"] == pytest.approx(0.45, abs=0.002)
+    assert unmet_targets(found, targets).collect() == []
+    assert unmet_targets(rake(cells, wanted(0.5, 0.8), keep_share=0.5), wanted(0.5, 0.8)).count() > 0  # x has too few tokens
+
+
 def test_sample_follows_the_targets_and_repeats(spark):
     rng = random.Random(12)
     rows = [(i, " ".join(words(rng, 50)), "en", "big" if i % 4 else "small") for i in range(2000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from trendspark.llm.bytes_text import PrefixHashes, Slice, find_words, text_slic
 from trendspark.llm.text_columns import with_fields
 from trendspark.session import materialize
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("source", "lang", "topic")
 TOPIC_FEATURES = 256
 #: Sweeps over all dimensions between two looks at how far the shares are off.
@@ -131,7 +134,8 @@ def flattened_shares(cells: DataFrame, dimension: str, power: float) -> DataFram
     return raised.select(dimension, (F.col("share") / total).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tolerance: float = 0.005) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tolerance: float = 0.005,
+         keep_share: float = 0.0) -> DataFrame:
     """Scale the ``tokens`` of cells until their sums match the target shares of each dimension.
 
     ``cells`` has one row per combination of the dimensions.  ``targets`` maps
@@ -139,22 +143,46 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tole
     weight 0.  Returns the cells with ``weight``, which sums to 1.  Sweeps end
     when no share is off by more than ``tolerance`` of its target; targets
     that no weights can meet end after ``sweeps``, with the last dimension met.
+
+    With ``keep_share`` the mix holds that share of all tokens, and no cell
+    gives more than it has: full cells stay as they are, and only the open
+    ones of a value are scaled to what is left of its target.
     """
     for dimension, target in targets.items():
         cells = cells.join(target.withColumnRenamed("share", f"{dimension}_share"), dimension, "left")
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0) if keep_share else 0.0
+    room = F.col("tokens") / F.lit(total * keep_share) if total else F.lit(float("inf"))
+    cells = cells.withColumn("weight", F.col("tokens").cast("double") / F.lit(total or 1.0)).withColumn("room", room)
     for _ in range(0, sweeps, SWEEPS_PER_JOB):
         for _ in range(SWEEPS_PER_JOB):
             for dimension in targets:
-                held = F.sum("weight").over(Window.partitionBy(dimension))
-                factor = F.when(held > 0, F.coalesce(f"{dimension}_share", F.lit(0.0)) / held).otherwise(0.0)
-                cells = cells.withColumn("factor", factor).withColumn("weight", F.col("weight") * F.col("factor")).withColumn(
+                own = Window.partitionBy(dimension)
+                full, share = F.col("weight") >= F.col("room"), F.coalesce(f"{dimension}_share", F.lit(0.0))
+                cells = cells.withColumn("held", F.sum("weight").over(own)).withColumn(
+                    "open", F.sum(F.when(~full, F.col("weight")).otherwise(0.0)).over(own))
+                left = share - (F.col("held") - F.col("open"))  # of the target, beside the full cells
+                factor = (F.when((left > 0) & full, 1.0).when((left > 0) & (F.col("open") > 0), left / F.col("open"))
+                          .when(F.col("held") > 0, share / F.col("held")).otherwise(0.0))
+                cells = cells.withColumn("factor", factor).withColumn(
+                    "weight", F.least("room", F.col("weight") * F.col("factor"))).withColumn(
                     f"{dimension}_off", F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0))
         cells = materialize(cells)
         worst = cells.agg(F.max(F.greatest(*[f"{d}_off" for d in targets], F.lit(0.0)))).first()[0]
         if worst is None or worst <= tolerance:
             break
-    return cells.drop("factor", *[f"{d}_{x}" for d in targets for x in ("share", "off")])
+    return cells.drop("factor", "room", "held", "open", *[f"{d}_{x}" for d in targets for x in ("share", "off")])
+
+
+def unmet_targets(raked: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.02) -> DataFrame:
+    """Targets that the raked weights miss by more than ``tolerance`` of them: ``dimension, value, share, reached``."""
+    missed = None
+    for dimension, target in targets.items():
+        reached = raked.groupBy(dimension).agg(F.sum("weight").alias("reached"))
+        rows = target.join(reached, dimension, "left").select(
+            F.lit(dimension).alias("dimension"), F.col(dimension).cast("string").alias("value"), "share",
+            F.coalesce("reached", F.lit(0.0)).alias("reached"))
+        missed = rows if missed is None else missed.unionByName(rows)
+    return missed.where(F.abs(F.col("reached") - F.col("share")) > tolerance * F.col("share"))
 
 
 def _calibrate(cells: DataFrame, keep_share: float) -> float:
@@ -187,8 +215,10 @@ def mix(docs: DataFrame, powers: dict[str, float] | None = None, targets: dict[s
     Word counts of every document are summed into cells (source, lang, topic),
     the cells are raked to the targets, and each document is kept with the
     probability of its cell.  Probabilities are scaled so that about
-    ``keep_share`` of all words stay; where a cell would need more words than
-    it has, all of it is kept.  ``targets`` gives shares by value; a dimension
+    ``keep_share`` of all words stay.  A cell that would need more words than
+    it has is kept whole, and other cells of its source, language and topic
+    make up for it; the largest targets missed even so are logged, and
+    ``unmet_targets`` lists them all.  ``targets`` gives shares by value; a dimension
     without them gets its own shares raised to a power (``powers``, by default
     0.5 for sources, 0.7 for languages and 0.5 for topics).
 
@@ -205,7 +235,9 @@ def mix(docs: DataFrame, powers: dict[str, float] | None = None, targets: dict[s
                         .withColumn("cell", F.xxhash64(*_keys())).withColumns({d: k for d, k in zip(DIMENSIONS, _keys())}))
     powers = {"source": 0.5, "lang": 0.7, "topic": 0.5} | (powers or {})
     targets = {d: flattened_shares(cells, d, powers[d]) for d in DIMENSIONS} | (targets or {})
-    raked = rake(cells, {d: targets[d] for d in DIMENSIONS})
+    raked = rake(cells, {d: targets[d] for d in DIMENSIONS}, keep_share=keep_share)
+    for row in unmet_targets(raked, targets).orderBy(F.desc(F.abs(F.col("reached") - F.col("share")))).limit(20).collect():
+        log.warning("mix of %s %s: target share %.4f, reached %.4f", *row)
     factor = _calibrate(raked, keep_share)
     chance = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * factor / F.col("tokens"))).otherwise(1.0)
     rates = raked.select("cell", "weight", chance.alias("probability"))
