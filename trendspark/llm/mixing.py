@@ -141,8 +141,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tole
     ``cells`` has one row per combination of the dimensions.  ``targets`` maps
     a dimension to its values and shares; a value without a target gets
     weight 0.  Returns the cells with ``weight``, which sums to 1.  Sweeps end
-    when no share is off by more than ``tolerance`` of its target; targets
-    that no weights can meet end after ``sweeps``, with the last dimension met.
+    when no share is off by more than ``tolerance`` of its target, when they
+    change nothing more, as with targets that no weights can meet, or after ``sweeps``.
 
     With ``keep_share`` the mix holds that share of all tokens, and no cell
     gives more than it has: full cells stay as they are, and only the open
@@ -153,6 +153,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tole
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0) if keep_share else 0.0
     room = F.col("tokens") / F.lit(total * keep_share) if total else F.lit(float("inf"))
     cells = cells.withColumn("weight", F.col("tokens").cast("double") / F.lit(total or 1.0)).withColumn("room", room)
+    last = float("inf")
     for _ in range(0, sweeps, SWEEPS_PER_JOB):
         for _ in range(SWEEPS_PER_JOB):
             for dimension in targets:
@@ -168,8 +169,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 32, tole
                     f"{dimension}_off", F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0))
         cells = materialize(cells)
         worst = cells.agg(F.max(F.greatest(*[f"{d}_off" for d in targets], F.lit(0.0)))).first()[0]
-        if worst is None or worst <= tolerance:
+        if worst is None or worst <= tolerance or worst > 0.98 * last:
             break
+        last = worst
     return cells.drop("factor", "room", "held", "open", *[f"{d}_{x}" for d in targets for x in ("share", "off")])
 
 
