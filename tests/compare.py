@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["post_archive", "post_stream", "post_envelopes", "entity_counts", "published_lines", "searches",
-          "series_requests", "filter_lists", "entity_groups"]
+          "series_requests", "filter_lists", "entity_groups", "site_reports", "pages"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

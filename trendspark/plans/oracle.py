@@ -715,3 +715,18 @@ def _tradeoff() -> str:
 
 
 ORACLE_SQL["trigger_tradeoff"] = _tradeoff()
+
+ORACLE_SQL["site_labels"] = r"""WITH hosted AS (
+  SELECT page_id, lower(trim(regexp_replace(regexp_replace(trim(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's')), '^.*@', '', 's'), ':[0-9]+$', ''))) AS host
+  FROM pages),
+votes AS (
+  SELECT h.host, r.reporter, arg_max(lower(trim(r.verdict)), (r.reported_at, r.report_id)) AS verdict
+  FROM (SELECT DISTINCT host FROM hosted WHERE host <> '') h
+  JOIN site_reports r ON h.host = lower(trim(r.site)) OR ends_with(h.host, '.' || lower(trim(r.site)))
+  WHERE r.reporter IS NOT NULL AND trim(r.site) <> '' AND lower(trim(r.verdict)) IN ('spam', 'ok')
+  GROUP BY ALL),
+sums AS (
+  SELECT host, count(*) FILTER (verdict = 'spam') AS spam_votes, count(*) FILTER (verdict = 'ok') AS ok_votes
+  FROM votes GROUP BY host)
+SELECT page_id, host, spam_votes > ok_votes AS spam, spam_votes, ok_votes
+FROM hosted JOIN sums USING (host) WHERE spam_votes <> ok_votes"""
