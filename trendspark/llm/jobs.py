@@ -19,6 +19,7 @@ from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.llm.url_filters import judge_urls
 from trendspark.llm.vector_codes import compress_vectors
 from trendspark.llm.whitening import whiten
+from trendspark.operators.site_labels import label_pages
 from trendspark.sources.tables import read_table
 
 
@@ -82,8 +83,9 @@ SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page's URL by the site list and the combinations mined from it."""
-    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+    """Allow or block every page's URL by the site list, else by rules mined from the sites that readers report."""
+    pages = label_pages(read_table(spark, folder, "pages").select("page_id", "url"), read_table(spark, folder, "site_reports"))
+    return judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
