@@ -19,6 +19,8 @@ FEATURES = {"word_length": 0.4, "symbols": 0.15, "repeats": 0.2, "capitals": 0.1
 #: rows when five features are normal.
 CORE_SHARE, CORE_SCALE = 0.75, 1.42
 SUBSET_STEPS = 3
+#: Slices into which the rows of each language and source are dealt, as one may hold a third of all rows.
+SLICES = 32
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -129,10 +131,16 @@ def _distance() -> Column:
     return sum(parts, F.lit(0.0)).alias("distance")
 
 
+def _with_stratum(rows: DataFrame, strata: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined to what is known of their stratum, slice by slice, so that no task needs all rows of one stratum."""
+    copies = strata.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return rows.join(copies, ["stratum", "slice"], how)
+
+
 def _core(judged: DataFrame) -> DataFrame:
     """The rows of each stratum that are nearest to its centre."""
     bar = judged.groupBy("stratum").agg(F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(1000)).alias("bar"))
-    return judged.join(bar, "stratum").where("distance <= bar").drop("bar", "distance")
+    return _with_stratum(judged, bar).where("distance <= bar").drop("bar", "distance")
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, max_distance: float = 20.5,
@@ -161,15 +169,16 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     rows = materialize(text_statistics(kept).select("*", failed.alias("base_failed"), *_features()))
     sound = rows.where("not base_failed")
     judges, members = _strata(sound, min_rows)
-    rows = rows.join(judges, ["language", "origin"], "left")
-    sound = sound.join(members, ["language", "origin"]).select("stratum", *FEATURES)
+    dealt = F.pmod(F.xxhash64(id_col), F.lit(SLICES)).cast("int").alias("slice")
+    rows = rows.join(judges, ["language", "origin"], "left").select("*", dealt)
+    sound = sound.join(members, ["language", "origin"]).select("stratum", dealt, *FEATURES)
 
     medians = sound.groupBy("stratum").agg(*[F.percentile_approx(x, F.lit(0.5), F.lit(1000)).alias(f"m_{x}") for x in FEATURES])
     start = sum((((F.col(x) - F.col(f"m_{x}")) / spread) ** 2 for x, spread in FEATURES.items()), F.lit(0.0))
-    estimate = _estimate(_core(sound.join(medians, "stratum").select(*sound.columns, start.alias("distance"))))
+    estimate = _estimate(_core(_with_stratum(sound, medians).select(*sound.columns, start.alias("distance"))))
     for _ in range(SUBSET_STEPS):
-        estimate = _estimate(_core(sound.join(estimate, "stratum").select(*sound.columns, _distance())))
+        estimate = _estimate(_core(_with_stratum(sound, estimate).select(*sound.columns, _distance())))
 
     columns = [id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return (rows.join(estimate, "stratum", "left").select(*columns, _distance())
+    return (_with_stratum(rows, estimate, "left").select(*columns, _distance())
             .select(*columns, (~F.col("base_failed") & (F.col("distance") <= max_distance)).alias("kept"), "distance"))
