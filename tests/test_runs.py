@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from trendspark.plans import archive_jobs, feed_jobs, line_jobs, runs, text_jobs
-from trendspark.sources.archive import append_archive, create_archive
-from trendspark.sources.store import create_count_table
+from trendspark.sources.archive import append_archive, compact_archive, create_archive
+from trendspark.sources.store import compact_counts, create_count_table
 
 
 def test_replay_writes_one_file_each(spark, tmp_path):
@@ -84,8 +84,26 @@ def test_quarantine_snapshot_documents_and_rewrite(spark, tmp_path):
     from trendspark.plans import series_jobs
     runs.write_documents(series_jobs.series_documents(spark, folder), str(tmp_path / "docs"))
     assert spark.read.text(str(tmp_path / "docs")).count() == series_jobs.series_documents(spark, folder).count()
-    rows = runs.rewrite_count_table(spark, folder, str(tmp_path / "dedup"))
-    assert rows == line_jobs.dedupe_count_table(spark, folder).count()
+
+
+def test_tables_are_compacted_in_place(spark, tmp_path):
+    folder = data_dir("odd")
+    posts, counts = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("post_archive", "entity_counts"))
+    create_archive(spark, "compacted_posts")
+    append_archive(posts, "compacted_posts")
+    assert compact_archive(spark, "compacted_posts", str(tmp_path / "posts")) == posts.count() - posts.select("id").distinct().count() > 0
+    want = archive_jobs.dedupe_archive(spark, folder)
+    assert spark.table("compacted_posts").select(want.columns).exceptAll(want).isEmpty()
+    assert spark.table("compacted_posts").count() == want.count()
+    assert compact_archive(spark, "compacted_posts", str(tmp_path / "unused")) == 0
+
+    create_count_table(spark, "compacted_counts")
+    counts.select("count_key", "entity", "timestamp", "frequency", F.to_date("timestamp")).write.insertInto("compacted_counts")
+    want = line_jobs.dedupe_count_table(spark, folder).select("entity", "timestamp", "frequency")
+    assert compact_counts(spark, "compacted_counts", str(tmp_path / "counts")) == counts.count() - want.count() > 0
+    left = spark.table("compacted_counts").select(want.columns)
+    assert left.count() == want.count() and left.exceptAll(want).isEmpty()
+    assert compact_counts(spark, "compacted_counts", str(tmp_path / "unused")) == 0
 
 
 def test_word_count_from_text_files(spark, tmp_path):

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import TOP_LIST
+from ..session import materialize
+from .counts import sliding_counts
 
 
 def top_entities(counts: DataFrame, k: int = 10, group: str = "window_end") -> DataFrame:
@@ -46,3 +48,25 @@ def top_names(snapshot: DataFrame, n: int | None = None) -> DataFrame:
     return (snapshot.select(F.col("window_end").alias("snapshot_time"), F.posexplode(top).alias("_p", "_e"))
                     .select((F.col("_p") + 1).cast("int").alias("rank"), F.col("_e.entity").alias("entity"),
                             "snapshot_time"))
+
+
+def pushed_places(occurrences: DataFrame, size: int, slide: int, k: int) -> DataFrame:
+    """Places in the top ``k`` of a window whose entity has fewer authors than ``k`` others.
+
+    ``occurrences`` has ``event_time``, ``entity`` and ``author``.  Each place
+    comes with its number of authors and the author who used it most (ties:
+    the first by code point).  Counts are per author first, so an account that
+    repeats itself is reduced before the shuffle.
+    """
+    pairs = occurrences.select("event_time", F.struct("entity", "author").alias("pair"))
+    used = sliding_counts(pairs, size, slide, entity="pair").select("window_end", "entity.entity", "entity.author", "count")
+    stats = materialize(used.groupBy("window_end", "entity").agg(
+        F.sum("count").alias("count"), F.count("*").alias("authors"),
+        F.min(F.struct((-F.col("count")).alias("n"), "author")).alias("most")))
+    order = Window.partitionBy("window_end").orderBy(F.col("authors").desc())
+    bars = (stats.select("window_end", "authors").withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= k).groupBy("window_end").agg(F.count("*").alias("wide"), F.min("authors").alias("bar")))
+    places = top_entities(stats, k).join(stats.drop("count"), ["window_end", "entity"]).join(bars, "window_end")
+    return places.where((F.col("wide") == k) & (F.col("authors") < F.col("bar"))).select(
+        "window_end", "rank", "entity", "count", "authors", F.col("most.author").alias("top_author"),
+        (-F.col("most.n")).alias("top_count"))

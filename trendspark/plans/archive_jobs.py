@@ -12,7 +12,7 @@ from ..functions.messages import encode_payload, time_attributes
 from ..functions.posts import millis_to_time, post_if_valid
 from ..operators import counts as C
 from ..operators.filters import filter_entities, filter_tracked
-from ..operators.ranking import top_entities as rank_top
+from ..operators.ranking import pushed_places, top_entities as rank_top
 from ..sources import archive as A
 from ..sources.store import upsert_counts
 from ..session import materialize
@@ -83,6 +83,15 @@ def top_entities(spark: SparkSession, folder: str) -> DataFrame:
     return rank_top(counts, S.TOP_K)
 
 
+def pushed_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 places owed to few accounts: at least ten entities of the window have more authors."""
+    rows = read_table(spark, folder, "post_archive").select("json", F.lower("author_name").alias("author"))
+    posts = rows.select("author", F.explode(post_if_valid(F.col("json"))).alias("post"))
+    posts = posts.withColumn("event_time", millis_to_time(F.col("post.timestamp_ms")))
+    occurrences = filter_entities(explode_entities(posts, keep=("event_time", "author")), terms(spark, folder, S.DENY_LIST))
+    return pushed_places(occurrences, S.WINDOW_SIZE, S.WINDOW_SLIDE, S.TOP_K)
+
+
 def format_top_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One ``END,e1,c1,...`` line per window's top list."""
     return format_top(top_entities(spark, folder))

@@ -730,3 +730,23 @@ sums AS (
   FROM votes GROUP BY host)
 SELECT page_id, host, spam_votes > ok_votes AS spam, spam_votes, ok_votes
 FROM hosted JOIN sums USING (host) WHERE spam_votes <> ok_votes"""
+
+
+ORACLE_SQL["pushed_entities"] = f"""WITH {DENY_TERMS.format(name='top_exclude')},
+occurrences AS (
+  SELECT event_time, author, entity FROM (
+    SELECT {_post_cols('json')}, {_lower('author_name')} AS author, unnest({_entities('json')}) AS entity
+    FROM post_archive WHERE {_is_post('json')})
+  WHERE lower(entity) NOT IN (SELECT term FROM deny_terms)),
+used AS (
+  SELECT make_timestamp(((epoch_ms(event_time) // 10000) + i) * 10000 * 1000) AS window_end, entity, author, count(*) AS n
+  FROM occurrences, (SELECT unnest({SLIDING}) AS i) w GROUP BY ALL),
+places AS (
+  SELECT window_end, entity, CAST(sum(n) AS BIGINT) AS count, count(*) AS authors,
+         first(author ORDER BY n DESC, author) AS top_author, max(n) AS top_count
+  FROM used GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY count DESC, entity) AS INTEGER) AS rank,
+         rank() OVER (PARTITION BY window_end ORDER BY authors DESC) - 1 AS wider
+  FROM places)
+SELECT window_end, rank, entity, count, authors, top_author, top_count FROM ranked WHERE rank <= 10 AND wider >= 10"""

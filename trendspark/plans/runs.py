@@ -138,15 +138,6 @@ def write_documents(docs: DataFrame, out: str, key: str = "group_name") -> None:
     docs.select(key, F.col("document").alias("value")).write.mode("errorifexists").partitionBy(key).text(out)
 
 
-def rewrite_count_table(spark: SparkSession, folder: str, out: str) -> int:
-    """Write the count table reduced to one row per entity and window end to a new folder; returns rows."""
-    counts = spark.read.parquet(f"{folder}/entity_counts.parquet")
-    reduced = counts.groupBy("entity", "timestamp").agg(F.max("frequency").alias("frequency"),
-                                                        F.min("count_key").alias("count_key"))
-    reduced.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).count()
-
-
 def load_count_lines(spark: SparkSession, folder: str, table: str, staging: str) -> UpsertReport:
     """Replace stored rows of ``table`` by the published count lines (latest line per key wins)."""
     lines = spark.read.parquet(f"{folder}/published_lines.parquet").where(F.col("topic") == "counts")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.posts import parse_post, millis_to_time
 from ..schemas import ARCHIVE_DDL, ARCHIVE_SCHEMA
 from ..session import materialize
+from .store import replace_partitions
 
 
 def scan_archive(archive: DataFrame, start, stop) -> DataFrame:
@@ -86,3 +87,18 @@ def dedupe_archive(archive: DataFrame) -> DataFrame:
     a huge number of copies is reduced before the shuffle.
     """
     return archive.dropDuplicates(["id"])
+
+
+def compact_archive(spark: SparkSession, table: str, staging: str) -> int:
+    """Keep one row per post id in the archive table, and return the rows removed.
+
+    Copies of a post share its date, so only dates that hold copies are
+    rewritten, through the new folder ``staging``.
+    """
+    archive = spark.table(table)
+    copies = archive.groupBy("created_date", "id").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = {r["created_date"]: r["extra"]
+                for r in copies.groupBy("created_date").agg(F.sum(F.col("copies") - 1).alias("extra")).collect()}
+    if repeated:
+        replace_partitions(dedupe_archive(archive.where(F.col("created_date").isin(list(repeated)))), table, staging)
+    return sum(repeated.values())

@@ -65,6 +65,22 @@ def upsert_report(existing: DataFrame, updates: DataFrame, received: int | None
     return UpsertReport(inserted if received is None else received, deleted, inserted)
 
 
+def replace_partitions(rows: DataFrame, table: str, staging: str) -> None:
+    """Write ``rows`` over those partitions of the catalog table ``table`` that they belong to.
+
+    The rows may come from the table itself, so they are first written to the
+    new folder ``staging``.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("errorifexists").parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging: str,
                    order: str = "message_id", received: int | None = None) -> UpsertReport:
     """Replace stored rows of the catalog table ``table`` (partitioned by ``day``) in place.
@@ -84,16 +100,25 @@ def replace_counts(spark: SparkSession, table: str, updates: DataFrame, staging:
     inserted = new_keys(updates, stored, order).withColumn("day", day)
     merged = kept.select("count_key", *KEY, "frequency", "day").unionByName(
         inserted.select("count_key", *KEY, "frequency", "day"))
-    merged.write.mode("errorifexists").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(merged, table, staging)
     return report
 
 
+def compact_counts(spark: SparkSession, table: str, staging: str) -> int:
+    """Keep one row per entity and window end in the count table: the greatest frequency, with its smallest key.
+
+    Only days that hold repeated rows are rewritten, through the new folder
+    ``staging``.  Returns the rows removed.
+    """
+    per_day = spark.table(table).groupBy("day", *KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = {r["day"]: r["extra"] for r in per_day.groupBy("day").agg(F.sum(F.col("copies") - 1).alias("extra")).collect()}
+    if repeated:
+        best = F.min(F.struct(-F.col("frequency"), "count_key", "frequency")).alias("best")
+        rows = spark.table(table).where(F.col("day").isin(list(repeated))).groupBy("day", *KEY).agg(best)
+        replace_partitions(rows.select("best.count_key", *KEY, "best.frequency", "day"), table, staging)
+    return sum(repeated.values())
+
+
 def create_count_table(spark: SparkSession, table: str) -> DataFrame:
     """Create the count table ``table`` (partitioned by ``day``) unless it exists."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (count_key BIGINT, entity STRING, timestamp TIMESTAMP, "
