@@ -125,39 +125,60 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _early_slots(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Occurrences per event slot, arrival time and entity, and each window's first arrival per entity.
+    """Occurrences per event slot, arrival time and entity, and the first arrivals of each entity's windows.
 
-    The slots are stored once.  Only a slot's first arrival is spread over
-    its windows to find ``_f``, the first arrival of the window.
+    The slots are stored once.  The windows of an entity that end in one
+    block of time are one row: ``_windows`` lists their ``end`` and ``first``.
     """
     occ = extract_entities(posts, True, keep=("event_time", "arrival_time"))
     slot = C.slot_end_ms(F.col("event_time"), S.WINDOW_SLIDE * 1000).alias("_slot")
     slots = materialize(occ.groupBy(slot, "arrival_time", "entity").agg(F.count(F.lit(1)).alias("_n")))
     first = slots.groupBy("_slot", "entity").agg(F.min("arrival_time").alias("_first"))
-    firsts = first.select(F.explode(_window_ends()).alias("_end"), "entity", "_first")
-    return slots, firsts.groupBy("_end", "entity").agg(F.min("_first").alias("_f"))
+    blocks = (first.select("entity", F.explode(_window_blocks()).alias("_block"), F.struct("_slot", "_first").alias("_at"))
+                   .groupBy("entity", "_block").agg(F.collect_list("_at").alias("_slots")))
+    slide_ms, size_ms = S.WINDOW_SLIDE * 1000, S.WINDOW_SIZE * 1000
+    start = F.col("_block") * size_ms
+
+    def window(end: Column) -> Column:
+        inside = F.filter("_slots", lambda s: (s["_slot"] <= end) & (s["_slot"] > end - size_ms))
+        return F.struct(end.alias("end"), F.array_min(F.transform(inside, lambda s: s["_first"])).alias("first"))
+
+    windows = F.transform(F.sequence(start, start + (size_ms - slide_ms), F.lit(slide_ms)), window)
+    return slots, blocks.select("entity", "_block", F.filter(windows, lambda w: w["first"].isNotNull()).alias("_windows"))
+
+
+def _last_end() -> Column:
+    """End of the last window that holds ``_slot``; the first ends with the slot."""
+    return F.col("_slot") + F.lit((S.WINDOW_SIZE - S.WINDOW_SLIDE) * 1000)
 
 
 def _window_ends() -> Column:
-    slide_ms = S.WINDOW_SLIDE * 1000
-    last = F.col("_slot") + F.lit((S.WINDOW_SIZE // S.WINDOW_SLIDE - 1) * slide_ms)
-    return F.sequence(F.col("_slot"), last, F.lit(slide_ms))
+    return F.sequence(F.col("_slot"), _last_end(), F.lit(S.WINDOW_SLIDE * 1000))
+
+
+def _window_blocks() -> Column:
+    """The one or two window-long blocks of time in which the windows of ``_slot`` end."""
+    size_ms = S.WINDOW_SIZE * 1000
+    return F.sequence(F.floor(F.col("_slot") / size_ms), F.floor(_last_end() / size_ms))
 
 
 def early_counts(posts: DataFrame) -> DataFrame:
     """Sliding counts fired once, one minute after each window's first element per entity.
 
     Per window and entity, ``f`` is the earliest arrival of a contributing
-    record; occurrences arriving before ``f + 60 s`` count.  ``f`` is an
-    aggregate (combined map-side) joined back on (window end, entity), not a
-    window function: a tag in a third of all posts then never lands in one
-    sorted task, as adaptive execution splits the skewed join partition and
-    the final sum is combined map-side.
+    record; occurrences arriving before ``f + 60 s`` count.  Occurrences meet
+    the first arrivals by entity and block of time, and are spread only over
+    the windows that count them.  Both sides grow with the feed, and Spark
+    takes them for small, so the join is always a sorted one: no side is
+    gathered on the driver.  Adaptive execution splits it where a tag is in a
+    third of all posts, and the final sum is combined map-side.
     """
-    slots, firsts = _early_slots(posts)
-    spread = slots.select(F.explode(_window_ends()).alias("_end"), "entity", "arrival_time", "_n")
-    fired = spread.join(firsts, ["_end", "entity"]).where(
-        F.col("arrival_time") < F.col("_f") + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS"))
+    slots, windows = _early_slots(posts)
+    near = slots.select("entity", F.explode(_window_blocks()).alias("_block"), "_slot", "arrival_time", "_n")
+    counted = F.filter("_windows", lambda w: (w["end"] >= F.col("_slot")) & (w["end"] <= _last_end()) & (
+        F.col("arrival_time") < w["first"] + F.expr(f"INTERVAL {S.EARLY_FIRING_SECONDS} SECONDS")))
+    fired = near.join(windows.hint("merge"), ["entity", "_block"]).select(
+        "entity", F.explode(F.transform(counted, lambda w: w["end"])).alias("_end"), "_n")
     counts = (fired.groupBy("_end", "entity").agg(F.sum("_n").alias("count"))
                    .select(F.timestamp_millis("_end").alias("window_end"), "entity", "count"))
     return counts.select("window_end", "entity", "count", format_counts(counts).alias("line"))
@@ -225,7 +246,8 @@ def stream_early_state_release(spark: SparkSession, folder: str) -> DataFrame:
     each day and raised by the sums of the days before, so no task sorts all
     batches.
     """
-    _, firsts = _early_slots(stream_posts(spark, folder))
+    _, windows = _early_slots(stream_posts(spark, folder))
+    firsts = windows.select(F.explode("_windows.first").alias("_f"))
     batch = F.floor(F.unix_seconds("_f") / S.MICRO_BATCH_SECONDS) * S.MICRO_BATCH_SECONDS
     opened = firsts.groupBy(batch.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
     later = F.array(F.struct(F.col("_t"), F.col("_n").alias("opened"), F.lit(0).cast("bigint").alias("released")),
