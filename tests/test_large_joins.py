@@ -3,6 +3,7 @@
 import datetime as dt
 
 from trendspark.functions.posts import parse_posts
+from trendspark.operators.ranking import pushed_places
 from trendspark.plans import feed_jobs
 
 from .helpers import OPENING, matinee_posts, post
@@ -31,3 +32,13 @@ def test_early_counts_take_each_windows_own_first_arrival(spark):
     got = {int(r["window_end"].timestamp() - OPENING / 1000): r["count"] for r in rows}
     # Posts 1 and 3 share the slot that ends after 10 s, post 2 is in the one after 600 s, post 4 in the one after 610 s.
     assert got == {e: 1 if e < 600 else 2 if e == 600 else 1 for e in range(10, 1201, 10)}
+
+
+def test_pushed_places_broadcast_nothing(spark):
+    start = dt.datetime.fromtimestamp(OPENING / 1000, dt.timezone.utc)
+    used = spark.createDataFrame([(start, "#a", "x"), (start, "#a", "x"), (start, "#b", "y"), (start, "#b", "z")],
+                                 "event_time timestamp, entity string, author string")
+    places = pushed_places(used, 600, 10, 1)
+    assert broadcasts(places) == 0
+    got = {tuple(r)[1:] for r in places.collect()}
+    assert got == {(1, "#a", 2, 1, "x", 2)}  # the only place is #a's, by name, though #b has more authors

@@ -10,8 +10,8 @@ from ..session import materialize
 from .counts import sliding_counts
 
 
-def top_entities(counts: DataFrame, k: int = 10, group: str = "window_end") -> DataFrame:
-    """The ``k`` largest counts per window, as ``group, rank, entity, count``.
+def top_entities(counts: DataFrame, k: int = 10, group: str = "window_end", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` largest counts per window, as ``group, rank, entity, count`` and the ``keep`` columns.
 
     Ties go to the entity that sorts first by code point.  Spark plans this as
     a per-partition group limit before the shuffle, so each window ships at
@@ -19,7 +19,7 @@ def top_entities(counts: DataFrame, k: int = 10, group: str = "window_end") -> D
     """
     w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col("entity").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .select(group, F.col("rank").cast("int").alias("rank"), "entity", "count"))
+                  .select(group, F.col("rank").cast("int").alias("rank"), "entity", "count", *keep))
 
 
 def pack_top(top_rows: DataFrame, group: str = "window_end") -> DataFrame:
@@ -56,7 +56,8 @@ def pushed_places(occurrences: DataFrame, size: int, slide: int, k: int) -> Data
     ``occurrences`` has ``event_time``, ``entity`` and ``author``.  Each place
     comes with its number of authors and the author who used it most (ties:
     the first by code point).  Counts are per author first, so an account that
-    repeats itself is reduced before the shuffle.
+    repeats itself is reduced before the shuffle.  The windows grow with the
+    input, so their bars are joined by sorting, never gathered on the driver.
     """
     pairs = occurrences.select("event_time", F.struct("entity", "author").alias("pair"))
     used = sliding_counts(pairs, size, slide, entity="pair").select("window_end", "entity.entity", "entity.author", "count")
@@ -66,7 +67,7 @@ def pushed_places(occurrences: DataFrame, size: int, slide: int, k: int) -> Data
     order = Window.partitionBy("window_end").orderBy(F.col("authors").desc())
     bars = (stats.select("window_end", "authors").withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= k).groupBy("window_end").agg(F.count("*").alias("wide"), F.min("authors").alias("bar")))
-    places = top_entities(stats, k).join(stats.drop("count"), ["window_end", "entity"]).join(bars, "window_end")
+    places = top_entities(stats, k, keep=("authors", "most")).join(bars.hint("merge"), "window_end")
     return places.where((F.col("wide") == k) & (F.col("authors") < F.col("bar"))).select(
         "window_end", "rank", "entity", "count", "authors", F.col("most.author").alias("top_author"),
         (-F.col("most.n")).alias("top_count"))
