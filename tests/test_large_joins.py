@@ -42,3 +42,18 @@ def test_pushed_places_broadcast_nothing(spark):
     assert broadcasts(places) == 0
     got = {tuple(r)[1:] for r in places.collect()}
     assert got == {(1, "#a", 2, 1, "x", 2)}  # the only place is #a's, by name, though #b has more authors
+
+
+def test_rule_comparison_broadcasts_no_counts(spark, tmp_path):
+    feed(spark, [(120 * i, text) for i, text in enumerate(matinee_posts())]).write.parquet(f"{tmp_path}/post_stream.parquet")
+    spark.createDataFrame([("top_exclude", "deny", None)], "list_name string, kind string, terms string") \
+         .write.parquet(f"{tmp_path}/filter_lists.parquet")
+    stored = []
+    real, feed_jobs.materialize = feed_jobs.materialize, lambda df: stored.append(broadcasts(df)) or real(df)
+    try:
+        rows = feed_jobs.trigger_tradeoff(spark, str(tmp_path)).collect()
+    finally:
+        feed_jobs.materialize = real
+    assert stored and not any(stored)
+    assert {(r["rule"], r["delay_s"], r["lost"]) for r in rows} == {
+        ("watermark", 0, 0), ("watermark", 60, 0), ("watermark", 600, 0), ("watermark", 3600, 0), ("early", 60, 180)}

@@ -33,7 +33,8 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark
     number; ``block`` is the length of a block in seconds, or in that number.
     The first row gets null.  ``df`` is stored once (in
     ``spark.checkpoint.dir``), as block maxima and scan both read it.  Pass
-    only the columns needed downstream.
+    only the columns needed downstream.  The blocks grow with the feed, so
+    their prefixes are joined by sorting, never gathered on the driver.
     """
     first = F.coalesce(F.col(order[0]).cast("double"), F.lit(-1e15))  # nulls come first
     rows = materialize(df.withColumn("_blk", F.floor(first / block)))
@@ -46,7 +47,7 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "watermark
     prefix = (maxima.withColumn("_near_prefix", near).join(far, "_far")
                     .select("_blk", F.greatest("_near_prefix", "_far_prefix").alias("_prefix")))
     inside = Window.partitionBy("_blk").orderBy(*order).rowsBetween(*up_to)
-    return (rows.withColumn("_inner", F.max(value).over(inside)).join(prefix, "_blk")
+    return (rows.withColumn("_inner", F.max(value).over(inside)).join(prefix.hint("merge"), "_blk")
                 .withColumn(out, F.greatest("_prefix", "_inner")).drop("_blk", "_prefix", "_inner"))
 
 

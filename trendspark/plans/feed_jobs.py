@@ -205,7 +205,8 @@ def trigger_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
 
     One pass over the feed counts each slot by the windows that each delay
     would drop; the slots are then spread over their windows with one count
-    per rule.
+    per rule.  The early counts are added to the same sums, as a join would
+    gather one side, which grows with the feed, on the driver.
     """
     posts = watermarked_feed(spark, folder)
     occ = _occurrences(posts, ("event_time", "watermark"))
@@ -214,11 +215,14 @@ def trigger_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
     slot = C.slot_end_ms(F.col("event_time"), S.WINDOW_SLIDE * 1000).alias("_slot")
     slots = occ.groupBy(slot, F.array(*lost).alias("_lost"), "entity").agg(F.count("*").alias("_n"))
     spread = slots.select(F.posexplode(_window_ends()).alias("_place", "_end"), "entity", "_lost", "_n")
-    kept = [F.sum(F.when(F.col("_lost")[i] <= F.col("_place"), F.col("_n")).otherwise(0)) for i in range(len(WATERMARK_DELAYS))]
-    watermark = spread.groupBy("_end", "entity").agg(F.sum("_n").alias("full"), F.array(*kept).alias("kept"))
+    kept = [F.when(F.col("_lost")[i] <= F.col("_place"), F.col("_n")).otherwise(0) for i in range(len(WATERMARK_DELAYS))]
+    by_rule = [f"_c{i}" for i in range(len(WATERMARK_DELAYS) + 2)]  # complete, each delay, early
     early = kafka_early_counts(spark, folder).select(F.unix_millis("window_end").alias("_end"), "entity", F.col("count").alias("early"))
-    counts = materialize(watermark.join(early, ["_end", "entity"], "left").select(
-        "_end", "entity", F.concat(F.array("full"), "kept", F.array(F.coalesce("early", F.lit(0)))).alias("counts")))
+    none = F.lit(0).cast("bigint")
+    both = (spread.select("_end", "entity", *[c.cast("bigint").alias(n) for c, n in zip([F.col("_n"), *kept, none], by_rule)])
+            .unionByName(early.select("_end", "entity", *[none.alias(n) for n in by_rule[:-1]], F.col("early").alias(by_rule[-1]))))
+    counts = materialize(both.groupBy("_end", "entity").agg(*[F.sum(n).alias(n) for n in by_rule]).select(
+        "_end", "entity", F.array(*by_rule).alias("counts")))
     rules = [("watermark", d) for d in WATERMARK_DELAYS] + [("early", S.EARLY_FIRING_SECONDS)]
 
     sums = counts.agg(*[F.coalesce(F.sum(F.col("counts")[i]), F.lit(0)).alias(f"sum{i}") for i in range(len(rules) + 1)],
