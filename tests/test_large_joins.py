@@ -57,3 +57,12 @@ def test_rule_comparison_broadcasts_no_counts(spark, tmp_path):
     assert stored and not any(stored)
     assert {(r["rule"], r["delay_s"], r["lost"]) for r in rows} == {
         ("watermark", 0, 0), ("watermark", 60, 0), ("watermark", 600, 0), ("watermark", 3600, 0), ("early", 60, 180)}
+
+
+def test_broker_job_broadcasts_nothing(spark, tmp_path):
+    feed(spark, [(120 * i, text) for i, text in enumerate(matinee_posts())]).write.parquet(f"{tmp_path}/post_stream.parquet")
+    spark.createDataFrame([("track_main", "track", "#popcorn")], "list_name string, kind string, terms string") \
+         .write.parquet(f"{tmp_path}/filter_lists.parquet")
+    published = feed_jobs.broker_trends(spark, str(tmp_path))
+    assert broadcasts(published) == 0
+    assert published.where("topic = 'posts'").count() == 2
