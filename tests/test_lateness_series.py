@@ -1,9 +1,10 @@
 import datetime as dt
+import json
 import random
 
 
 from trendspark.operators.lateness import dropped_windows, prior_max
-from trendspark.operators.series import fill_series
+from trendspark.operators.series import fill_series, range_moments, series_documents
 
 
 def test_prior_max_matches_brute_force(spark):
@@ -86,3 +87,19 @@ def test_fill_series_zero_method(spark):
     got = [(r["time"].minute * 60 + r["time"].second, r["count"]) for r in
            fill_series(series, pts, method="zero").orderBy("seq").collect()]
     assert got == [(10, 0), (20, 0), (30, 4), (40, 0), (50, 0), (60, 10), (70, 0), (80, 0)]
+
+
+def _stored(spark, copies):
+    """Made-up counts of one entity at two times, each stored ``copies`` times."""
+    rows = [("#a", dt.datetime(1970, 1, 1, 0, m), m) for m in (1, 2) for _ in range(copies)]
+    return spark.createDataFrame(rows, "entity string, timestamp timestamp, frequency long")
+
+
+def test_rows_of_one_time_meet_a_request_together(spark):
+    keys = spark.createDataFrame([(i, name, dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 1)) for i in (1, 2) for name in ("#a", "#b")],
+                                 "request_id long, name string, start timestamp, stop timestamp")
+    moments = range_moments(keys, _stored(spark, 50))
+    assert moments.count() == 4  # two requests, two times
+    docs = {r["request_id"]: json.loads(r["document"]) for r in series_documents(keys, moments, ["request_id"]).collect()}
+    points = [{"time": f"1970-01-01T00:0{m}:00.000Z", "count": m} for m in (1, 2) for _ in range(50)]
+    assert docs == {i: {"entities": {"#a": points, "#b": []}} for i in (1, 2)}
