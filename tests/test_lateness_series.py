@@ -103,3 +103,18 @@ def test_rows_of_one_time_meet_a_request_together(spark):
     docs = {r["request_id"]: json.loads(r["document"]) for r in series_documents(keys, moments, ["request_id"]).collect()}
     points = [{"time": f"1970-01-01T00:0{m}:00.000Z", "count": m} for m in (1, 2) for _ in range(50)]
     assert docs == {i: {"entities": {"#a": points, "#b": []}} for i in (1, 2)}
+
+
+def test_fill_series_takes_all_counts_of_a_time(spark):
+    series = spark.createDataFrame([(1, "#a", dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 0, 4))],
+                                   "request_id long, entity string, start timestamp, stop timestamp")
+    together = spark.createDataFrame([(1, "#a", dt.datetime(1970, 1, 1, 0, 0, 30), [4, 4, 7])],
+                                     "request_id long, entity string, time timestamp, counts array<long>")
+    rows = [(r["seq"], int(r["time"].timestamp()), r["count"], r["observed"]) for r in fill_series(series, together).collect()]
+    points = [(30, 4), (30, 4), (30, 7)]
+    assert sorted(rows) == [(i, *row) for i, row in enumerate(_brute_fill(0, 240, points), 1)]
+
+
+def test_fill_series_between_grid_times(spark):
+    points = [(17, 6), (48, 9)]
+    assert _run_fill(spark, 0, 300, points) == _brute_fill(0, 300, points)
