@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, texts
 from trendspark.llm import repeated_passages as module
+from trendspark.llm.jobs import repeated_passages
 from trendspark.llm.repeated_passages import remove_repeats
 from trendspark.llm.suffix_arrays import byte_words, common_prefixes, found_in, suffix_array
 
@@ -69,3 +71,12 @@ def test_suffix_arrays(text, length):
     if len(queries):
         low, high = found_in(words, order, queries, length)
         assert (high - low).tolist() == [sum(raw[i : i + length] == raw[q : q + length] for i in range(len(raw))) for q in queries]
+
+
+def test_stored_documents_come_back_without_their_repeats(spark, tmp_path):
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))  # made-up text of over 400 bytes
+    docs = [(1, f"first {shared} one"), (2, f"then {shared} two"), (3, "alone é"), (4, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r["text"] for i, r in rows.items()} == {1: "firstone", 2: "thentwo", 3: "alone é", 4: ""}
+    assert rows[1]["kept_sha256"] == hashlib.sha256(b"firstone").hexdigest()
